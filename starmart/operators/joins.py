@@ -1,0 +1,20 @@
+"""Joins against small reference tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Code lists and airport lists hold hundreds to a few thousand rows; anything
+# beyond this is joined by shuffle instead of being copied to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is one small job over the reference table; its result proves
+    the bound before any copy is sent to executors.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
