@@ -166,3 +166,25 @@ def us_airports(spark, folder):
         "name string, iso_region string, municipality string, state string, iso_country string"
     ).parquet(out)
     return back.select("name", "iso_country", "iso_region", "municipality", "state")
+
+
+# The incremental fact load, as caller SQL over the staged tables.
+SONGPLAYS_INSERT_SQL = """
+SELECT md5(concat(CAST(e.sessionId AS STRING), date_format(e.start_time, 'yyyy-MM-dd HH:mm:ss'))) AS songplay_id,
+       e.start_time, e.user_id, e.level, s.song_id, s.artist_id, e.sessionId AS session_id, e.location,
+       e.userAgent AS user_agent
+FROM (SELECT *, date_trunc('second', timestamp_millis(ts)) AS start_time,
+             CASE WHEN userId RLIKE '^-?[0-9]+$' THEN CAST(userId AS BIGINT) END AS user_id
+      FROM staging_events WHERE page = 'NextSong') e
+LEFT JOIN staging_songs s ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+"""
+
+
+def custom_sql_load(spark, folder, query: str = SONGPLAYS_INSERT_SQL, mode: str = "append"):
+    """Run caller SQL over staging_events and staging_songs and load the result as a table."""
+    from starmart.sinks.tables import load_from_sql
+
+    out = work_dir(spark, "custom-sql")
+    table = "loaded_" + out.rsplit("-", 1)[-1]
+    views = {"staging_events": _t(spark, folder, "play_log"), "staging_songs": _t(spark, folder, "song_records")}
+    return load_from_sql(spark, query, table, mode, views, path=out)

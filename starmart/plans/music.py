@@ -40,6 +40,10 @@ TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 SONGPLAY_COLUMNS = [
     "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
 ]
+SONGPLAY_COLUMNS_SCHEMA = (
+    "songplay_id string, start_time timestamp, user_id long, level string, song_id string, "
+    "artist_id string, session_id long, location string, user_agent string"
+)
 
 
 # ---------------------------------------------------------------- inputs
@@ -424,3 +428,67 @@ SELECT artist, auth, firstName, gender, itemInSession, lastName, CAST(length AS
        CASE WHEN regexp_full_match(userId, '-?[0-9]+') THEN CAST(userId AS BIGINT) END AS userId
 FROM play_log
 """
+
+USERS_LEVEL_UPSERT_BATCHES_SQL = f"""
+WITH p AS (SELECT * FROM play_log WHERE page = 'NextSong' AND userId <> ''
+           AND regexp_full_match(userId, '-?[0-9]+')),
+f AS (SELECT CAST(userId AS BIGINT) AS user_id, firstName, lastName, gender,
+             row_number() OVER (PARTITION BY CAST(userId AS BIGINT) ORDER BY log_file, {play_order_sql()}) AS rn FROM p),
+l AS (SELECT CAST(userId AS BIGINT) AS user_id, level,
+             row_number() OVER (PARTITION BY CAST(userId AS BIGINT) ORDER BY log_file DESC, {play_order_sql(desc=True)}) AS rn FROM p)
+SELECT f.user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
+FROM f JOIN l ON f.user_id = l.user_id AND l.rn = 1 WHERE f.rn = 1
+"""
+
+REQUIRED_COLUMNS_REPORT_SQL = KEYED_PLAYS_SQL + f""",
+u AS ({USERS_KEYED_SQL}),
+t AS ({TIME_KEYED_SQL})
+SELECT 'songplays' AS table_name, 'songplay_id' AS column_name, count(*) FILTER (WHERE songplay_id IS NULL) AS null_rows FROM kp
+UNION ALL SELECT 'songplays', 'start_time', count(*) FILTER (WHERE start_time IS NULL) FROM kp
+UNION ALL SELECT 'songplays', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM kp
+UNION ALL SELECT 'songplays', 'level', count(*) FILTER (WHERE level IS NULL) FROM kp
+UNION ALL SELECT 'users', 'user_id', count(*) FILTER (WHERE user_id IS NULL) FROM u
+UNION ALL SELECT 'users', 'first_name', count(*) FILTER (WHERE first_name IS NULL) FROM u
+UNION ALL SELECT 'users', 'last_name', count(*) FILTER (WHERE last_name IS NULL) FROM u
+UNION ALL SELECT 'songs', 'song_id', count(*) FILTER (WHERE song_id IS NULL) FROM s
+UNION ALL SELECT 'artists', 'artist_id', count(*) FILTER (WHERE artist_id IS NULL) FROM a
+UNION ALL SELECT 'artists', 'name', count(*) FILTER (WHERE name IS NULL) FROM a
+UNION ALL SELECT 'time', 'start_time', count(*) FILTER (WHERE start_time IS NULL) FROM t
+UNION ALL SELECT 'time', 'hour', count(*) FILTER (WHERE hour IS NULL) FROM t
+UNION ALL SELECT 'time', 'day', count(*) FILTER (WHERE day IS NULL) FROM t
+UNION ALL SELECT 'time', 'week', count(*) FILTER (WHERE week IS NULL) FROM t
+UNION ALL SELECT 'time', 'month', count(*) FILTER (WHERE month IS NULL) FROM t
+UNION ALL SELECT 'time', 'year', count(*) FILTER (WHERE year IS NULL) FROM t
+UNION ALL SELECT 'time', 'weekday', count(*) FILTER (WHERE weekday IS NULL) FROM t
+"""
+
+_WAREHOUSE_PLAYS_SQL = """
+WITH ss AS (SELECT * FROM song_records WHERE num_songs IS NOT NULL),
+songs AS (SELECT DISTINCT song_id, title, artist_id, CAST(year AS INTEGER) AS year,
+                 CAST(duration AS DECIMAL(18,0)) AS duration FROM ss),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+                   CAST(artist_latitude AS DECIMAL(18,0)) AS latitude,
+                   CAST(artist_longitude AS DECIMAL(18,0)) AS longitude FROM ss),
+users AS (SELECT DISTINCT CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+          FROM play_log WHERE page = 'NextSong' AND regexp_full_match(userId, '-?[0-9]+')),
+fact AS (SELECT DISTINCT make_timestamp(p.ts * 1000) AS start_time,
+                CASE WHEN regexp_full_match(p.userId, '-?[0-9]+') THEN CAST(p.userId AS BIGINT) END AS user_id,
+                p.level, s.song_id, s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+         FROM play_log p JOIN songs s ON p.song = s.title AND CAST(p.length AS DECIMAL(18,0)) = s.duration
+         WHERE p.page = 'NextSong' AND s.artist_id IN (SELECT artist_id FROM artists))
+"""
+
+STAR_QUALITY_GATE_SQL = _WAREHOUSE_PLAYS_SQL + """,
+k AS (
+  SELECT 'songs' AS table_name, song_id AS k, count(*) AS n FROM songs GROUP BY song_id
+  UNION ALL SELECT 'artists', artist_id, count(*) FROM artists GROUP BY artist_id
+  UNION ALL SELECT 'users', CAST(user_id AS VARCHAR), count(*) FROM users GROUP BY user_id
+  UNION ALL SELECT 'time', CAST(start_time AS VARCHAR), count(*) FROM fact GROUP BY start_time
+  UNION ALL SELECT 'songplays', CAST(row_number() OVER () AS VARCHAR), 1 FROM fact)
+SELECT table_name, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_keys,
+       count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS repeated_keys,
+       sum(n) > 0 AND coalesce(sum(n) FILTER (WHERE k IS NULL), 0) = 0
+           AND count(*) FILTER (WHERE k IS NOT NULL AND n > 1) = 0 AS passed
+FROM k GROUP BY table_name
+"""

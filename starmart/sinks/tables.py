@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,40 +16,56 @@ def reset_schema(spark: SparkSession, database: str, ddl: Mapping[str, str] | No
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet")
 
 
-def load_fact(df: DataFrame, table: str) -> None:
-    """Append rows to a fact table (no deduplication)."""
-    df.write.mode("append").format("parquet").saveAsTable(table)
+def load_fact(df: DataFrame, table: str, path: str | None = None) -> None:
+    """Append rows to a fact table (no deduplication); ``path`` makes a new table external."""
+    writer = df.write.mode("append").format("parquet")
+    if path and not df.sparkSession.catalog.tableExists(table):
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
 
 
-def load_dimension(df: DataFrame, table: str, mode: str = "insert-delete") -> None:
+def load_dimension(df: DataFrame, table: str, mode: str = "insert-delete", path: str | None = None) -> None:
     """``insert-delete`` empties the table and inserts; any other mode appends.
 
-    The table keeps its definition; rows are inserted by position, so ``df``
-    is reordered to the table's columns first.
+    An existing table keeps its definition; rows are inserted by position,
+    so ``df`` is reordered to the table's columns first. The inserted rows are
+    checkpointed first, so a statement may read the table it replaces.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         cols = spark.table(table).columns
-        df.select(*cols).write.insertInto(table, overwrite=(mode == "insert-delete"))
+        rows = df.select(*cols)
+        if mode == "insert-delete":
+            from starmart.session import checkpoint_dir
+
+            checkpoint_dir(spark)
+            rows = rows.checkpoint(eager=True)
+        rows.write.insertInto(table, overwrite=(mode == "insert-delete"))
     else:
-        df.write.format("parquet").saveAsTable(table)
+        writer = df.write.format("parquet")
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(table)
 
 
-def load_from_sql(spark: SparkSession, query: str, table: str, mode: str = "append", views: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run caller-supplied SQL over registered views and load the result.
+def load_from_sql(
+    spark: SparkSession,
+    query: str,
+    table: str,
+    mode: str = "append",
+    views: Mapping[str, DataFrame] | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Run caller-supplied SQL over registered views and load the result into ``table``.
 
-    ``mode`` is ``append`` (fact load) or ``insert-delete`` (reload).
+    ``mode`` is ``append`` (a fact load) or ``insert-delete`` (a reload).
     Returns the table as stored.
     """
     for name, view in (views or {}).items():
         view.createOrReplaceTempView(name)
     result = spark.sql(query)
     if mode == "append":
-        load_fact(result, table)
+        load_fact(result, table, path)
     else:
-        load_dimension(result, table, mode)
+        load_dimension(result, table, mode, path)
     return spark.table(table)
-
-
-def columns_in_order(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

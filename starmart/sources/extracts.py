@@ -56,16 +56,34 @@ def _chunks(path: str, fields: list[str]) -> Iterator[pd.DataFrame]:
             yield chunk
 
 
-def read_extracts(spark: SparkSession, paths: Sequence[str], fields: Sequence[str] | None = None) -> DataFrame:
-    """Read every extract in ``paths`` exactly once; one task per file.
+def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Paths of the files under ``root`` matching ``pattern``, listed by Spark (contents are not read)."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .load(root)
+        .select("path")
+    )
 
-    Returns the requested fields (default: the thirteen arrival fields) plus
-    ``source_file``.
+
+def read_extracts(spark: SparkSession, paths, fields: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Read every extract exactly once, each file decoded by one task.
+
+    ``paths`` is a list of paths or a DataFrame with a ``path`` column (for
+    example from ``list_files``). Returns the requested fields (default:
+    the thirteen arrival fields) plus ``source_file``.
     """
     record = ARRIVAL_RECORD if fields is None else T.StructType([ARRIVAL_RECORD[f] for f in fields])
     names = record.fieldNames()
     types = {f.name: f.dataType.simpleString() for f in record.fields}
     out_schema = T.StructType(list(record.fields) + [T.StructField("source_file", T.StringType(), True)])
-    unique = sorted(set(paths))
-    listing = spark.createDataFrame([(p,) for p in unique], "path string").repartition(max(1, len(unique)))
+    if isinstance(paths, DataFrame):
+        listing = paths.select("path").distinct()
+        n = partitions or spark.sparkContext.defaultParallelism
+    else:
+        unique = sorted(set(paths))
+        listing = spark.createDataFrame([(p,) for p in unique], "path string")
+        n = partitions or max(1, len(unique))
+    listing = listing.repartition(n, "path")
     return listing.mapInPandas(lambda it: _decode(it, names, types), schema=out_schema)
