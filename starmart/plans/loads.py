@@ -84,14 +84,19 @@ def required_columns_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def keyed_star_load(events: DataFrame, records: DataFrame, out: str, previous: str | None = None) -> DataFrame:
-    """Build, check and write the keyed star; return songplays as stored.
-
-    With ``previous`` (the folder of an earlier load) the dimensions merge
-    with the stored rows by the keyed conflict rules: stored songs, artists
-    and times win, stored users keep their names and take the latest level.
-    The fact is rebuilt from all input lines, so rerunning on the same files
-    leaves every table unchanged. A NULL or repeated primary key, or a NULL
-    required column, stops the load before anything is written.
+    """Build, write and check the keyed star; return songplays as stored.
+
+    With ``previous`` (the folder of an earlier, accepted load) the
+    dimensions merge with the stored rows by the keyed conflict rules: stored
+    songs, artists and times win, stored users keep their names and take the
+    latest level. The fact is rebuilt from all input lines, so rerunning on
+    the same files leaves every table unchanged.
+
+    The checks run on the stored tables (cheap, column-pruned scans instead
+    of recomputing each table): a NULL or repeated primary key, or a NULL
+    required column, raises ``QualityGateError`` and the load is not
+    accepted. An accepted load is marked by a ``_loaded`` folder; only marked
+    folders should be read or passed as ``previous``.
     """
     spark = events.sparkSession
     tables = keyed_star_tables(events, records)
@@ -101,11 +106,18 @@ def keyed_star_load(events: DataFrame, records: DataFrame, out: str, previous: s
         tables["artists"] = insert_ignore(stored["artists"], tables["artists"].withColumn("_o", F.lit(0)), ["artist_id"], ["_o"])
         tables["time"] = insert_ignore(stored["time"], tables["time"].withColumn("_o", F.lit(0)), ["start_time"], ["_o"])
         tables["users"] = upsert_columns(stored["users"], tables["users"].withColumn("_o", F.lit(0)), ["user_id"], ["level"], ["_o"])
-    enforce(required_columns_report(tables), "required columns")
-    enforce(key_report(tables, KEYED_KEYS), "primary keys")
     for name, df in tables.items():
         write_parquet(df, _path(out, name))
-    return spark.read.parquet(_path(out, "songplays")).select(*music.SONGPLAY_COLUMNS)
+    written = {name: spark.read.parquet(_path(out, name)) for name in tables}
+    enforce(required_columns_report(written), "required columns")
+    enforce(key_report(written, KEYED_KEYS), "primary keys")
+    mark_loaded(spark, out)
+    return written["songplays"].select(*music.SONGPLAY_COLUMNS)
+
+
+def mark_loaded(spark, out: str) -> None:
+    """Mark an output folder as an accepted load."""
+    spark.createDataFrame([(out,)], "folder string").write.mode("overwrite").json(_path(out, "_loaded"))
 
 
 # ---------------------------------------------------------------- warehouse star

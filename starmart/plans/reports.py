@@ -55,14 +55,24 @@ def _keyed_plays_in(events: DataFrame, records: DataFrame, level: str, year: int
 
 
 def top_users(events: DataFrame, records: DataFrame, level: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
-    """The k users with the largest sum of play hours-of-day at ``level`` in ``year``."""
+    """The k users with the largest sum of play hours-of-day at ``level`` in ``year``.
+
+    Names are looked up only for the k winners: their ids (at most k rows,
+    so safe to broadcast) filter the plays before the per-user name
+    aggregation, which then shuffles k users' partial rows instead of every
+    listener's.
+    """
     fact = _keyed_plays_in(events, records, level, year)
     sums = fact.groupBy("user_id").agg(F.sum(F.hour("start_time")).cast("long").alias("hour_sum"))
     best = top_k(sums, [F.desc("hour_sum"), F.asc_nulls_last("user_id")], k)
-    users = music.users_keyed(events).select("user_id", concat_skip_null("first_name", "last_name").alias("username"))
+    winners = F.broadcast(best.select(F.col("user_id").alias("_winner")))
+    their_plays = events.join(winners, music.user_id_long(events["userId"]) == F.col("_winner"), "left_semi")
+    users = music.users_keyed(their_plays).select(
+        "user_id", concat_skip_null("first_name", "last_name").alias("username")
+    )
     return best.join(users, "user_id", "left").select(
         "user_id", "username", F.lit(year).cast("int").alias("year"), "hour_sum"
-    ).orderBy(F.desc("hour_sum"), F.asc_nulls_last("user_id"))
+    )
 
 
 def top_locations(events: DataFrame, records: DataFrame, level: str, year: int = DEFAULT_YEAR, k: int = 10, with_year: bool = True) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet and CSV writers with the layouts the marts need.
 
-- ``write_partitioned``: one folder per partition value; rows are first
-  rebalanced on the partition columns so each folder gets few, large files.
+- ``write_partitioned``: one folder per partition value, shuffled so that
+  neither a huge folder nor thousands of tiny ones fall to one task.
 - ``write_clustered``: key-ordered files (range-partitioned on the key, sorted
   within files) so Parquet min/max statistics let a key lookup skip files;
   never a folder per key.
@@ -13,9 +13,11 @@ Default mode is ``errorifexists``: an existing output folder is refused.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -23,8 +25,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists") -> str:
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists", dirs_per_task: int = 64) -> str:
+    """Write one folder per value of ``cols``, choosing the shuffle by the number of folders.
+
+    The folder count is estimated first (one small aggregate over the
+    partition columns). Few folders, each potentially huge (year and month of
+    a fact): a ``rebalance`` on the columns lets AQE cut each folder's rows
+    into advisory-sized tasks, so no folder is written by a single task.
+    Many small folders (a folder per artist): an explicit partition count of
+    about one task per ``dirs_per_task`` folders, so folder creation runs in
+    parallel instead of in the one task AQE would coalesce the data into.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    folders = df.select(F.approx_count_distinct(F.struct(*cols)).alias("n")).first()["n"]
+    if folders >= parallelism:
+        laid_out = df.repartition(max(parallelism, math.ceil(folders / dirs_per_task)), *cols)
+    else:
+        laid_out = df.hint("rebalance", *cols)
+    laid_out.write.mode(mode).partitionBy(*cols).parquet(path)
     return path
 
 

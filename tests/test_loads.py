@@ -26,6 +26,7 @@ def test_keyed_star_load_equals_keyed_fact_and_rerun_is_stable(spark, sf001, scr
     events, records = read_raw(spark, sf001, "play_log"), read_raw(spark, sf001, "song_records")
     first = loads.keyed_star_load(events, records, os.path.join(scratch, "a"))
     assert_same(first, duck(sf001), music.SONGPLAYS_KEYED_SQL)
+    assert os.path.isdir(os.path.join(scratch, "a", "_loaded"))
     loads.keyed_star_load(events, records, os.path.join(scratch, "b"), previous=os.path.join(scratch, "a"))
     for t in ("songs", "artists", "users", "time", "songplays"):
         a = Counter(rows_of_spark(spark.read.parquet(os.path.join(scratch, "a", t))))
@@ -33,7 +34,7 @@ def test_keyed_star_load_equals_keyed_fact_and_rerun_is_stable(spark, sf001, scr
         assert a == b, t
 
 
-def test_keyed_star_load_rejects_repeated_keys(spark, scratch):
+def test_keyed_star_load_rejects_null_required_columns(spark, scratch):
     from starmart.operators.quality import QualityGateError
     from starmart.schemas import PLAY_LOG, SONG_RECORD
 
@@ -47,6 +48,7 @@ def test_keyed_star_load_rejects_repeated_keys(spark, scratch):
     )
     with pytest.raises(QualityGateError):
         loads.keyed_star_load(events, records, os.path.join(scratch, "bad"))
+    assert not os.path.exists(os.path.join(scratch, "bad", "_loaded"))
 
 
 def test_lake_star_load_layout_and_refusal(spark, sf0001, scratch):
