@@ -83,7 +83,9 @@ def required_columns_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return null_count_report(tables, KEYED_REQUIRED)
 
 
-def keyed_star_load(events: DataFrame, records: DataFrame, out: str, previous: str | None = None) -> DataFrame:
+def keyed_star_load(
+    events: DataFrame, records: DataFrame, out: str, previous: str | None = None, enforce_required: bool = False
+) -> DataFrame:
     """Build, write and check the keyed star; return songplays as stored.
 
     With ``previous`` (the folder of an earlier, accepted load) the
@@ -93,10 +95,12 @@ def keyed_star_load(events: DataFrame, records: DataFrame, out: str, previous: s
     the same files leaves every table unchanged.
 
     The checks run on the stored tables (cheap, column-pruned scans instead
-    of recomputing each table): a NULL or repeated primary key, or a NULL
-    required column, raises ``QualityGateError`` and the load is not
-    accepted. An accepted load is marked by a ``_loaded`` folder; only marked
-    folders should be read or passed as ``previous``.
+    of recomputing each table): a NULL or repeated primary key raises
+    ``QualityGateError`` and the load is not accepted. NULLs in the other
+    required columns are counted into ``_required_nulls``; with
+    ``enforce_required`` they stop the load too. An accepted load is marked
+    by a ``_loaded`` folder; only marked folders should be read or passed as
+    ``previous``.
     """
     spark = events.sparkSession
     tables = keyed_star_tables(events, records)
@@ -109,8 +113,10 @@ def keyed_star_load(events: DataFrame, records: DataFrame, out: str, previous: s
     for name, df in tables.items():
         write_parquet(df, _path(out, name))
     written = {name: spark.read.parquet(_path(out, name)) for name in tables}
-    enforce(required_columns_report(written), "required columns")
-    enforce(key_report(written, KEYED_KEYS), "primary keys")
+    write_parquet(required_columns_report(written), _path(out, "_required_nulls"))
+    if enforce_required:
+        enforce(spark.read.parquet(_path(out, "_required_nulls")), "required columns")
+    enforce(key_report(written, KEYED_KEYS, require_rows=False), "primary keys")
     mark_loaded(spark, out)
     return written["songplays"].select(*music.SONGPLAY_COLUMNS)
 

@@ -38,6 +38,15 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_set(request, data_root) -> str:
+    """sf0.01, and the small set with NULLs, repeated rows and repeated keys when present."""
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="starmart-test-")

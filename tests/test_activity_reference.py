@@ -26,8 +26,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+def test_matches_reference_sql(spark, table_set, job, sql):
+    assert_same(job(spark, table_set), duck(table_set), sql)
 
 
 def test_user_level_history_does_not_depend_on_bucket_width(spark, sf001):

@@ -34,7 +34,7 @@ def test_keyed_star_load_equals_keyed_fact_and_rerun_is_stable(spark, sf001, scr
         assert a == b, t
 
 
-def test_keyed_star_load_rejects_null_required_columns(spark, scratch):
+def test_keyed_star_load_rejects_null_keys_and_optionally_null_required_columns(spark, scratch):
     from starmart.operators.quality import QualityGateError
     from starmart.schemas import PLAY_LOG, SONG_RECORD
 
@@ -47,8 +47,24 @@ def test_keyed_star_load_rejects_null_required_columns(spark, scratch):
         PLAY_LOG,
     )
     with pytest.raises(QualityGateError):
-        loads.keyed_star_load(events, records, os.path.join(scratch, "bad"))
+        loads.keyed_star_load(events, records, os.path.join(scratch, "bad"), enforce_required=True)
     assert not os.path.exists(os.path.join(scratch, "bad", "_loaded"))
+    # Without the strict flag only primary keys are enforced, and they hold here.
+    loads.keyed_star_load(events, records, os.path.join(scratch, "lenient"))
+    assert os.path.exists(os.path.join(scratch, "lenient", "_loaded"))
+    nulls = {(r["table_name"], r["column_name"]): r["null_rows"] for r in spark.read.parquet(os.path.join(scratch, "lenient", "_required_nulls")).collect()}
+    assert nulls[("songplays", "user_id")] == 1
+
+
+def test_key_report_counts_null_and_repeated_keys(spark):
+    from starmart.operators.quality import QualityGateError, enforce, key_report
+
+    # Made-up keys: one repeated, one NULL.
+    df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    row = key_report({"t": df}, {"t": ["k"]}).collect()[0]
+    assert (row["rows"], row["null_keys"], row["repeated_keys"], row["passed"]) == (4, 1, 1, False)
+    with pytest.raises(QualityGateError, match="t"):
+        enforce(key_report({"t": df}, {"t": ["k"]}))
 
 
 def test_lake_star_load_layout_and_refusal(spark, sf0001, scratch):

@@ -26,8 +26,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,drop", CASES, ids=[j.__name__ for j, _, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql, drop):
-    assert_same(job(spark, sf001), duck(sf001), sql, drop)
+def test_matches_reference_sql(spark, table_set, job, sql, drop):
+    assert_same(job(spark, table_set), duck(table_set), sql, drop)
 
 
 def test_passid_unique(spark, sf001):
