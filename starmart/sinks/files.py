@@ -67,11 +67,13 @@ def write_bucketed(df: DataFrame, table: str, key: Sequence[str], buckets: int,
     return table
 
 
-def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = True) -> str:
+def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
     """CSV with a header and every field quoted, text written exactly (no trimming).
 
-    ``single_file`` writes one file; use it for consolidated outputs whose
-    consumers expect one file, and leave it off for large outputs.
+    Every task writes its own part file with a header, so the folder reads
+    back as one CSV data set and no task holds all rows. ``single_file``
+    funnels all rows through one task to produce one physical file; use it
+    only for outputs known to be small.
     """
     out = df.coalesce(1) if single_file else df
     (

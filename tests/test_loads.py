@@ -109,9 +109,10 @@ def test_lookup_tables_load_round_trips_text(spark, sf001, scratch):
     rows = loads.lookup_tables_load(log, out)
     assert_same(rows, duck(sf001), lookup.CONSOLIDATE_EVENTS_SQL)
     csvs = glob.glob(os.path.join(out, "consolidated", "*.csv"))
-    assert len(csvs) == 1
-    with open(csvs[0], encoding="utf-8") as fh:
-        assert fh.readline().startswith('"csv_file","ts","artist"')
+    assert csvs
+    for part in csvs:
+        with open(part, encoding="utf-8") as fh:
+            assert fh.readline().startswith('"csv_file","ts","artist"')
     assert_same(spark.read.parquet(os.path.join(out, "plays_by_session")), duck(sf001), lookup.PLAYS_BY_SESSION_SQL)
     assert_same(spark.read.parquet(os.path.join(out, "listeners_by_song")), duck(sf001), lookup.LISTENERS_BY_SONG_SQL)
 

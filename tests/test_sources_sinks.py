@@ -77,7 +77,7 @@ def test_csv_tree_and_quoted_round_trip(spark, scratch):
     assert rows["1541100000001"]["artist"] == ""
     assert rows["1541200000000"]["csv_file"] == "nested/2018-11-02-events.csv"
     out = os.path.join(scratch, "consolidated")
-    write_csv_quoted(df.select(*CONSOLIDATED_COLUMNS), out)
+    write_csv_quoted(df.select(*CONSOLIDATED_COLUMNS), out, single_file=True)
     files = glob.glob(os.path.join(out, "*.csv"))
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
