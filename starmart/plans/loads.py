@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.operators.merge import insert_ignore, upsert_columns
 from starmart.operators.quality import enforce, key_report, null_count_report
 from starmart.plans import lookup, music, travel
-from starmart.session import checkpoint_dir
+from starmart.session import materialize
 from starmart.sinks.files import (
     write_bucketed,
     write_clustered,
@@ -220,12 +220,12 @@ def travel_star_load(
 ) -> DataFrame:
     """Write the arrivals fact and its five dimensions; return the fact as stored.
 
-    The staging (with passid) is checkpointed once, so the extracts are read
-    once and the fact and date tables share passid values.
+    The staging (with passid) is written once to the checkpoint folder, so
+    the extracts are read once and the fact and date tables share passid
+    values.
     """
     spark = arrivals.sparkSession
-    checkpoint_dir(spark)
-    staging = travel.arrivals_staging(arrivals).checkpoint(eager=True)
+    staging = materialize(travel.arrivals_staging(arrivals), "arrivals-staging")
     write_partitioned(travel.arrivals_fact(staging), _path(out, "immigration"), ["year", "month"])
     write_partitioned(travel.arrival_dates(staging), _path(out, "dates"), ["year", "month"])
     write_parquet(travel.port_codes_split(port_codes), _path(out, "ports"))

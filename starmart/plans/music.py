@@ -224,8 +224,7 @@ def keyed_plays(events: DataFrame, records: DataFrame) -> DataFrame:
 def songplays_keyed(events: DataFrame, records: DataFrame) -> DataFrame:
     """The keyed fact: one row per play, numbered 1..N in event order."""
     matched = keyed_plays(events, records)
-    numbered = sequence_id(matched, "songplay_id", order=EVENT_ORDER)
-    return numbered.select(*SONGPLAY_COLUMNS)
+    return sequence_id(matched, "songplay_id", order=EVENT_ORDER, keep=SONGPLAY_COLUMNS[1:])
 
 
 def staging_events_typed(events: DataFrame) -> DataFrame:

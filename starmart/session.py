@@ -74,3 +74,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` in a single job (a reliable
+    RDD checkpoint of an unpersisted plan computes it twice) and stores the
+    rows column-wise. Values of nondeterministic columns (ids) are fixed once
+    written. The folder is unique per call.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

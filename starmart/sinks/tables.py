@@ -29,17 +29,17 @@ def load_dimension(df: DataFrame, table: str, mode: str = "insert-delete", path:
 
     An existing table keeps its definition; rows are inserted by position,
     so ``df`` is reordered to the table's columns first. The inserted rows are
-    checkpointed first, so a statement may read the table it replaces.
+    written to the checkpoint folder first, so a statement may read the
+    table it replaces.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         cols = spark.table(table).columns
         rows = df.select(*cols)
         if mode == "insert-delete":
-            from starmart.session import checkpoint_dir
+            from starmart.session import materialize
 
-            checkpoint_dir(spark)
-            rows = rows.checkpoint(eager=True)
+            rows = materialize(rows, "reload")
         rows.write.insertInto(table, overwrite=(mode == "insert-delete"))
     else:
         writer = df.write.format("parquet")

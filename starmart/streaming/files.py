@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.session import checkpoint_dir
+from starmart.session import checkpoint_dir, materialize
 
 
 def landing_stream(
@@ -61,11 +61,10 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str |
 def rewrite_partitions(merged: DataFrame, path: str, part_col: str) -> None:
     """Replace the partitions of ``path`` that ``merged`` holds rows for; others stay as they are.
 
-    ``merged`` is checkpointed first so the write does not read the folder it
-    overwrites.
+    ``merged`` is written to the checkpoint folder first so the write does
+    not read the folder it overwrites.
     """
-    checkpoint_dir(merged.sparkSession)
-    fixed = merged.checkpoint(eager=True)
+    fixed = materialize(merged, "merge")
     (
         fixed.repartition(part_col)
         .write.mode("overwrite")
