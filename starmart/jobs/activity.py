@@ -29,6 +29,10 @@ def user_level_history(spark, folder):
     return activity.user_level_history(_events(spark, folder))
 
 
+def level_changes_by_month(spark, folder):
+    return activity.level_changes_by_month(_events(spark, folder))
+
+
 def unmatched_plays(spark, folder):
     return activity.unmatched_plays(_events(spark, folder), _records(spark, folder))
 

@@ -58,6 +58,10 @@ def tourist_arrivals_by_port_month(spark, folder):
     return travel.tourist_arrivals_by_port_month(_t(spark, folder, "arrivals"), _t(spark, folder, "port_codes"))
 
 
+def arrivals_by_mode_month(spark, folder):
+    return travel.arrivals_by_mode_month(_t(spark, folder, "arrivals"))
+
+
 def busiest_port_days(spark, folder):
     return travel.busiest_port_days(_t(spark, folder, "arrivals"))
 

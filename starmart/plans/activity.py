@@ -98,6 +98,22 @@ def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     )
 
 
+def level_changes_by_month(events: DataFrame) -> DataFrame:
+    """Upgrades (free to paid) and downgrades (paid to free) per UTC month of the change.
+
+    Built on ``user_level_history``: each period after a user's first starts
+    with a change from the previous period's level. The window runs over
+    periods, which are few per user even for the busiest listener.
+    """
+    periods = user_level_history(events)
+    prev = F.lag("level").over(Window.partitionBy("user_id").orderBy("valid_from", "level"))
+    changes = periods.withColumn("_prev", prev).filter(F.col("_prev").isNotNull())
+    return changes.groupBy(F.year("valid_from").alias("year"), F.month("valid_from").alias("month")).agg(
+        F.count_if((F.col("_prev") == "free") & (F.col("level") == "paid")).alias("upgrades"),
+        F.count_if((F.col("_prev") == "paid") & (F.col("level") == "free")).alias("downgrades"),
+    )
+
+
 def unmatched_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     """(song, artist) pairs of play events no catalog record matches exactly."""
     ev = play_events(events, extra=["song", "artist", "length"])
@@ -270,6 +286,16 @@ SELECT userId AS user_id, level, make_timestamp(ts * 1000) AS valid_from,
 FROM c
 """
 
+LEVEL_CHANGES_BY_MONTH_SQL = """
+WITH l AS (SELECT DISTINCT userId, ts, sessionId, itemInSession, level FROM play_log WHERE userId <> ''),
+o AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession,
+                  CASE level WHEN 'free' THEN 0 WHEN 'paid' THEN 1 ELSE 2 END, level) AS prev FROM l)
+SELECT CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year, CAST(month(make_timestamp(ts * 1000)) AS INTEGER) AS month,
+       count(*) FILTER (WHERE prev = 'free' AND level = 'paid') AS upgrades,
+       count(*) FILTER (WHERE prev = 'paid' AND level = 'free') AS downgrades
+FROM o WHERE prev IS NOT NULL AND prev <> level GROUP BY 1, 2
+"""
+
 UNMATCHED_PLAYS_SQL = f"""
 WITH e AS ({_EVENTS_SQL.format(extra=', song, artist, length')})
 SELECT song, artist, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners

@@ -148,6 +148,15 @@ def tourist_arrivals_by_port_month(arrivals: DataFrame, port_codes: DataFrame) -
     )
 
 
+def arrivals_by_mode_month(arrivals: DataFrame) -> DataFrame:
+    """Distinct arrivals per arrival month and decoded travel mode (NULL for unknown codes)."""
+    r = _records(arrivals)
+    d = sas_date("arrdate")
+    return r.groupBy(F.year(d).alias("year"), F.month(d).alias("month"), decode("i94mode", MODE_LABELS).alias("mode")).agg(
+        F.count_distinct("cicid").alias("arrivals")
+    )
+
+
 def busiest_port_days(arrivals: DataFrame, k: int = 3) -> DataFrame:
     """Per port, the k arrival dates with the most distinct arrivals (earlier date wins ties)."""
     r = _records(arrivals).filter(F.col("i94port").isNotNull())
@@ -286,6 +295,14 @@ l AS (SELECT value, min(i94prtl) AS port_label FROM port_codes GROUP BY value)
 SELECT t.port_code, l.port_label, t.year, t.month, t.tourists FROM t LEFT JOIN l ON t.port_code = l.value
 """
 
+ARRIVALS_BY_MODE_MONTH_SQL = f"""
+SELECT CAST(year({_SAS_DATE.format(c='arrdate')}) AS INTEGER) AS year,
+       CAST(month({_SAS_DATE.format(c='arrdate')}) AS INTEGER) AS month,
+       CASE i94mode WHEN 1 THEN 'Air' WHEN 2 THEN 'Sea' WHEN 3 THEN 'Land' WHEN 9 THEN 'Notreported' END AS mode,
+       count(DISTINCT cicid) AS arrivals
+FROM arrivals WHERE arrdate IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 BUSIEST_PORT_DAYS_SQL = f"""
 WITH c AS (SELECT i94port AS port_code, {_SAS_DATE.format(c='arrdate')} AS arrivaldate, count(DISTINCT cicid) AS arrivals
            FROM arrivals WHERE arrdate IS NOT NULL AND i94port IS NOT NULL GROUP BY 1, 2),

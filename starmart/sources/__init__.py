@@ -6,7 +6,9 @@ from starmart.sources.files import (
     read_csv,
     read_csv_tree,
     read_event_logs,
+    project_positions,
     read_json_glob,
+    read_json_paths,
     read_song_files,
     read_song_files_first_record,
 )
@@ -18,7 +20,9 @@ __all__ = [
     "read_csv",
     "read_csv_tree",
     "read_event_logs",
+    "project_positions",
     "read_json_glob",
+    "read_json_paths",
     "read_song_files",
     "read_song_files_first_record",
     "read_extracts",

@@ -12,6 +12,7 @@ CASES = [
     (jobs.plays_by_hour_weekday, activity.PLAYS_BY_HOUR_WEEKDAY_SQL),
     (jobs.session_summary, activity.SESSION_SUMMARY_SQL),
     (jobs.user_level_history, activity.USER_LEVEL_HISTORY_SQL),
+    (jobs.level_changes_by_month, activity.LEVEL_CHANGES_BY_MONTH_SQL),
     (jobs.unmatched_plays, activity.UNMATCHED_PLAYS_SQL),
     (jobs.late_arriving_events, activity.LATE_ARRIVING_EVENTS_SQL),
     (jobs.duplicate_event_report, activity.DUPLICATE_EVENT_REPORT_SQL),

@@ -13,7 +13,9 @@ from starmart.schemas import CONSOLIDATED_COLUMNS
 from starmart.sinks.files import write_clustered, write_csv_quoted, write_partitioned
 from starmart.sources.extracts import list_files, read_extracts
 from starmart.sources.files import (
+    project_positions,
     read_code_file,
+    read_json_paths,
     read_csv,
     read_csv_tree,
     read_event_logs,
@@ -130,3 +132,21 @@ def test_extracts_read_in_parallel_by_file(spark, scratch):
     assert len({r["source_file"] for r in got}) == 3
     assert df.columns[:13] == ["cicid", "i94yr", "i94mon", "i94cit", "i94port", "arrdate", "i94mode", "i94addr",
                                "depdate", "i94bir", "i94visa", "gender", "visatype"]
+
+
+def test_json_paths_staging_and_positions(spark, scratch):
+    from pyspark.sql import types as T
+
+    root = os.path.join(scratch, "paths")
+    _write(os.path.join(root, "x.json"), [
+        json.dumps({"userId": "7", "ts": 1541100000123, "song": {"title": "One"}}),
+        json.dumps({"userId": "x", "ts": 1541100000999, "song": {"title": "Two"}}),
+    ])
+    schema = T.StructType([T.StructField("user", T.LongType()), T.StructField("start", T.TimestampType()),
+                           T.StructField("title", T.StringType())])
+    rows = sorted(read_json_paths(spark, root, ["$['userId']", "$.ts", "$.song.title"], schema, ("start",)).collect(),
+                  key=lambda r: r["title"])
+    assert [(r["user"], r["title"]) for r in rows] == [(7, "One"), (None, "Two")]
+    assert rows[0]["start"].microsecond == 123000
+    df = spark.createDataFrame([("a", "b", "c", "d")], "w string, x string, y string, z string")
+    assert tuple(project_positions(df, [0, 2, 3], ["first", "third", "fourth"]).first()) == ("a", "c", "d")
