@@ -117,3 +117,27 @@ def free_users_by_location(spark, folder):
 
 def paid_users_by_location(spark, folder):
     return reports.users_by_location(_events(spark, folder), _records(spark, folder), "paid")
+
+
+def top_free_users_warehouse(spark, folder, year: int = reports.DEFAULT_YEAR):
+    return reports.warehouse_top_users(_events(spark, folder), _records(spark, folder), "free", year)
+
+
+def top_paid_users_warehouse(spark, folder, year: int = reports.DEFAULT_YEAR):
+    return reports.warehouse_top_users(_events(spark, folder), _records(spark, folder), "paid", year)
+
+
+def top_paid_locations_warehouse(spark, folder, year: int = reports.DEFAULT_YEAR):
+    return reports.warehouse_top_locations(_events(spark, folder), _records(spark, folder), "paid", year)
+
+
+def top_free_locations_warehouse(spark, folder, year: int = reports.DEFAULT_YEAR):
+    return reports.warehouse_top_locations(_events(spark, folder), _records(spark, folder), "free", year, with_year=False)
+
+
+def free_users_by_location_warehouse(spark, folder):
+    return reports.warehouse_users_by_location(_events(spark, folder), _records(spark, folder), "free")
+
+
+def paid_users_by_location_warehouse(spark, folder):
+    return reports.warehouse_users_by_location(_events(spark, folder), _records(spark, folder), "paid")

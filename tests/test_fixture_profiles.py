@@ -71,6 +71,15 @@ def test_reports_on_keyed_star(raw):
     assert details == [("Ada Kim", "Alpha", "Ann Lee"), ("Ada Kim", "Gamma", "Bo"), ("Ada Kim", "Gamma", "Bo")]
 
 
+def test_warehouse_reports_fan_out(raw):
+    ev, rec = raw["play_log"], raw["song_records"]
+    free = sorted((r["username"], r["hour_sum"]) for r in reports.warehouse_top_users(ev, rec, "free", 2018).collect())
+    assert free == [("Ada Kim", 30), ("Ada Ray", 30), ("Ben Ode", 20)]
+    paid = {r["location"]: r["hour_sum"] for r in reports.warehouse_top_locations(ev, rec, "paid", 2018).collect()}
+    free_loc = {r["location"]: r["hour_sum"] for r in reports.warehouse_top_locations(ev, rec, "free", 2018, with_year=False).collect()}
+    assert paid == {"Austin, TX": 23} and free_loc == {"Austin, TX": 30, "Reno, NV": 20}
+
+
 def test_hashed_ids(raw):
     ids = [r["songplay_id"] for r in music.songplays_incremental(raw["play_log"], raw["song_records"]).collect()]
     assert len(set(ids)) == 4

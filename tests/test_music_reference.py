@@ -31,6 +31,12 @@ CASES = [
     (jobs.top_free_locations, reports.TOP_FREE_LOCATIONS_SQL),
     (jobs.free_users_by_location, reports.FREE_USERS_BY_LOCATION_SQL),
     (jobs.paid_users_by_location, reports.PAID_USERS_BY_LOCATION_SQL),
+    (jobs.top_free_users_warehouse, reports.TOP_FREE_USERS_WAREHOUSE_SQL),
+    (jobs.top_paid_users_warehouse, reports.TOP_PAID_USERS_WAREHOUSE_SQL),
+    (jobs.top_paid_locations_warehouse, reports.TOP_PAID_LOCATIONS_WAREHOUSE_SQL),
+    (jobs.top_free_locations_warehouse, reports.TOP_FREE_LOCATIONS_WAREHOUSE_SQL),
+    (jobs.free_users_by_location_warehouse, reports.FREE_USERS_BY_LOCATION_WAREHOUSE_SQL),
+    (jobs.paid_users_by_location_warehouse, reports.PAID_USERS_BY_LOCATION_WAREHOUSE_SQL),
 ]
 
 
