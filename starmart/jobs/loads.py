@@ -21,18 +21,22 @@ def _t(spark, folder, name):
 
 
 def keyed_star_load(spark, folder):
+    """Write the keyed star (five tables, checked keys) and return its fact as stored."""
     return loads.keyed_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "keyed-star"))
 
 
 def warehouse_star_load(spark, folder):
+    """Stage, build and write the warehouse star and return its fact as stored."""
     return loads.warehouse_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "warehouse-star"))
 
 
 def lake_star_load(spark, folder):
+    """Write the lake star as partitioned Parquet and return its fact as stored."""
     return loads.lake_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "lake-star"))
 
 
 def travel_star_load(spark, folder):
+    """Write the arrivals fact and five dimensions and return the fact as stored."""
     return loads.travel_star_load(
         _t(spark, folder, "arrivals"), _t(spark, folder, "port_codes"), _t(spark, folder, "state_codes"),
         _t(spark, folder, "country_codes"), _t(spark, folder, "airport_codes"), work_dir(spark, "travel-star"),
@@ -40,15 +44,18 @@ def travel_star_load(spark, folder):
 
 
 def lookup_tables_load(spark, folder):
+    """Consolidate exports, load and query the three lookup tables; return the consolidated rows."""
     return loads.lookup_tables_load(_t(spark, folder, "session_log"), work_dir(spark, "lookup-tables"))
 
 
 def required_columns_report(spark, folder):
+    """NULL counts of every required column of the keyed star."""
     events, records = _t(spark, folder, "play_log"), _t(spark, folder, "song_records")
     return loads.required_columns_report(loads.keyed_star_tables(events, records))
 
 
 def star_quality_gate(spark, folder):
+    """Rows, NULL keys and repeated keys per warehouse-star table, and whether each passes."""
     events, records = _t(spark, folder, "play_log"), _t(spark, folder, "song_records")
     staged_events = music.staging_events_typed(events)
     staged_songs = music.staging_songs_typed(records)
@@ -127,25 +134,30 @@ def _clustered(spark, df, name, key, order=()):
 
 
 def plays_by_session(spark, folder):
+    """Song at each (session, item) position; the last export line per key wins."""
     t = lookup.plays_by_session(_t(spark, folder, "session_log"))
     return _clustered(spark, t, "plays-by-session", ["sessionId"], ["itemInSession"])
 
 
 def plays_by_user_session(spark, folder):
+    """Playlist rows per (user, session, item); the last export line per key wins."""
     t = lookup.plays_by_user_session(_t(spark, folder, "session_log"))
     return _clustered(spark, t, "plays-by-user-session", ["userid", "sessionId"], [F.desc("itemInSession")])
 
 
 def listeners_by_song(spark, folder):
+    """Listeners per (song, user); repeat listens collapse to the last line."""
     t = lookup.listeners_by_song(_t(spark, folder, "session_log"))
     return _clustered(spark, t, "listeners-by-song", ["song"], ["userid"])
 
 
 def session_log_quarantine(spark, folder):
+    """Export lines whose numeric fields do not parse, with the first failing column."""
     return loads.session_log_quarantine_load(_t(spark, folder, "session_log"), work_dir(spark, "session-log-check"))
 
 
 def arrival_dates(spark, folder):
+    """Calendar parts of each staged arrival (one row per passenger record)."""
     out = work_dir(spark, "arrival-dates")
     write_partitioned(travel.arrival_dates(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"])
     back = spark.read.parquet(out)
@@ -153,6 +165,7 @@ def arrival_dates(spark, folder):
 
 
 def arrivals_fact(spark, folder):
+    """Arrivals fact with typed codes and decoded travel mode and visa purpose."""
     out = work_dir(spark, "arrivals-fact")
     write_partitioned(travel.arrivals_fact(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"])
     back = spark.read.parquet(out)
@@ -160,6 +173,7 @@ def arrivals_fact(spark, folder):
 
 
 def us_airports(spark, folder):
+    """US airports with the state taken from the region code."""
     out = work_dir(spark, "us-airports")
     write_partitioned(travel.us_airports(_t(spark, folder, "airport_codes")), out, ["iso_country"])
     back = spark.read.option("basePath", out).schema(
