@@ -109,3 +109,22 @@ def test_hourly_counts_count_redelivered_lines_once(spark, scratch):
     run_hourly_counts(spark, landing, state)
     got = {r["hour_start"].isoformat(): (r["plays"], r["listeners"]) for r in current_counts(spark, state).collect()}
     assert got == {"2018-11-04T10:00:00": (3, 2), "2018-12-31T23:00:00": (1, 1), "2019-01-01T01:00:00": (1, 1)}
+
+
+def test_late_catalog_match_prunes_staged_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from starmart.streaming.incremental import BUCKET, _fact_rows, match_bucket
+
+    staged = os.path.join(scratch, "staged")
+    plays = spark.createDataFrame(EVENTS, PLAY_LOG).withColumn(BUCKET, match_bucket("song", "artist", "length", 16))
+    plays.write.partitionBy(BUCKET).parquet(staged)
+    new_songs = spark.createDataFrame(SONGS[:1], SONG_RECORD).withColumn(
+        BUCKET, match_bucket("title", "artist_name", "duration", 16)
+    )
+    touched = [r[0] for r in new_songs.select(BUCKET).distinct().collect()]
+    candidates = music.plays(spark.read.parquet(staged)).filter(F.col(BUCKET).isin(touched))
+    rows = _fact_rows(candidates, F.broadcast(new_songs), "inner", on_bucket=True)
+    assert [r["song_id"] for r in rows.collect()] == ["S1"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert f"PartitionFilters: [isnotnull({BUCKET}" in plan
