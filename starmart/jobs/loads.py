@@ -120,7 +120,7 @@ def users_level_upsert_batches(spark, folder):
 
 
 def consolidate_events(spark, folder):
-    """Write the consolidated export rows as one quoted CSV with a header; return it as stored."""
+    """Write the consolidated export rows as fully quoted CSV with headers; return them as stored."""
     rows = lookup.consolidate_events(_t(spark, folder, "session_log"))
     out = work_dir(spark, "consolidated")
     write_csv_quoted(rows, out)

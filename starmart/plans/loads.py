@@ -247,7 +247,7 @@ def lookup_tables_load(
     user: int = lookup.DEFAULT_USER, user_session: int = lookup.DEFAULT_USER_SESSION,
     song: str = lookup.DEFAULT_SONG,
 ) -> DataFrame:
-    """Consolidate exports to one quoted CSV, load the three lookup tables, answer the lookups.
+    """Consolidate exports to quoted CSV, load the three lookup tables, answer the lookups.
 
     The consolidated file is read back as the tables' input, as text. Rows
     whose numbers do not parse are written to a quarantine folder; each
