@@ -3,9 +3,9 @@
 Each load writes to an output folder that must not exist yet (an existing
 folder is refused rather than overwritten) and returns its main table as
 read back from storage, so callers see exactly what was stored. Shared
-inputs that several outputs derive from are checkpointed once (for example
-the arrival staging with its passenger ids), so each input is scanned once
-and every output sees the same ids.
+inputs that several outputs derive from are written once to the checkpoint
+folder (for example the arrival staging with its passenger ids), so each
+input is scanned once and every output sees the same ids.
 """
 
 from __future__ import annotations
