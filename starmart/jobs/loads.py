@@ -159,7 +159,9 @@ def session_log_quarantine(spark, folder):
 def arrival_dates(spark, folder):
     """Calendar parts of each staged arrival (one row per passenger record)."""
     out = work_dir(spark, "arrival-dates")
-    write_partitioned(travel.arrival_dates(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"])
+    write_partitioned(
+        travel.arrival_dates(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"], few_folders=True
+    )
     back = spark.read.parquet(out)
     return back.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in travel.DATE_COLUMNS])
 
@@ -167,7 +169,9 @@ def arrival_dates(spark, folder):
 def arrivals_fact(spark, folder):
     """Arrivals fact with typed codes and decoded travel mode and visa purpose."""
     out = work_dir(spark, "arrivals-fact")
-    write_partitioned(travel.arrivals_fact(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"])
+    write_partitioned(
+        travel.arrivals_fact(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"], few_folders=True
+    )
     back = spark.read.parquet(out)
     return back.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in travel.FACT_COLUMNS])
 
@@ -175,7 +179,7 @@ def arrivals_fact(spark, folder):
 def us_airports(spark, folder):
     """US airports with the state taken from the region code."""
     out = work_dir(spark, "us-airports")
-    write_partitioned(travel.us_airports(_t(spark, folder, "airport_codes")), out, ["iso_country"])
+    write_partitioned(travel.us_airports(_t(spark, folder, "airport_codes")), out, ["iso_country"], few_folders=True)
     back = spark.read.option("basePath", out).schema(
         "name string, iso_region string, municipality string, state string, iso_country string"
     ).parquet(out)

@@ -203,8 +203,8 @@ def lake_star_load(events: DataFrame, records: DataFrame, out: str, song_partiti
     write_partitioned(music.songs_distinct(records), _path(out, "songs"), list(song_partitions))
     write_parquet(music.artists_distinct(records), _path(out, "artists"))
     write_parquet(music.users_distinct(events), _path(out, "users"))
-    write_partitioned(music.time_lake(events), _path(out, "time"), ["year", "month"])
-    write_partitioned(music.songplays_lake(events, records), _path(out, "songplays"), ["year", "month"])
+    write_partitioned(music.time_lake(events), _path(out, "time"), ["year", "month"], few_folders=True)
+    write_partitioned(music.songplays_lake(events, records), _path(out, "songplays"), ["year", "month"], few_folders=True)
     back = spark.read.parquet(_path(out, "songplays"))
     return back.select(
         "songplay_id", "start_time", F.col("year").cast("int"), F.col("month").cast("int"), "user_id", "level",
@@ -226,12 +226,12 @@ def travel_star_load(
     """
     spark = arrivals.sparkSession
     staging = materialize(travel.arrivals_staging(arrivals), "arrivals-staging")
-    write_partitioned(travel.arrivals_fact(staging), _path(out, "immigration"), ["year", "month"])
-    write_partitioned(travel.arrival_dates(staging), _path(out, "dates"), ["year", "month"])
+    write_partitioned(travel.arrivals_fact(staging), _path(out, "immigration"), ["year", "month"], few_folders=True)
+    write_partitioned(travel.arrival_dates(staging), _path(out, "dates"), ["year", "month"], few_folders=True)
     write_parquet(travel.port_codes_split(port_codes), _path(out, "ports"))
     write_parquet(travel.address_codes(state_codes), _path(out, "addresses"))
     write_parquet(travel.country_codes_int(country_codes), _path(out, "countries"))
-    write_partitioned(travel.us_airports(airport_codes), _path(out, "airports"), ["iso_country"])
+    write_partitioned(travel.us_airports(airport_codes), _path(out, "airports"), ["iso_country"], few_folders=True)
     back = spark.read.parquet(_path(out, "immigration"))
     return back.select(
         "passid", "cic_id", F.col("year").cast("int"), F.col("month").cast("int"), "res_code", "port_code",

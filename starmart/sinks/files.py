@@ -25,20 +25,33 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists", dirs_per_task: int = 64) -> str:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    cols: Sequence[str],
+    mode: str = "errorifexists",
+    dirs_per_task: int = 64,
+    few_folders: bool = False,
+) -> str:
     """Write one folder per value of ``cols``, choosing the shuffle by the number of folders.
 
-    The folder count is estimated first (one small aggregate over the
-    partition columns). Few folders, each potentially huge (year and month of
-    a fact): a ``rebalance`` on the columns lets AQE cut each folder's rows
-    into advisory-sized tasks, so no folder is written by a single task.
-    Many small folders (a folder per artist): an explicit partition count of
-    about one task per ``dirs_per_task`` folders, so folder creation runs in
+    Few folders, each potentially huge (year and month of a fact): a
+    ``rebalance`` on the columns lets AQE cut each folder's rows into
+    advisory-sized tasks, so no folder is written by a single task. Many
+    small folders (a folder per artist): an explicit partition count of about
+    one task per ``dirs_per_task`` folders, so folder creation runs in
     parallel instead of in the one task AQE would coalesce the data into.
+
+    Unless ``few_folders`` says so up front, the folder count is estimated
+    first with one aggregate over the partition columns; that evaluates
+    ``df``'s plan an extra time, so pass ``few_folders=True`` for costly
+    plans partitioned by coarse columns such as year and month.
     """
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    folders = df.select(F.approx_count_distinct(F.struct(*cols)).alias("n")).first()["n"]
+    folders = 0
+    if not few_folders:
+        folders = df.select(F.approx_count_distinct(F.struct(*cols)).alias("n")).first()["n"]
     if folders >= parallelism:
         laid_out = df.repartition(max(parallelism, math.ceil(folders / dirs_per_task)), *cols)
     else:
