@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import split_item
 from starmart.operators.merge import insert_ignore, upsert_columns
 from starmart.plans import music
 from starmart.schemas import EVENT_ORDER
@@ -29,7 +30,7 @@ def empty(spark, schema: str) -> DataFrame:
 def catalog_batches(records: DataFrame) -> DataFrame:
     """First records of catalog files with their batch: the top folder under the catalog root."""
     return music.first_records(records).filter(F.col("song_id").isNotNull()).withColumn(
-        "batch", F.split(F.col("file_path"), "/").getItem(1)
+        "batch", split_item("file_path", "/", 1)
     )
 
 
@@ -46,7 +47,7 @@ def play_batches(events: DataFrame) -> DataFrame:
         .filter(F.col("user_id").isNotNull())
         .select(
             "user_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-            "gender", "level", F.col("log_file").alias("batch"), *EVENT_ORDER,
+            F.col("log_file").alias("batch"), *EVENT_ORDER,
         )
     )
 
