@@ -14,6 +14,6 @@ def hash_key(session, start_time) -> Column:
 
 
 def to_whole_decimal(c, precision: int = 18) -> Column:
-    """A decimal of scale 0, rounding half away from zero (218.5 gives 219)."""
+    """A decimal of scale 0, rounding half away from zero (218.5 gives 219); NULL if out of range."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(f"decimal({precision},0)")
+    return c.try_cast(f"decimal({precision},0)")

@@ -57,7 +57,7 @@ def calendar_parts(ts, weekday: str, with_hour: bool = True) -> list[Column]:
 
 def sas_date(c) -> Column:
     """Days since 1960-01-01 (a double) to a date, flooring the fraction."""
-    return F.date_add(F.lit(SAS_EPOCH).cast("date"), F.floor(_col(c)).cast("int"))
+    return F.date_add(F.lit(SAS_EPOCH).cast("date"), F.floor(_col(c)).try_cast("int"))
 
 
 def sas_date_or_null(c) -> Column:

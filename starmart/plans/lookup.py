@@ -55,7 +55,7 @@ def plays_by_session(session_log: DataFrame) -> DataFrame:
     last = last_per_key(keyed, ["_sid", "_item"], ROW_ORDER, ["artist", "song", "length"])
     return last.select(
         F.col("_sid").alias("sessionId"), F.col("_item").alias("itemInSession"),
-        "artist", "song", F.col("length").cast("double").alias("length"),
+        "artist", "song", F.col("length").try_cast("double").alias("length"),
     )
 
 
@@ -146,7 +146,7 @@ def split_quarantine(session_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     passing = marked.filter(F.col("reason").isNull()).drop("reason")
 
     def num(c, t):
-        return F.when(F.col(c) != F.lit(""), F.col(c).cast(t))
+        return F.when(F.col(c) != F.lit(""), F.col(c).try_cast(t))
 
     typed = passing.select(
         *[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) for c in ("artist", "auth", "firstName", "gender")],

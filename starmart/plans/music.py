@@ -59,7 +59,7 @@ def plays(events: DataFrame, signed_in: bool = False) -> DataFrame:
 def user_id_long(c="userId"):
     """userId text as a long; NULL when empty or not an integer."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(SIGNED_INT), c.cast("long"))
+    return F.when(c.rlike(SIGNED_INT), c.try_cast("long"))
 
 
 def first_records(records: DataFrame) -> DataFrame:
@@ -113,13 +113,13 @@ def artists_distinct(records: DataFrame) -> DataFrame:
 def staging_songs_typed(records: DataFrame) -> DataFrame:
     """Song records with the staging types; records without num_songs are rejected."""
     return records.filter(F.col("num_songs").isNotNull()).select(
-        F.col("num_songs").cast("int").alias("num_songs"),
+        F.col("num_songs").try_cast("int").alias("num_songs"),
         "artist_id",
         to_whole_decimal("artist_latitude").alias("artist_latitude"),
         to_whole_decimal("artist_longitude").alias("artist_longitude"),
         "artist_location", "artist_name", "song_id", "title",
         to_whole_decimal("duration").alias("duration"),
-        F.col("year").cast("int").alias("year"),
+        F.col("year").try_cast("int").alias("year"),
     )
 
 

@@ -58,15 +58,19 @@ def arrival_dates(staging: DataFrame) -> DataFrame:
 
 
 def arrivals_fact(staging: DataFrame) -> DataFrame:
-    """Typed codes with decoded travel mode and visa purpose; casts truncate toward zero."""
+    """Typed codes with decoded travel mode and visa purpose; casts truncate toward zero.
+
+    Casts are ``try_cast``: a value out of the target range becomes NULL
+    rather than failing the whole job.
+    """
     return staging.select(
         "passid",
-        F.col("cicid").cast("long").alias("cic_id"),
-        F.col("i94yr").cast("int").alias("year"),
-        F.col("i94mon").cast("int").alias("month"),
-        F.col("i94cit").cast("int").alias("res_code"),
+        F.col("cicid").try_cast("long").alias("cic_id"),
+        F.col("i94yr").try_cast("int").alias("year"),
+        F.col("i94mon").try_cast("int").alias("month"),
+        F.col("i94cit").try_cast("int").alias("res_code"),
         F.col("i94port").alias("port_code"),
-        F.col("i94mode").cast("int").alias("mode_code"),
+        F.col("i94mode").try_cast("int").alias("mode_code"),
         F.col("i94addr").alias("addr_code"),
         F.col("i94bir").alias("age"),
         F.col("i94visa").alias("visa_code"),
@@ -126,7 +130,7 @@ def missing_departures_by_month(arrivals: DataFrame) -> DataFrame:
     """Per extract month: distinct arrivals and those with no departure (NULL or 0)."""
     r = _records(arrivals)
     no_dep = F.col("depdate").isNull() | (F.col("depdate") == F.lit(0.0))
-    out = r.groupBy(F.col("i94yr").cast("int").alias("year"), F.col("i94mon").cast("int").alias("month")).agg(
+    out = r.groupBy(F.col("i94yr").try_cast("int").alias("year"), F.col("i94mon").try_cast("int").alias("month")).agg(
         F.count_distinct("cicid").alias("arrivals"),
         F.count_distinct(F.when(no_dep, F.col("cicid"))).alias("no_departure"),
     )
@@ -195,7 +199,7 @@ def stay_length_by_residence(arrivals: DataFrame, country_codes: DataFrame) -> D
     from starmart.operators.joins import bounded_broadcast
 
     s = _stays(arrivals)
-    per = s.groupBy(F.col("i94cit").cast("int").alias("res_code")).agg(
+    per = s.groupBy(F.col("i94cit").try_cast("int").alias("res_code")).agg(
         F.count(F.lit(1)).alias("travellers"), F.avg("stay").alias("avg_stay_days")
     )
     names = country_codes_int(country_codes).filter(F.col("res_code").isNotNull()).groupBy("res_code").agg(

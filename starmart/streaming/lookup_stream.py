@@ -35,7 +35,7 @@ def table_rows(session_log: DataFrame) -> dict[str, DataFrame]:
     ints = lookup.is_plain_int
     by_session = base.filter(ints("sessionId") & ints("itemInSession") & lookup.is_decimal_text("length")).select(
         F.col("sessionId").try_cast("int").alias("sessionId"), F.col("itemInSession").try_cast("int").alias("itemInSession"),
-        "artist", "song", F.col("length").cast("double").alias("length"), "_order",
+        "artist", "song", F.col("length").try_cast("double").alias("length"), "_order",
     )
     by_user = base.filter(ints("userId") & ints("sessionId") & ints("itemInSession")).select(
         F.col("userId").try_cast("int").alias("userid"), F.col("sessionId").try_cast("int").alias("sessionId"),
