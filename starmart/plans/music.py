@@ -491,3 +491,20 @@ SELECT table_name, CAST(sum(n) AS BIGINT) AS rows,
            AND count(*) FILTER (WHERE k IS NOT NULL AND n > 1) = 0 AS passed
 FROM k GROUP BY table_name
 """
+
+SONGPLAYS_WAREHOUSE_ROWS_SQL = _WAREHOUSE_PLAYS_SQL + """
+SELECT start_time, user_id, level, song_id, artist_id, session_id, location, user_agent FROM fact
+"""
+
+SONGPLAYS_LAKE_ROWS_SQL = """
+WITH p AS (SELECT * FROM play_log WHERE page = 'NextSong' AND userId <> ''),
+s AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records WHERE song_id IS NOT NULL),
+a AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+      FROM song_records WHERE artist_id IS NOT NULL)
+SELECT make_timestamp((p.ts // 1000) * 1000000) AS start_time,
+       CAST(year(make_timestamp((p.ts // 1000) * 1000000)) AS INTEGER) AS year,
+       CAST(month(make_timestamp((p.ts // 1000) * 1000000)) AS INTEGER) AS month,
+       CASE WHEN regexp_full_match(p.userId, '-?[0-9]+') THEN CAST(p.userId AS BIGINT) END AS user_id,
+       p.level, s.song_id, s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM p JOIN s ON p.song = s.title AND p.length = s.duration JOIN a ON s.artist_id = a.artist_id
+"""

@@ -43,3 +43,20 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_reference_sql(spark, table_set, job, sql):
     assert_same(job(spark, table_set), duck(table_set), sql)
+
+
+def test_warehouse_fact_rows_and_ids(spark, table_set):
+    fact = jobs.songplays_warehouse(spark, table_set)
+    assert_same(fact, duck(table_set), music.SONGPLAYS_WAREHOUSE_ROWS_SQL, drop=("songplay_id",))
+    ids = sorted(r[0] for r in fact.select("songplay_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+
+
+def test_lake_fact_rows_and_ids(spark, table_set):
+    from pyspark.sql import functions as F
+
+    fact = jobs.songplays_lake(spark, table_set)
+    assert_same(fact, duck(table_set), music.SONGPLAYS_LAKE_ROWS_SQL, drop=("songplay_id",))
+    # One id per play: rows sharing an id come from one play line (fan-out), so they agree on the play columns.
+    per_id = fact.groupBy("songplay_id").agg(F.count_distinct("start_time", "user_id", "session_id").alias("n"))
+    assert per_id.filter(F.col("n") > 1).count() == 0
