@@ -45,15 +45,15 @@ def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFra
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """The Parquet data set at ``path``, or None if nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-        df.schema  # resolves the files
-        return df
-    except Exception as exc:  # missing folder: the table has no rows yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
