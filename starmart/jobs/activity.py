@@ -32,6 +32,11 @@ def user_level_history(spark, folder):
     return activity.user_level_history(_events(spark, folder))
 
 
+def derived_sessions(spark, folder):
+    """Sessions re-derived from 30-minute gaps per listener, with the logged session numbers they span."""
+    return activity.derived_sessions(_events(spark, folder))
+
+
 def level_changes_by_month(spark, folder):
     """Upgrades and downgrades of subscription level per month."""
     return activity.level_changes_by_month(_events(spark, folder))

@@ -98,6 +98,50 @@ def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     )
 
 
+def derived_sessions(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Listening sessions re-derived from time gaps, to compare with the logged session numbers.
+
+    A signed-in user's events (distinct ts, sessionId, itemInSession) start a
+    new session when more than ``gap_ms`` passed since the previous event.
+    Sessions are numbered 1.. per user in time order. The numbering is a
+    running count, computed without a per-user window over all events:
+    events are ordered within (user, time bucket) windows, each bucket is
+    summarised in one row (first and last time, gaps inside it), and a
+    window over those summary rows carries the count across buckets.
+    """
+    ev = (
+        events.filter(F.col("userId") != F.lit(""))
+        .select("userId", "ts", "sessionId", "itemInSession")
+        .distinct()
+        .withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_ms)))
+    )
+    w = Window.partitionBy("userId", "_b").orderBy("ts", "sessionId", "itemInSession")
+    gap = F.col("ts") - F.lag("ts").over(w)
+    marked = ev.withColumn("_inner", F.coalesce((gap > F.lit(gap_ms)).cast("int"), F.lit(0)))
+    marked = marked.withColumn("_inner_run", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    buckets = marked.groupBy("userId", "_b").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.sum("_inner").alias("_inner_all")
+    )
+    wb = Window.partitionBy("userId").orderBy("_b")
+    prev_last = F.lag("_last").over(wb)
+    buckets = buckets.withColumn(
+        "_boundary", F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_ms)), 1).otherwise(0)
+    )
+    buckets = buckets.withColumn(
+        "_before",
+        F.coalesce(F.sum(F.col("_boundary") + F.col("_inner_all")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    numbered = marked.join(buckets.select("userId", "_b", "_boundary", "_before"), ["userId", "_b"]).withColumn(
+        "session_no", (F.col("_before") + F.col("_boundary") + F.col("_inner_run")).cast("long")
+    )
+    return numbered.groupBy(F.col("userId").alias("user_id"), "session_no").agg(
+        epoch_ms_to_timestamp(F.min("ts")).alias("started"),
+        epoch_ms_to_timestamp(F.max("ts")).alias("ended"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("sessionId").alias("logged_sessions"),
+    )
+
+
 def level_changes_by_month(events: DataFrame) -> DataFrame:
     """Upgrades (free to paid) and downgrades (paid to free) per UTC month of the change.
 
@@ -286,6 +330,17 @@ SELECT userId AS user_id, level, make_timestamp(ts * 1000) AS valid_from,
 FROM c
 """
 
+DERIVED_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT userId, ts, sessionId, itemInSession FROM play_log WHERE userId <> ''),
+o AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+      FROM e WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM o)
+SELECT userId AS user_id, CAST(session_no AS BIGINT) AS session_no, make_timestamp(min(ts) * 1000) AS started,
+       make_timestamp(max(ts) * 1000) AS ended, count(*) AS events, count(DISTINCT sessionId) AS logged_sessions
+FROM n GROUP BY 1, 2
+"""
+
 LEVEL_CHANGES_BY_MONTH_SQL = """
 WITH l AS (SELECT DISTINCT userId, ts, sessionId, itemInSession, level FROM play_log WHERE userId <> ''),
 o AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession,

@@ -13,6 +13,7 @@ CASES = [
     (jobs.session_summary, activity.SESSION_SUMMARY_SQL),
     (jobs.user_level_history, activity.USER_LEVEL_HISTORY_SQL),
     (jobs.level_changes_by_month, activity.LEVEL_CHANGES_BY_MONTH_SQL),
+    (jobs.derived_sessions, activity.DERIVED_SESSIONS_SQL),
     (jobs.unmatched_plays, activity.UNMATCHED_PLAYS_SQL),
     (jobs.late_arriving_events, activity.LATE_ARRIVING_EVENTS_SQL),
     (jobs.duplicate_event_report, activity.DUPLICATE_EVENT_REPORT_SQL),
@@ -55,3 +56,16 @@ def test_approx_listeners_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v, (k, got[k], v)
+
+
+def test_derived_sessions_do_not_depend_on_bucket_width(spark, sf001):
+    from collections import Counter
+
+    from starmart.sources.tables import read_raw
+    from tests.compare import rows_of_spark
+
+    events = read_raw(spark, sf001, "play_log")
+    hourly = Counter(rows_of_spark(activity.derived_sessions(events, bucket_ms=3_600_000)))
+    minute = Counter(rows_of_spark(activity.derived_sessions(events, bucket_ms=60_000)))
+    one = Counter(rows_of_spark(activity.derived_sessions(events, bucket_ms=10**13)))
+    assert hourly == minute == one
