@@ -28,6 +28,9 @@ from starmart.schemas import CONSOLIDATED_COLUMNS, CSV_EVENT_COLUMNS
 # Row order for "last row per key": file, time, then the other columns as text.
 ROW_ORDER = ["csv_file", "ts"] + [c for c in CSV_EVENT_COLUMNS if c != "ts"]
 
+# Default lookup parameters: the three example questions the lookup tables
+# were designed for (song at session 338, item 4; user 10's session 182;
+# listeners of one title). Callers pass their own.
 DEFAULT_SESSION, DEFAULT_ITEM = 338, 4
 DEFAULT_USER, DEFAULT_USER_SESSION = 10, 182
 DEFAULT_SONG = "All Hands Against His Own"

@@ -15,6 +15,7 @@ from starmart.functions.text import concat_skip_null, concat_strict
 from starmart.operators.ranking import top_k
 from starmart.plans import music
 
+# Default report year of the example questions; callers pass their own.
 DEFAULT_YEAR = 2018
 
 
