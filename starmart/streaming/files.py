@@ -29,6 +29,18 @@ def landing_stream(
     return reader.load(root).withColumn(file_col, F.col("_metadata.file_path"))
 
 
+def landing_or_none(make_stream: Callable[[], DataFrame]) -> DataFrame | None:
+    """The stream built by ``make_stream``, or None when its landing folder does not exist yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return make_stream()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
     """Process every file available now, batch by batch, then stop."""
     checkpoint_dir(stream.sparkSession)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.plans import music
 from starmart.schemas import EVENT_FIELDS
-from starmart.streaming.files import landing_stream, read_if_exists, rewrite_partitions, run_available
+from starmart.streaming.files import landing_or_none, landing_stream, read_if_exists, rewrite_partitions, run_available
 
 DAY = "_day"
 
@@ -35,7 +35,9 @@ def hourly_counts(events_state: DataFrame) -> DataFrame:
 
 
 def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files: int | None = None) -> None:
-    stream = landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files)
+    stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files))
+    if stream is None:
+        return
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = play_events(batch)

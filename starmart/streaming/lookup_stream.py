@@ -15,7 +15,7 @@ from starmart.operators.dedup import last_per_key
 from starmart.plans import lookup
 from starmart.schemas import CSV_EVENT_COLUMNS
 from starmart.sources.files import _relative
-from starmart.streaming.files import landing_stream, run_available
+from starmart.streaming.files import landing_or_none, landing_stream, run_available
 from starmart.streaming.keyed_tables import BUCKET, merge_batch, read_table
 
 TABLES = {
@@ -59,13 +59,15 @@ def _merge(key, payload):
 
 def run_lookup_stream(spark: SparkSession, landing: str, state: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Take every export file that arrived since the last run and merge it into the three tables."""
-    stream = landing_stream(
+    stream = landing_or_none(lambda: landing_stream(
         spark, landing, "csv", lookup_csv_schema(),
         options={"header": "true", "escape": '"', "multiLine": "true", "pathGlobFilter": "*.csv",
                  "nullValue": "\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false"},
         max_files=max_files,
-    )
+    ))
+    if stream is None:
+        return
     stream = stream.withColumn("csv_file", _relative(F.col("_file"), landing)).drop("_file")
 
     def process(batch: DataFrame, batch_id: int) -> None:

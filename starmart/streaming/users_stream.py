@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.plans import music
 from starmart.schemas import EVENT_FIELDS, EVENT_ORDER
 from starmart.sources.files import _relative
-from starmart.streaming.files import landing_stream, run_available
+from starmart.streaming.files import landing_or_none, landing_stream, run_available
 from starmart.streaming.keyed_tables import BUCKET, merge_batch, read_table
 
 
@@ -35,7 +35,9 @@ def _merge(df: DataFrame) -> DataFrame:
 
 
 def run_users_stream(spark: SparkSession, landing: str, state: str, max_files: int | None = None, buckets: int = 64) -> None:
-    stream = landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files)
+    stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files))
+    if stream is None:
+        return
     stream = stream.withColumn("log_file", _relative(F.col("_file"), landing)).drop("_file")
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -128,3 +128,17 @@ def test_late_catalog_match_prunes_staged_buckets(spark, scratch):
     assert [r["song_id"] for r in rows.collect()] == ["S1"]
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert f"PartitionFilters: [isnotnull({BUCKET}" in plan
+
+
+def test_hourly_load_waits_for_a_missing_landing_folder(spark, scratch):
+    from starmart.operators.quality import QualityGateError
+
+    logs, songs, state = (os.path.join(scratch, p) for p in ("logs", "songs", "state"))
+    _land_json(logs, "a/2018-11-04-events.json", [e[:18] for e in EVENTS[:4]], EVENT_NAMES)
+    load = HourlyLoad(spark, songs, logs, state)
+    with pytest.raises(QualityGateError, match="songs"):
+        load.run()  # no catalog folder yet: plays are staged, the gate reports the empty songs table
+    _land_json(songs, "A/a1.json", [SONGS[0][2:]], SONG_NAMES)
+    got = load.run()
+    assert got.filter("song_id = 'S1'").count() == 1
+    assert got.count() == 4
