@@ -68,7 +68,8 @@ def run_lookup_stream(spark: SparkSession, landing: str, state: str, max_files:
     ))
     if stream is None:
         return
-    stream = stream.withColumn("csv_file", _relative(F.col("_file"), landing)).drop("_file")
+    # An unquoted empty field is read as NULL; in the exports it means the empty string.
+    stream = stream.na.fill("").withColumn("csv_file", _relative(F.col("_file"), landing)).drop("_file")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for name, rows in table_rows(batch).items():

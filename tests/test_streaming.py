@@ -79,7 +79,7 @@ def _land_csv(folder, name, rows):
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8", newline="") as fh:
-        w = csv.writer(fh, quoting=csv.QUOTE_ALL)
+        w = csv.writer(fh, quoting=csv.QUOTE_MINIMAL)
         w.writerow([f.name for f in SESSION_LOG.fields][:-1])
         for r in rows:
             w.writerow(r[:-1])
