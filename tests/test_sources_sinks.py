@@ -150,3 +150,4 @@ def test_json_paths_staging_and_positions(spark, scratch):
     assert rows[0]["start"].microsecond == 123000
     df = spark.createDataFrame([("a", "b", "c", "d")], "w string, x string, y string, z string")
     assert tuple(project_positions(df, [0, 2, 3], ["first", "third", "fourth"]).first()) == ("a", "c", "d")
+
