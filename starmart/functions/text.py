@@ -52,8 +52,10 @@ def is_plain_int(c) -> Column:
 
 
 def is_signed_int(c) -> Column:
+    """True when the text is an optional minus and digits; NULL gives false."""
     return F.coalesce(_col(c).rlike(SIGNED_INT), F.lit(False))
 
 
 def is_decimal_text(c) -> Column:
+    """True when the text is a decimal number, optionally with an exponent (1.5E+12); NULL gives false."""
     return F.coalesce(_col(c).rlike(DECIMAL_TEXT), F.lit(False))

@@ -95,10 +95,12 @@ def songplays_incremental(spark, folder):
 
 
 def staging_events_typed(spark, folder):
+    """Every event line with staging types (lazy; the load job also appends it to a table)."""
     return music.staging_events_typed(_events(spark, folder))
 
 
 def staging_songs_typed(spark, folder):
+    """Song records with staging types, without those lacking num_songs (lazy)."""
     return music.staging_songs_typed(_records(spark, folder))
 
 

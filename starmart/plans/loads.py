@@ -69,6 +69,7 @@ def _path(out: str, name: str) -> str:
 # ---------------------------------------------------------------- keyed star
 
 def keyed_star_tables(events: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+    """The five keyed-star tables, built but not written."""
     return {
         "songs": music.songs_keyed(records),
         "artists": music.artists_keyed(records),

@@ -47,6 +47,7 @@ def consolidate_events(session_log: DataFrame) -> DataFrame:
 
 
 def plays_by_session(session_log: DataFrame) -> DataFrame:
+    """One row per (sessionId, itemInSession) of rows with integer keys and a numeric length; the last row wins."""
     rows = consolidated_with_order(session_log).filter(
         is_plain_int("sessionId") & is_plain_int("itemInSession") & is_decimal_text("length")
     )
@@ -63,6 +64,7 @@ def plays_by_session(session_log: DataFrame) -> DataFrame:
 
 
 def plays_by_user_session(session_log: DataFrame) -> DataFrame:
+    """One row per (userid, sessionId, itemInSession) of rows with integer keys; the last row wins."""
     rows = consolidated_with_order(session_log).filter(
         is_plain_int("userId") & is_plain_int("sessionId") & is_plain_int("itemInSession")
     )
@@ -80,6 +82,7 @@ def plays_by_user_session(session_log: DataFrame) -> DataFrame:
 
 
 def listeners_by_song(session_log: DataFrame) -> DataFrame:
+    """One row per (song, userid) of rows with an integer user id; the last row wins."""
     rows = consolidated_with_order(session_log).filter(is_plain_int("userId"))
     keyed = rows.select(
         *[F.col(c) for c in ROW_ORDER], F.col("userId").try_cast("int").alias("_uid")

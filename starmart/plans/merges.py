@@ -24,6 +24,7 @@ USERS_SCHEMA = "user_id long, first_name string, last_name string, gender string
 
 
 def empty(spark, schema: str) -> DataFrame:
+    """An empty table with the given schema, the starting point of a merge."""
     return spark.createDataFrame([], schema)
 
 

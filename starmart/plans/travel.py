@@ -89,6 +89,7 @@ def port_codes_split(port_codes: DataFrame) -> DataFrame:
 
 
 def address_codes(state_codes: DataFrame) -> DataFrame:
+    """State code list as (addr_code, addr_city), text unchanged."""
     return state_codes.select(F.col("value").alias("addr_code"), F.col("i94addrl").alias("addr_city"))
 
 

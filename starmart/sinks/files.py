@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write plain Parquet; the default mode refuses an existing folder."""
     df.write.mode(mode).parquet(path)
     return path
 

@@ -28,6 +28,7 @@ def play_events(events: DataFrame) -> DataFrame:
 
 
 def hourly_counts(events_state: DataFrame) -> DataFrame:
+    """Plays and distinct signed-in listeners per hour of the stored events."""
     return events_state.groupBy("hour_start", DAY).agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("listeners"),
@@ -35,6 +36,7 @@ def hourly_counts(events_state: DataFrame) -> DataFrame:
 
 
 def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files: int | None = None) -> None:
+    """Take every log file that arrived since the last run and update the hours it touches."""
     stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files))
     if stream is None:
         return
@@ -56,4 +58,5 @@ def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files:
 
 
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
+    """The hourly counts as stored now."""
     return spark.read.parquet(f"{state}/hourly").select("hour_start", "plays", "listeners")

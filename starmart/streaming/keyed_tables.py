@@ -20,6 +20,7 @@ BUCKET = "_bucket"
 
 
 def with_bucket(df: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Add the bucket column derived from the key."""
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
 
 
@@ -44,5 +45,6 @@ def merge_batch(
 
 
 def read_table(spark, path: str) -> DataFrame | None:
+    """The stored table without its bucket column, or None if nothing is stored yet."""
     t = read_if_exists(spark, path)
     return None if t is None else t.drop(BUCKET)

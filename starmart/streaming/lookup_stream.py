@@ -80,12 +80,14 @@ def run_lookup_stream(spark: SparkSession, landing: str, state: str, max_files:
 
 
 def lookup_csv_schema():
+    """All export columns as text."""
     from pyspark.sql import types as T
 
     return T.StructType([T.StructField(c, T.StringType(), True) for c in CSV_EVENT_COLUMNS])
 
 
 def current_table(spark: SparkSession, state: str, name: str) -> DataFrame:
+    """One lookup table as stored now, without its ordering column."""
     key, payload = TABLES[name]
     t = read_table(spark, f"{state}/{name}")
     return t.select(*key, *payload)

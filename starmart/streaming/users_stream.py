@@ -35,6 +35,7 @@ def _merge(df: DataFrame) -> DataFrame:
 
 
 def run_users_stream(spark: SparkSession, landing: str, state: str, max_files: int | None = None, buckets: int = 64) -> None:
+    """Take every log file that arrived since the last run and merge its plays into the users table."""
     stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files))
     if stream is None:
         return
@@ -47,6 +48,7 @@ def run_users_stream(spark: SparkSession, landing: str, state: str, max_files: i
 
 
 def current_users(spark: SparkSession, state: str) -> DataFrame:
+    """The users dimension as stored now."""
     t = read_table(spark, f"{state}/users")
     return t.select(
         "user_id", F.col("_first.firstName").alias("first_name"), F.col("_first.lastName").alias("last_name"),
