@@ -87,3 +87,23 @@ def materialize(df, name: str):
     path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def large_data_settings(input_bytes: int, partition_bytes: int = 200 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for inputs of ``input_bytes`` (pass to ``SparkSession.builder.config``).
+
+    The shuffle partition count is an upper bound of about one partition per
+    ``partition_bytes`` of input, which AQE coalesces down from; skew-join
+    splitting stays on for hot songs and listeners.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -18,3 +18,13 @@ def test_checkpoint_folder_is_registered(spark):
     path = checkpoint_dir(spark)
     assert path == spark.sparkContext.getCheckpointDir()
     assert local_path("file:///tmp/x") == "/tmp/x"
+
+
+def test_large_data_settings_scale_with_input():
+    from starmart.session import large_data_settings
+
+    small = large_data_settings(10 * 1024**3)
+    big = large_data_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 512_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
