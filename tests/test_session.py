@@ -26,5 +26,5 @@ def test_large_data_settings_scale_with_input():
     small = large_data_settings(10 * 1024**3)
     big = large_data_settings(100 * 1024**4)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == 512_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (200 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
