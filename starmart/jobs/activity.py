@@ -75,6 +75,11 @@ def top_songs_by_month(spark, folder):
     return activity.top_songs_by_month(_events(spark, folder))
 
 
+def song_play_share_by_level(spark, folder):
+    """Per song: play events and listeners overall and at the paid level, and the paid share."""
+    return activity.song_play_share_by_level(_events(spark, folder))
+
+
 def top_artists_by_plays(spark, folder):
     """Twenty artists with the most play events, with distinct listeners."""
     return activity.top_artists_by_plays(_events(spark, folder))

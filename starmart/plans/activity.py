@@ -218,6 +218,24 @@ def top_songs_by_month(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("year", "month", F.col("rank").cast("int"), "song", "artist", "plays")
 
 
+def song_play_share_by_level(events: DataFrame) -> DataFrame:
+    """Per (song, artist): play events and listeners overall and at the paid level, and the paid share.
+
+    Events are distinct (userId, sessionId, itemInSession, ts, song, artist,
+    level) among plays; an event logged under both levels counts at each.
+    """
+    ev = play_events(events, extra=["song", "artist", "level"])
+    paid = F.col("level") == F.lit("paid")
+    key = F.struct(*EVENT_KEY)
+    counts = ev.groupBy("song", "artist").agg(
+        F.count_distinct(key).alias("plays"),
+        F.count_distinct(F.when(paid, key)).alias("paid_plays"),
+        F.count_distinct(_signed_in()).alias("listeners"),
+        F.count_distinct(F.when(paid, _signed_in())).alias("paid_listeners"),
+    )
+    return counts.withColumn("paid_share", F.col("paid_plays") / F.col("plays"))
+
+
 def top_artists_by_plays(events: DataFrame, k: int = 20) -> DataFrame:
     """The k artists with the most play events, with their distinct listeners."""
     ev = play_events(events, extra=["artist"]).filter(F.col("artist").isNotNull())
@@ -390,6 +408,17 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month
 SELECT year, month, rank, song, artist, plays FROM r WHERE rank <= 10
 """
 
+SONG_PLAY_SHARE_BY_LEVEL_SQL = f"""
+WITH e AS ({_EVENTS_SQL.format(extra=', song, artist, level')})
+SELECT song, artist, count(DISTINCT (userId, sessionId, itemInSession, ts)) AS plays,
+       count(DISTINCT CASE WHEN level = 'paid' THEN (userId, sessionId, itemInSession, ts) END) AS paid_plays,
+       count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners,
+       count(DISTINCT CASE WHEN level = 'paid' AND userId <> '' THEN userId END) AS paid_listeners,
+       count(DISTINCT CASE WHEN level = 'paid' THEN (userId, sessionId, itemInSession, ts) END)
+         / count(DISTINCT (userId, sessionId, itemInSession, ts)) AS paid_share
+FROM e GROUP BY song, artist
+"""
+
 TOP_ARTISTS_BY_PLAYS_SQL = f"""
 SELECT artist, count(*) AS plays, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
 FROM ({_EVENTS_SQL.format(extra=', artist')}) WHERE artist IS NOT NULL

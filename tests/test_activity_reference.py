@@ -20,6 +20,7 @@ CASES = [
     (jobs.ingest_file_audit, activity.INGEST_FILE_AUDIT_SQL),
     (jobs.top_songs_by_month, activity.TOP_SONGS_BY_MONTH_SQL),
     (jobs.top_artists_by_plays, activity.TOP_ARTISTS_BY_PLAYS_SQL),
+    (jobs.song_play_share_by_level, activity.SONG_PLAY_SHARE_BY_LEVEL_SQL),
     (jobs.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
     (jobs.listening_time_by_user_month, activity.LISTENING_TIME_BY_USER_MONTH_SQL),
     (jobs.dimension_key_conflicts, activity.DIMENSION_KEY_CONFLICTS_SQL),
