@@ -37,6 +37,11 @@ def derived_sessions(spark, folder):
     return activity.derived_sessions(_events(spark, folder))
 
 
+def weekly_listener_retention(spark, folder):
+    """Listeners per week and level, and how many of them play again the following week."""
+    return activity.weekly_listener_retention(_events(spark, folder))
+
+
 def level_changes_by_month(spark, folder):
     """Upgrades and downgrades of subscription level per month."""
     return activity.level_changes_by_month(_events(spark, folder))

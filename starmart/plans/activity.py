@@ -142,6 +142,29 @@ def derived_sessions(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int
     )
 
 
+def weekly_listener_retention(events: DataFrame) -> DataFrame:
+    """Per week (Monday start, UTC) and level: signed-in listeners and how many play again the next week.
+
+    A listener counts under each level they played at that week; "again"
+    means any play in the following week, at any level. The check is a
+    semi-join of (user, week) pairs to (user, week - 7 days), so no
+    listener's history is ever gathered in one place.
+    """
+    plays = music.plays(events, signed_in=True)
+    week = F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts")))
+    active = plays.select("userId", "level", week.alias("week_start")).distinct()
+    weeks = plays.select(F.col("userId").alias("_u"), F.date_sub(week, 7).alias("_prev_week")).distinct()
+    came_back = active.join(
+        weeks, (active["userId"] == weeks["_u"]) & (active["week_start"] == weeks["_prev_week"]), "left_semi"
+    )
+    totals = active.groupBy("week_start", "level").agg(F.count(F.lit(1)).alias("listeners"))
+    kept = came_back.groupBy("week_start", "level").agg(F.count(F.lit(1)).alias("retained"))
+    out = totals.join(kept, ["week_start", "level"], "left").select(
+        "week_start", "level", "listeners", F.coalesce(F.col("retained"), F.lit(0)).alias("retained")
+    )
+    return out.withColumn("retention", F.col("retained") / F.col("listeners"))
+
+
 def level_changes_by_month(events: DataFrame) -> DataFrame:
     """Upgrades (free to paid) and downgrades (paid to free) per UTC month of the change.
 
@@ -359,6 +382,17 @@ SELECT userId AS user_id, CAST(session_no AS BIGINT) AS session_no, make_timesta
 FROM n GROUP BY 1, 2
 """
 
+WEEKLY_LISTENER_RETENTION_SQL = """
+WITH p AS (SELECT userId, level, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week_start
+           FROM play_log WHERE page = 'NextSong' AND userId <> ''),
+a AS (SELECT DISTINCT userId, level, week_start FROM p),
+w AS (SELECT DISTINCT userId, week_start FROM p)
+SELECT a.week_start, a.level, count(*) AS listeners,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.userId = a.userId AND w.week_start = a.week_start + 7)) AS retained,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.userId = a.userId AND w.week_start = a.week_start + 7)) / count(*) AS retention
+FROM a GROUP BY a.week_start, a.level
+"""
+
 LEVEL_CHANGES_BY_MONTH_SQL = """
 WITH l AS (SELECT DISTINCT userId, ts, sessionId, itemInSession, level FROM play_log WHERE userId <> ''),
 o AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession,

@@ -14,6 +14,7 @@ CASES = [
     (jobs.user_level_history, activity.USER_LEVEL_HISTORY_SQL),
     (jobs.level_changes_by_month, activity.LEVEL_CHANGES_BY_MONTH_SQL),
     (jobs.derived_sessions, activity.DERIVED_SESSIONS_SQL),
+    (jobs.weekly_listener_retention, activity.WEEKLY_LISTENER_RETENTION_SQL),
     (jobs.unmatched_plays, activity.UNMATCHED_PLAYS_SQL),
     (jobs.late_arriving_events, activity.LATE_ARRIVING_EVENTS_SQL),
     (jobs.duplicate_event_report, activity.DUPLICATE_EVENT_REPORT_SQL),
