@@ -73,6 +73,11 @@ def arrivals_by_mode_month(spark, folder):
     return travel.arrivals_by_mode_month(_t(spark, folder, "arrivals"))
 
 
+def visa_overstays(spark, folder):
+    """Departed arrivals per visa type and port, and those who left after their admitted-until date."""
+    return travel.visa_overstays(_t(spark, folder, "arrivals"))
+
+
 def busiest_port_days(spark, folder):
     """The three busiest arrival dates of each port."""
     return travel.busiest_port_days(_t(spark, folder, "arrivals"))

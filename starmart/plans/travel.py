@@ -162,6 +162,28 @@ def arrivals_by_mode_month(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def visa_overstays(arrivals: DataFrame) -> DataFrame:
+    """Per visa type and port: departed arrivals with an admitted-until date, and those who left after it.
+
+    Over distinct records with an arrival and a departure (not 0), the
+    admitted-until date ``dtaddto`` (mmddyyyy) is parsed leniently: ``D/S``
+    (duration of status), NULL and malformed text give no date and the
+    record is left out. An overstay departs after that date.
+    """
+    r = (
+        arrivals.filter(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull() & (F.col("depdate") != F.lit(0.0)))
+        .select("cicid", "visatype", "i94port", "depdate", "dtaddto")
+        .distinct()
+    )
+    limit = F.to_date(F.try_to_timestamp(F.col("dtaddto"), F.lit("MMddyyyy")))
+    r = r.withColumn("_until", limit).filter(F.col("_until").isNotNull())
+    out = r.groupBy("visatype", F.col("i94port").alias("port_code")).agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count_if(sas_date("depdate") > F.col("_until")).alias("overstays"),
+    )
+    return out.withColumn("overstay_share", F.col("overstays") / F.col("departures"))
+
+
 def busiest_port_days(arrivals: DataFrame, k: int = 3) -> DataFrame:
     """Per port, the k arrival dates with the most distinct arrivals (earlier date wins ties)."""
     r = _records(arrivals).filter(F.col("i94port").isNotNull())
@@ -308,6 +330,16 @@ SELECT CAST(year({_SAS_DATE.format(c='arrdate')}) AS INTEGER) AS year,
 FROM arrivals WHERE arrdate IS NOT NULL GROUP BY 1, 2, 3
 """
 
+VISA_OVERSTAYS_SQL = f"""
+WITH r AS (SELECT DISTINCT cicid, visatype, i94port, depdate, dtaddto FROM arrivals
+           WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND depdate <> 0),
+d AS (SELECT *, CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS until FROM r)
+SELECT visatype, i94port AS port_code, count(*) AS departures,
+       count(*) FILTER (WHERE {_SAS_DATE.format(c='depdate')} > until) AS overstays,
+       count(*) FILTER (WHERE {_SAS_DATE.format(c='depdate')} > until) / count(*) AS overstay_share
+FROM d WHERE until IS NOT NULL GROUP BY 1, 2
+"""
+
 BUSIEST_PORT_DAYS_SQL = f"""
 WITH c AS (SELECT i94port AS port_code, {_SAS_DATE.format(c='arrdate')} AS arrivaldate, count(DISTINCT cicid) AS arrivals
            FROM arrivals WHERE arrdate IS NOT NULL AND i94port IS NOT NULL GROUP BY 1, 2),

@@ -21,6 +21,7 @@ CASES = [
     (jobs.tourist_arrivals_by_port_month, travel.TOURIST_ARRIVALS_BY_PORT_MONTH_SQL, ()),
     (jobs.busiest_port_days, travel.BUSIEST_PORT_DAYS_SQL, ()),
     (jobs.arrivals_by_mode_month, travel.ARRIVALS_BY_MODE_MONTH_SQL, ()),
+    (jobs.visa_overstays, travel.VISA_OVERSTAYS_SQL, ()),
     (jobs.arrivals_by_state_visa, travel.ARRIVALS_BY_STATE_VISA_SQL, ()),
     (jobs.stay_length_by_residence, travel.STAY_LENGTH_BY_RESIDENCE_SQL, ()),
 ]
