@@ -78,6 +78,11 @@ def visa_overstays(spark, folder):
     return travel.visa_overstays(_t(spark, folder, "arrivals"))
 
 
+def overstays_by_residence(spark, folder):
+    """Overstay counts and share per citizenship code, with the country name."""
+    return travel.overstays_by_residence(_t(spark, folder, "arrivals"), _t(spark, folder, "country_codes"))
+
+
 def busiest_port_days(spark, folder):
     """The three busiest arrival dates of each port."""
     return travel.busiest_port_days(_t(spark, folder, "arrivals"))

@@ -162,6 +162,34 @@ def arrivals_by_mode_month(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _departures_with_limit(arrivals: DataFrame) -> DataFrame:
+    """Distinct departed records with a parsed admitted-until date (``_until``)."""
+    r = (
+        arrivals.filter(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull() & (F.col("depdate") != F.lit(0.0)))
+        .select("cicid", "visatype", "i94port", "i94cit", "depdate", "dtaddto")
+        .distinct()
+    )
+    limit = F.to_date(F.try_to_timestamp(F.col("dtaddto"), F.lit("MMddyyyy")))
+    return r.withColumn("_until", limit).filter(F.col("_until").isNotNull())
+
+
+def overstays_by_residence(arrivals: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Per citizenship code: departed arrivals with an admitted-until date, overstays and their share, with the country name."""
+    from starmart.operators.joins import bounded_broadcast
+
+    r = _departures_with_limit(arrivals)
+    out = r.groupBy(F.col("i94cit").try_cast("int").alias("res_code")).agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count_if(sas_date("depdate") > F.col("_until")).alias("overstays"),
+    )
+    names = country_codes_int(country_codes).filter(F.col("res_code").isNotNull()).groupBy("res_code").agg(
+        F.min("res_country").alias("res_country")
+    )
+    return out.join(bounded_broadcast(names), "res_code", "left").select(
+        "res_code", "res_country", "departures", "overstays", (F.col("overstays") / F.col("departures")).alias("overstay_share")
+    )
+
+
 def visa_overstays(arrivals: DataFrame) -> DataFrame:
     """Per visa type and port: departed arrivals with an admitted-until date, and those who left after it.
 
@@ -170,13 +198,7 @@ def visa_overstays(arrivals: DataFrame) -> DataFrame:
     (duration of status), NULL and malformed text give no date and the
     record is left out. An overstay departs after that date.
     """
-    r = (
-        arrivals.filter(F.col("arrdate").isNotNull() & F.col("depdate").isNotNull() & (F.col("depdate") != F.lit(0.0)))
-        .select("cicid", "visatype", "i94port", "depdate", "dtaddto")
-        .distinct()
-    )
-    limit = F.to_date(F.try_to_timestamp(F.col("dtaddto"), F.lit("MMddyyyy")))
-    r = r.withColumn("_until", limit).filter(F.col("_until").isNotNull())
+    r = _departures_with_limit(arrivals)
     out = r.groupBy("visatype", F.col("i94port").alias("port_code")).agg(
         F.count(F.lit(1)).alias("departures"),
         F.count_if(sas_date("depdate") > F.col("_until")).alias("overstays"),
@@ -330,8 +352,20 @@ SELECT CAST(year({_SAS_DATE.format(c='arrdate')}) AS INTEGER) AS year,
 FROM arrivals WHERE arrdate IS NOT NULL GROUP BY 1, 2, 3
 """
 
+OVERSTAYS_BY_RESIDENCE_SQL = f"""
+WITH r AS (SELECT DISTINCT cicid, visatype, i94port, i94cit, depdate, dtaddto FROM arrivals
+           WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND depdate <> 0),
+d AS (SELECT *, CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS until FROM r),
+g AS (SELECT CAST(trunc(i94cit) AS INTEGER) AS res_code, count(*) AS departures,
+             count(*) FILTER (WHERE {_SAS_DATE.format(c='depdate')} > until) AS overstays
+      FROM d WHERE until IS NOT NULL GROUP BY 1),
+n AS (SELECT res_code, min(res_country) AS res_country FROM ({COUNTRY_CODES_INT_SQL}) WHERE res_code IS NOT NULL GROUP BY 1)
+SELECT g.res_code, n.res_country, g.departures, g.overstays, g.overstays / g.departures AS overstay_share
+FROM g LEFT JOIN n ON g.res_code = n.res_code
+"""
+
 VISA_OVERSTAYS_SQL = f"""
-WITH r AS (SELECT DISTINCT cicid, visatype, i94port, depdate, dtaddto FROM arrivals
+WITH r AS (SELECT DISTINCT cicid, visatype, i94port, i94cit, depdate, dtaddto FROM arrivals
            WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND depdate <> 0),
 d AS (SELECT *, CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS until FROM r)
 SELECT visatype, i94port AS port_code, count(*) AS departures,

@@ -22,6 +22,7 @@ CASES = [
     (jobs.busiest_port_days, travel.BUSIEST_PORT_DAYS_SQL, ()),
     (jobs.arrivals_by_mode_month, travel.ARRIVALS_BY_MODE_MONTH_SQL, ()),
     (jobs.visa_overstays, travel.VISA_OVERSTAYS_SQL, ()),
+    (jobs.overstays_by_residence, travel.OVERSTAYS_BY_RESIDENCE_SQL, ()),
     (jobs.arrivals_by_state_visa, travel.ARRIVALS_BY_STATE_VISA_SQL, ()),
     (jobs.stay_length_by_residence, travel.STAY_LENGTH_BY_RESIDENCE_SQL, ()),
 ]
