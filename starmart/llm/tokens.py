@@ -35,7 +35,7 @@ class _ByteLetters(dict):
 class ChunkIds(dict):
     """Ids of each chunk as little-endian unsigned 32-bit bytes; emptied when it holds ``most`` chunks."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)

@@ -19,7 +19,7 @@ SLICE_BYTES = 4 << 20
 class WordCodes(dict):
     """A 64-bit code for each word; emptied when it holds ``most`` words."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 250_000):
         self._most = most
 
     def __missing__(self, word: bytes) -> int:
