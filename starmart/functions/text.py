@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits only: no sign, spaces or fraction.
-PLAIN_INT = r"^[0-9]+$"
+PLAIN_INT = r"^[0-9]+\z"
 # Optional minus, then digits only.
-SIGNED_INT = r"^-?[0-9]+$"
+SIGNED_INT = r"^-?[0-9]+\z"
 # Digits with an optional fraction and an optional exponent such as E+12.
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import loads, lookup, merges, music, travel
 from starmart.session import use_utc, work_dir
-from starmart.sinks.files import write_bucketed, write_clustered, write_csv_quoted, write_parquet, write_partitioned
+from starmart.sinks.files import read_stored, write_bucketed, write_clustered, write_csv_quoted, write_parquet, write_partitioned
 from starmart.sources.files import read_csv
 from starmart.sources.tables import read_raw
 
@@ -159,50 +159,42 @@ def session_log_quarantine(spark, folder):
 def arrival_dates(spark, folder):
     """Calendar parts of each staged arrival (one row per passenger record)."""
     out = work_dir(spark, "arrival-dates")
-    write_partitioned(
-        travel.arrival_dates(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"], few_folders=True
-    )
-    back = spark.read.parquet(out)
-    return back.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in travel.DATE_COLUMNS])
+    dates = travel.arrival_dates(travel.arrivals_staging(_t(spark, folder, "arrivals")))
+    write_partitioned(dates, out, ["year", "month"])
+    return read_stored(spark, out, dates.schema).select(*travel.DATE_COLUMNS)
 
 
 def arrivals_fact(spark, folder):
     """Arrivals fact with typed codes and decoded travel mode and visa purpose."""
     out = work_dir(spark, "arrivals-fact")
-    write_partitioned(
-        travel.arrivals_fact(travel.arrivals_staging(_t(spark, folder, "arrivals"))), out, ["year", "month"], few_folders=True
-    )
-    back = spark.read.parquet(out)
-    return back.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in travel.FACT_COLUMNS])
+    fact = travel.arrivals_fact(travel.arrivals_staging(_t(spark, folder, "arrivals")))
+    write_partitioned(fact, out, ["year", "month"])
+    return read_stored(spark, out, fact.schema).select(*travel.FACT_COLUMNS)
 
 
 def us_airports(spark, folder):
     """US airports with the state taken from the region code."""
     out = work_dir(spark, "us-airports")
-    write_partitioned(travel.us_airports(_t(spark, folder, "airport_codes")), out, ["iso_country"], few_folders=True)
+    write_partitioned(travel.us_airports(_t(spark, folder, "airport_codes")), out, ["iso_country"])
     back = spark.read.option("basePath", out).schema(
         "name string, iso_region string, municipality string, state string, iso_country string"
     ).parquet(out)
     return back.select("name", "iso_country", "iso_region", "municipality", "state")
 
 
-# The incremental fact load, as caller SQL over the staged tables.
-SONGPLAYS_INSERT_SQL = """
-SELECT md5(concat(CAST(e.sessionId AS STRING), date_format(e.start_time, 'yyyy-MM-dd HH:mm:ss'))) AS songplay_id,
-       e.start_time, e.user_id, e.level, s.song_id, s.artist_id, e.sessionId AS session_id, e.location,
-       e.userAgent AS user_agent
-FROM (SELECT *, date_trunc('second', timestamp_millis(ts)) AS start_time,
-             CASE WHEN userId RLIKE '^-?[0-9]+$' THEN CAST(userId AS BIGINT) END AS user_id
-      FROM staging_events WHERE page = 'NextSong') e
-LEFT JOIN staging_songs s ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+# Where signed-in listeners are: one row per location, emptied and filled again by each load.
+LOCATIONS_SQL = """
+SELECT location, COUNT(DISTINCT userId) AS listeners, MIN(timestamp_millis(ts)) AS first_seen, MAX(timestamp_millis(ts)) AS last_seen
+FROM staging_events
+WHERE userId <> '' AND location IS NOT NULL
+GROUP BY location
 """
 
 
-def custom_sql_load(spark, folder, query: str = SONGPLAYS_INSERT_SQL, mode: str = "append"):
-    """Run caller SQL over staging_events and staging_songs and load the result as a table."""
+def custom_sql_load(spark, folder, query: str = LOCATIONS_SQL, mode: str = "insert-delete", table: str | None = None):
+    """Run caller SQL over staging_events and staging_songs and load the result into ``table`` (default: a new one)."""
     from starmart.sinks.tables import load_from_sql
 
     out = work_dir(spark, "custom-sql")
-    table = "loaded_" + out.rsplit("-", 1)[-1]
     views = {"staging_events": _t(spark, folder, "play_log"), "staging_songs": _t(spark, folder, "song_records")}
-    return load_from_sql(spark, query, table, mode, views, path=out)
+    return load_from_sql(spark, query, table or "loaded_" + out.rsplit("-", 1)[-1], mode, views, path=out)

@@ -148,7 +148,8 @@ def weekly_listener_retention(events: DataFrame) -> DataFrame:
     A listener counts under each level they played at that week; "again"
     means any play in the following week, at any level. The check is a
     semi-join of (user, week) pairs to (user, week - 7 days), so no
-    listener's history is ever gathered in one place.
+    listener's history is ever gathered in one place. The last week of the
+    data has no following one: its ``retained`` and ``retention`` are NULL.
     """
     plays = music.plays(events, signed_in=True)
     week = F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts")))
@@ -162,7 +163,9 @@ def weekly_listener_retention(events: DataFrame) -> DataFrame:
     out = totals.join(kept, ["week_start", "level"], "left").select(
         "week_start", "level", "listeners", F.coalesce(F.col("retained"), F.lit(0)).alias("retained")
     )
-    return out.withColumn("retention", F.col("retained") / F.col("listeners"))
+    # nobody can have come back yet after the last week of the data
+    known = F.col("week_start") < weeks.agg(F.date_add(F.max("_prev_week"), 7)).scalar()
+    return out.withColumn("retained", F.when(known, F.col("retained"))).withColumn("retention", F.col("retained") / F.col("listeners"))
 
 
 def level_changes_by_month(events: DataFrame) -> DataFrame:
@@ -292,29 +295,15 @@ def listening_time_by_user_month(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_listeners_by_location(events: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_listeners_by_location(events: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct listeners per (location, level).
 
-    Large groups use a HyperLogLog++ sketch (relative standard error ``rsd``),
-    merged across tasks, so no group's listener set is ever gathered. In a
-    small group one hash collision is already a large relative error (one of
-    seven listeners is 14%), so groups estimated below ``exact_below`` are
-    recounted exactly; their rows are few by definition.
+    One HyperLogLog sketch of ``2 ** precision`` buckets per group, merged across
+    tasks, so no group's listener set is ever gathered. The sketch is exact
+    for small groups and within about one percent for large ones.
     """
-    p = music.plays(events, signed_in=True).select("location", "level", "userId")
-    keys = ["location", "level"]
-    est = p.groupBy(*keys).agg(F.approx_count_distinct("userId", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    on_small = (p["location"].eqNullSafe(small["location"])) & (p["level"].eqNullSafe(small["level"]))
-    exact = (
-        p.join(small, on_small, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("userId").alias("_exact"))
-    )
-    on_exact = (est["location"].eqNullSafe(exact["location"])) & (est["level"].eqNullSafe(exact["level"]))
-    return est.join(exact, on_exact, "left").select(
-        est["location"], est["level"], F.coalesce(exact["_exact"], est["_est"]).cast("double").alias("listeners")
-    )
+    listeners = F.hll_sketch_estimate(F.hll_sketch_agg("userId", precision)).cast("double")
+    return music.plays(events, signed_in=True).groupBy("location", "level").agg(listeners.alias("listeners"))
 
 
 def dimension_key_conflicts(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -386,11 +375,12 @@ WEEKLY_LISTENER_RETENTION_SQL = """
 WITH p AS (SELECT userId, level, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week_start
            FROM play_log WHERE page = 'NextSong' AND userId <> ''),
 a AS (SELECT DISTINCT userId, level, week_start FROM p),
-w AS (SELECT DISTINCT userId, week_start FROM p)
-SELECT a.week_start, a.level, count(*) AS listeners,
-       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.userId = a.userId AND w.week_start = a.week_start + 7)) AS retained,
-       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.userId = a.userId AND w.week_start = a.week_start + 7)) / count(*) AS retention
-FROM a GROUP BY a.week_start, a.level
+w AS (SELECT DISTINCT userId, week_start FROM p),
+r AS (SELECT a.week_start, a.level, count(*) AS listeners,
+             CASE WHEN a.week_start < (SELECT max(week_start) FROM w)
+                  THEN count(*) FILTER (WHERE EXISTS (SELECT 1 FROM w WHERE w.userId = a.userId AND w.week_start = a.week_start + 7)) END AS retained
+      FROM a GROUP BY a.week_start, a.level)
+SELECT week_start, level, listeners, retained, retained / listeners AS retention FROM r
 """
 
 LEVEL_CHANGES_BY_MONTH_SQL = """

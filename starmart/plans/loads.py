@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from starmart.operators.merge import insert_ignore, upsert_columns
 from starmart.operators.quality import enforce, key_report, null_count_report
 from starmart.plans import lookup, music, travel
+from starmart.schemas import CONSOLIDATED_COLUMNS
 from starmart.session import materialize
 from starmart.sinks.files import (
+    read_stored,
     write_bucketed,
     write_clustered,
     write_csv_quoted,
@@ -155,19 +157,22 @@ def warehouse_star_tables(staged_events: DataFrame, staged_songs: DataFrame) ->
     return {"users": users, "songs": songs, "artists": artists, "songplays": songplays}
 
 
-def warehouse_star_load(events: DataFrame, records: DataFrame, out: str, buckets: int = 8) -> DataFrame:
+def warehouse_star_load(events: DataFrame, records: DataFrame, out: str, buckets: int = 8, strict: bool = False) -> DataFrame:
     """Stage, build and write the warehouse star; return songplays as stored.
 
     Staging tables are appended to; rejected song records (no num_songs) go
     to their own folder. Songs and artists are bucketed and sorted by
     artist_id so their join needs no shuffle; the other tables are stored in
     sort-key order. A report of NULLs in required columns is written beside
-    the tables.
+    the tables. With ``strict`` the load stops on such a NULL, and on an
+    empty table or a NULL or repeated key, and names what failed.
+
+    An output folder that holds a load already is refused before anything is staged.
     """
     spark = events.sparkSession
+    write_parquet(music.rejected_song_records(records), _path(out, "staging_songs_rejected"))
     write_parquet(music.staging_events_typed(events), _path(out, "staging_events"), mode="append")
     write_parquet(music.staging_songs_typed(records), _path(out, "staging_songs"), mode="append")
-    write_parquet(music.rejected_song_records(records), _path(out, "staging_songs_rejected"))
     staged_events = spark.read.parquet(_path(out, "staging_events"))
     staged_songs = spark.read.parquet(_path(out, "staging_songs"))
     tables = warehouse_star_tables(staged_events, staged_songs)
@@ -178,10 +183,14 @@ def warehouse_star_load(events: DataFrame, records: DataFrame, out: str, buckets
     write_sorted(tables["time"], _path(out, "time"), ["start_time"])
     write_sorted(tables["users"], _path(out, "users"), ["user_id"])
     suffix = out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    write_bucketed(tables["songs"], f"songs_{suffix}", ["artist_id"], buckets, path=_path(out, "songs"))
+    write_bucketed(tables["songs"], f"songs_{suffix}", ["artist_id"], buckets, path=_path(out, "songs"), sort=["song_id"])
     write_bucketed(tables["artists"], f"artists_{suffix}", ["artist_id"], buckets, path=_path(out, "artists"))
-    report = null_count_report({**tables, "staging_songs": staged_songs}, WAREHOUSE_REQUIRED)
+    stored = {name: spark.read.parquet(_path(out, name)) for name in tables}
+    report = null_count_report({**stored, "staging_songs": staged_songs}, WAREHOUSE_REQUIRED)
     write_parquet(report, _path(out, "_required_nulls"))
+    if strict:
+        enforce(star_quality_gate(stored), "warehouse star")
+        enforce(spark.read.parquet(_path(out, "_required_nulls")), "required columns")
     return fact.select(*music.SONGPLAY_COLUMNS)
 
 
@@ -192,7 +201,7 @@ def star_quality_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- lake star
 
-def lake_star_load(events: DataFrame, records: DataFrame, out: str, song_partitions=("year", "artist_id")) -> DataFrame:
+def lake_star_load(events: DataFrame, records: DataFrame, out: str, song_partitions=("year", "artist_id"), song_tasks: int = 64) -> DataFrame:
     """Write the lake star as partitioned Parquet folders; return songplays as stored.
 
     Songs are partitioned by ``song_partitions`` (year and artist by default;
@@ -201,12 +210,13 @@ def lake_star_load(events: DataFrame, records: DataFrame, out: str, song_partiti
     Every folder must be new.
     """
     spark = events.sparkSession
-    write_partitioned(music.songs_distinct(records), _path(out, "songs"), list(song_partitions))
+    write_partitioned(music.songs_distinct(records), _path(out, "songs"), list(song_partitions), tasks=song_tasks)
     write_parquet(music.artists_distinct(records), _path(out, "artists"))
     write_parquet(music.users_distinct(events), _path(out, "users"))
-    write_partitioned(music.time_lake(events), _path(out, "time"), ["year", "month"], few_folders=True)
-    write_partitioned(music.songplays_lake(events, records), _path(out, "songplays"), ["year", "month"], few_folders=True)
-    back = spark.read.parquet(_path(out, "songplays"))
+    write_partitioned(music.time_lake(events), _path(out, "time"), ["year", "month"])
+    plays = music.songplays_lake(events, records)
+    write_partitioned(plays, _path(out, "songplays"), ["year", "month"])
+    back = read_stored(spark, _path(out, "songplays"), plays.schema)
     return back.select(
         "songplay_id", "start_time", F.col("year").cast("int"), F.col("month").cast("int"), "user_id", "level",
         "song_id", "artist_id", "session_id", "location", "user_agent",
@@ -227,13 +237,14 @@ def travel_star_load(
     """
     spark = arrivals.sparkSession
     staging = materialize(travel.arrivals_staging(arrivals), "arrivals-staging")
-    write_partitioned(travel.arrivals_fact(staging), _path(out, "immigration"), ["year", "month"], few_folders=True)
-    write_partitioned(travel.arrival_dates(staging), _path(out, "dates"), ["year", "month"], few_folders=True)
+    fact = travel.arrivals_fact(staging)
+    write_partitioned(fact, _path(out, "immigration"), ["year", "month"])
+    write_partitioned(travel.arrival_dates(staging), _path(out, "dates"), ["year", "month"])
     write_parquet(travel.port_codes_split(port_codes), _path(out, "ports"))
     write_parquet(travel.address_codes(state_codes), _path(out, "addresses"))
     write_parquet(travel.country_codes_int(country_codes), _path(out, "countries"))
-    write_partitioned(travel.us_airports(airport_codes), _path(out, "airports"), ["iso_country"], few_folders=True)
-    back = spark.read.parquet(_path(out, "immigration"))
+    write_partitioned(travel.us_airports(airport_codes), _path(out, "airports"), ["iso_country"])
+    back = read_stored(spark, _path(out, "immigration"), fact.schema)
     return back.select(
         "passid", "cic_id", F.col("year").cast("int"), F.col("month").cast("int"), "res_code", "port_code",
         "mode_code", "addr_code", "age", "visa_code", "gender", "arrivaldate", "departuredate", "mode", "visa",
@@ -250,16 +261,16 @@ def lookup_tables_load(
 ) -> DataFrame:
     """Consolidate exports to quoted CSV, load the three lookup tables, answer the lookups.
 
-    The consolidated file is read back as the tables' input, as text. Rows
+    The consolidated data set has the eleven listening columns; the tables are
+    built from the same rows with their order in the exports. Rows
     whose numbers do not parse are written to a quarantine folder; each
     table is stored clustered by its key; the three answers are written
     beside the tables. Returns the consolidated rows as stored.
     """
     spark = session_log.sparkSession
     ordered = lookup.consolidated_with_order(session_log)
-    write_csv_quoted(ordered.select(*lookup.ROW_ORDER), _path(out, "consolidated"))
-    stored = read_csv(spark, _path(out, "consolidated"), lookup.ROW_ORDER)
-    stored = stored.na.fill("")
+    write_csv_quoted(ordered.select(*CONSOLIDATED_COLUMNS), _path(out, "consolidated"))
+    stored = materialize(ordered.select(*lookup.ROW_ORDER).na.fill(""), "consolidated")
     _, failing = lookup.split_quarantine(stored)
     write_parquet(failing, _path(out, "quarantine"))
     by_session = lookup.plays_by_session(stored)
@@ -274,9 +285,7 @@ def lookup_tables_load(
     write_parquet(lookup.song_at_session_item(t1, session, item), _path(out, "answer_song_at_session_item"))
     write_parquet(lookup.session_playlist(t2, user, user_session), _path(out, "answer_session_playlist"))
     write_parquet(lookup.song_listeners(t3, song), _path(out, "answer_song_listeners"))
-    from starmart.schemas import CONSOLIDATED_COLUMNS
-
-    return stored.select(*CONSOLIDATED_COLUMNS)
+    return read_csv(spark, _path(out, "consolidated"), CONSOLIDATED_COLUMNS).na.fill("")
 
 
 def session_log_quarantine_load(session_log: DataFrame, out: str) -> DataFrame:

@@ -8,6 +8,8 @@ runs return the same rows; Spark runs them as per-task top-k plus a merge.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +51,10 @@ def play_details_sample(events: DataFrame, records: DataFrame, k: int = 5) -> Da
 
 
 def _keyed_plays_in(events: DataFrame, records: DataFrame, level: str, year: int | None) -> DataFrame:
-    fact = music.keyed_plays(events, records).filter(F.col("level") == F.lit(level))
-    if year is not None:
-        fact = fact.filter(F.year("start_time") == F.lit(year))
-    return fact
+    if year is not None:  # as a range of the stored milliseconds, which reaches the scan
+        first, after = (int(datetime(y, 1, 1, tzinfo=UTC).timestamp() * 1000) for y in (year, year + 1))
+        events = events.filter((F.col("ts") >= first) & (F.col("ts") < after))
+    return music.keyed_plays(events, records).filter(F.col("level") == F.lit(level))
 
 
 def top_users(events: DataFrame, records: DataFrame, level: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:

@@ -3,9 +3,8 @@
 Arrival records carry dates as days since 1960-01-01 (doubles). Staging
 keeps records with an arrival date, gives each a passenger id once, and
 converts both dates; the fact and the date dimension are derived from the
-same staged rows so they share passid. Code lists and the airport list are
-small fixed tables; they are broadcast only after their row count is
-checked (``operators.joins.bounded_broadcast``).
+same staged rows so they share passid. Spark decides by measured size whether
+a code list is broadcast to a join.
 """
 
 from __future__ import annotations
@@ -110,12 +109,10 @@ def us_airports(airport_codes: DataFrame, country: str = "US") -> DataFrame:
 
 def arrivals_with_labels(fact: DataFrame, ports: DataFrame, addresses: DataFrame, countries: DataFrame) -> DataFrame:
     """The fact with port, state and country labels (left joins; listed-twice codes fan out)."""
-    from starmart.operators.joins import bounded_broadcast
-
     j = (
-        fact.join(bounded_broadcast(ports.select("port_code", "city", "state")), "port_code", "left")
-        .join(bounded_broadcast(addresses), "addr_code", "left")
-        .join(bounded_broadcast(countries), "res_code", "left")
+        fact.join(ports.select("port_code", "city", "state"), "port_code", "left")
+        .join(addresses, "addr_code", "left")
+        .join(countries, "res_code", "left")
     )
     return j.select(
         "cic_id", "arrivaldate", "port_code", "city", "state", "addr_code", "addr_city",
@@ -140,15 +137,13 @@ def missing_departures_by_month(arrivals: DataFrame) -> DataFrame:
 
 def tourist_arrivals_by_port_month(arrivals: DataFrame, port_codes: DataFrame) -> DataFrame:
     """Distinct pleasure-visa arrivals per port and arrival month, with the port's label."""
-    from starmart.operators.joins import bounded_broadcast
-
     r = _records(arrivals).filter(F.col("i94visa") == F.lit(2.0))
     d = sas_date("arrdate")
     counts = r.groupBy(F.col("i94port").alias("port_code"), F.year(d).alias("year"), F.month(d).alias("month")).agg(
         F.count_distinct("cicid").alias("tourists")
     )
     labels = port_codes.groupBy(F.col("value").alias("port_code")).agg(F.min("i94prtl").alias("port_label"))
-    return counts.join(bounded_broadcast(labels), "port_code", "left").select(
+    return counts.join(labels, "port_code", "left").select(
         "port_code", "port_label", "year", "month", "tourists"
     )
 
@@ -175,8 +170,6 @@ def _departures_with_limit(arrivals: DataFrame) -> DataFrame:
 
 def overstays_by_residence(arrivals: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Per citizenship code: departed arrivals with an admitted-until date, overstays and their share, with the country name."""
-    from starmart.operators.joins import bounded_broadcast
-
     r = _departures_with_limit(arrivals)
     out = r.groupBy(F.col("i94cit").try_cast("int").alias("res_code")).agg(
         F.count(F.lit(1)).alias("departures"),
@@ -185,7 +178,7 @@ def overstays_by_residence(arrivals: DataFrame, country_codes: DataFrame) -> Dat
     names = country_codes_int(country_codes).filter(F.col("res_code").isNotNull()).groupBy("res_code").agg(
         F.min("res_country").alias("res_country")
     )
-    return out.join(bounded_broadcast(names), "res_code", "left").select(
+    return out.join(names, "res_code", "left").select(
         "res_code", "res_country", "departures", "overstays", (F.col("overstays") / F.col("departures")).alias("overstay_share")
     )
 
@@ -218,14 +211,12 @@ def busiest_port_days(arrivals: DataFrame, k: int = 3) -> DataFrame:
 
 def arrivals_by_state_visa(arrivals: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Distinct arrivals per destination state code and visa purpose, with the state's name."""
-    from starmart.operators.joins import bounded_broadcast
-
     r = _records(arrivals)
     counts = r.groupBy(F.col("i94addr").alias("addr_code"), decode("i94visa", VISA_LABELS).alias("visa")).agg(
         F.count_distinct("cicid").alias("arrivals")
     )
     names = state_codes.select(F.col("value").alias("addr_code"), F.col("i94addrl").alias("state_name"))
-    return counts.join(bounded_broadcast(names), "addr_code", "left").select("addr_code", "state_name", "visa", "arrivals")
+    return counts.join(names, "addr_code", "left").select("addr_code", "state_name", "visa", "arrivals")
 
 
 def _stays(arrivals: DataFrame) -> DataFrame:
@@ -241,8 +232,6 @@ def _stays(arrivals: DataFrame) -> DataFrame:
 
 def stay_length_by_residence(arrivals: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Average stay in days per citizenship code, with the country's name."""
-    from starmart.operators.joins import bounded_broadcast
-
     s = _stays(arrivals)
     per = s.groupBy(F.col("i94cit").try_cast("int").alias("res_code")).agg(
         F.count(F.lit(1)).alias("travellers"), F.avg("stay").alias("avg_stay_days")
@@ -250,7 +239,7 @@ def stay_length_by_residence(arrivals: DataFrame, country_codes: DataFrame) -> D
     names = country_codes_int(country_codes).filter(F.col("res_code").isNotNull()).groupBy("res_code").agg(
         F.min("res_country").alias("res_country")
     )
-    return per.join(bounded_broadcast(names), "res_code", "left").select("res_code", "res_country", "travellers", "avg_stay_days")
+    return per.join(names, "res_code", "left").select("res_code", "res_country", "travellers", "avg_stay_days")
 
 
 def approx_stay_quantiles_by_port(arrivals: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 - ``write_partitioned``: one folder per partition value, shuffled so that
   neither a huge folder nor thousands of tiny ones fall to one task.
-- ``write_clustered``: key-ordered files (range-partitioned on the key, sorted
+- ``write_clustered``: key-ordered files (range-partitioned on key and order, sorted
   within files) so Parquet min/max statistics let a key lookup skip files;
   never a folder per key.
 - ``write_bucketed``: a bucketed, sorted managed table; two tables bucketed
@@ -13,11 +13,10 @@ Default mode is ``errorifexists``: an existing output folder is refused.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -26,44 +25,28 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    cols: Sequence[str],
-    mode: str = "errorifexists",
-    dirs_per_task: int = 64,
-    few_folders: bool = False,
-) -> str:
-    """Write one folder per value of ``cols``, choosing the shuffle by the number of folders.
-
-    Few folders, each potentially huge (year and month of a fact): a
-    ``rebalance`` on the columns lets AQE cut each folder's rows into
-    advisory-sized tasks, so no folder is written by a single task. Many
-    small folders (a folder per artist): an explicit partition count of about
-    one task per ``dirs_per_task`` folders, so folder creation runs in
-    parallel instead of in the one task AQE would coalesce the data into.
-
-    Unless ``few_folders`` says so up front, the folder count is estimated
-    first with one aggregate over the partition columns; that evaluates
-    ``df``'s plan an extra time, so pass ``few_folders=True`` for costly
-    plans partitioned by coarse columns such as year and month.
+def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists", tasks: int | None = None) -> str:
+    """Write one folder per value of ``cols``.
+
+    By default a ``rebalance`` on the columns lets AQE cut each folder's rows
+    into advisory-sized tasks, so no large folder (a month of a fact) is
+    written by a single task. For very many small folders (one per artist)
+    pass ``tasks``: the folders are then dealt out to that many tasks, which
+    create them in parallel.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    folders = 0
-    if not few_folders:
-        folders = df.select(F.approx_count_distinct(F.struct(*cols)).alias("n")).first()["n"]
-    if folders >= parallelism:
-        laid_out = df.repartition(max(parallelism, math.ceil(folders / dirs_per_task)), *cols)
-    else:
-        laid_out = df.hint("rebalance", *cols)
+    laid_out = df.repartition(tasks, *cols) if tasks else df.hint("rebalance", *cols)
     laid_out.write.mode(mode).partitionBy(*cols).parquet(path)
     return path
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What was written to ``path``; without rows there is no file to take the schema from, so it is given."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_clustered(df: DataFrame, path: str, key: Sequence[str], order: Sequence[Column | str] = (), mode: str = "errorifexists") -> str:
-    """Rows range-partitioned by ``key`` and sorted by ``key`` then ``order`` within each file."""
-    df.repartitionByRange(*key).sortWithinPartitions(*key, *order).write.mode(mode).parquet(path)
+    """Rows range-partitioned and sorted by ``key``, then ``order``: a hot key's rows go on in the next file."""
+    df.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order).write.mode(mode).parquet(path)
     return path
 
 
@@ -72,26 +55,23 @@ def write_sorted(df: DataFrame, path: str, key: Sequence[str], mode: str = "erro
     return write_clustered(df, path, key, (), mode)
 
 
-def write_bucketed(df: DataFrame, table: str, key: Sequence[str], buckets: int, path: str | None = None, mode: str = "errorifexists") -> str:
-    """A managed (or external, with ``path``) table bucketed and sorted by ``key``."""
-    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, *key).sortBy(*key)
+def write_bucketed(df: DataFrame, table: str, key: Sequence[str], buckets: int, path: str | None = None, mode: str = "errorifexists", sort: Sequence[str] | None = None) -> str:
+    """A managed (or external, with ``path``) table bucketed by ``key``, each bucket sorted by ``sort`` (default: the key)."""
+    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, *key).sortBy(*(sort or key))
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return table
 
 
-def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
+def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """CSV with a header and every field quoted, text written exactly (no trimming).
 
     Every task writes its own part file with a header, so the folder reads
-    back as one CSV data set and no task holds all rows. ``single_file``
-    funnels all rows through one task to produce one physical file; use it
-    only for outputs known to be small.
+    back as one CSV data set and no task holds all rows.
     """
-    out = df.coalesce(1) if single_file else df
     (
-        out.write.mode(mode)
+        df.write.mode(mode)
         .options(
             header="true",
             quoteAll="true",

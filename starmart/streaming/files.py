@@ -78,7 +78,7 @@ def rewrite_partitions(merged: DataFrame, path: str, part_col: str) -> None:
     """
     fixed = materialize(merged, "merge")
     (
-        fixed.repartition(part_col)
+        fixed.hint("rebalance", part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)

@@ -51,7 +51,7 @@ def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files:
             merged = stored.select(*new.columns).join(F.broadcast(touched), DAY, "left_semi").unionByName(new).distinct()
         rewrite_partitions(merged, f"{state}/events", DAY)
         days = new.select(DAY).distinct()
-        current = spark.read.parquet(f"{state}/events").join(F.broadcast(days), DAY, "left_semi")
+        current = spark.read.schema(merged.schema).parquet(f"{state}/events").join(F.broadcast(days), DAY, "left_semi")
         rewrite_partitions(hourly_counts(current), f"{state}/hourly", DAY)
 
     run_available(stream, f"{state}/_checkpoint", process)
@@ -59,4 +59,4 @@ def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files:
 
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """The hourly counts as stored now."""
-    return spark.read.parquet(f"{state}/hourly").select("hour_start", "plays", "listeners")
+    return spark.read.schema("hour_start timestamp, plays long, listeners long").parquet(f"{state}/hourly")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import loads as jobs
 from starmart.plans import loads, lookup, music, travel
+from starmart.schemas import CONSOLIDATED_COLUMNS
 from starmart.sources.tables import read_raw
 from tests.compare import assert_same, duck, rows_of_spark
 from collections import Counter
@@ -112,7 +113,7 @@ def test_lookup_tables_load_round_trips_text(spark, sf001, scratch):
     assert csvs
     for part in csvs:
         with open(part, encoding="utf-8") as fh:
-            assert fh.readline().startswith('"csv_file","ts","artist"')
+            assert fh.readline().rstrip("\n") == ",".join(f'"{c}"' for c in CONSOLIDATED_COLUMNS)
     assert_same(spark.read.parquet(os.path.join(out, "plays_by_session")), duck(sf001), lookup.PLAYS_BY_SESSION_SQL)
     assert_same(spark.read.parquet(os.path.join(out, "listeners_by_song")), duck(sf001), lookup.LISTENERS_BY_SONG_SQL)
 

@@ -10,7 +10,12 @@ def _plan(df) -> str:
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    plan = _plan(music.top_paid_locations(spark, sf001))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(music.top_paid_locations(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
     assert "EqualTo(page,NextSong)" in plan and "EqualTo(level,paid)" in plan
     assert "ReadSchema: struct<level:string,location:string,page:string,ts:bigint>" in plan
 

@@ -79,7 +79,7 @@ def test_csv_tree_and_quoted_round_trip(spark, scratch):
     assert rows["1541100000001"]["artist"] == ""
     assert rows["1541200000000"]["csv_file"] == "nested/2018-11-02-events.csv"
     out = os.path.join(scratch, "consolidated")
-    write_csv_quoted(df.select(*CONSOLIDATED_COLUMNS), out, single_file=True)
+    write_csv_quoted(df.select(*CONSOLIDATED_COLUMNS).coalesce(1), out)
     files = glob.glob(os.path.join(out, "*.csv"))
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
@@ -103,7 +103,7 @@ def test_partitioned_and_clustered_layouts(spark, scratch):
         (F.col("id") % 3).cast("int").alias("year"), (F.col("id") % 50).cast("string").alias("artist_id"), "id"
     )
     many = os.path.join(scratch, "many")
-    write_partitioned(df, many, ["year", "artist_id"])
+    write_partitioned(df, many, ["year", "artist_id"], tasks=8)
     assert len(glob.glob(os.path.join(many, "year=*", "artist_id=*"))) == 150
     few = os.path.join(scratch, "few")
     write_partitioned(df, few, ["year"])
