@@ -33,18 +33,24 @@ class _ByteLetters(dict):
 
 
 class ChunkIds(dict):
-    """Ids of each chunk as little-endian unsigned 32-bit bytes; emptied when it holds ``most`` chunks."""
+    """Ids of each chunk as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, path: str, most: int = 300_000):
+    With ``most`` chunks it starts anew and keeps the old ones aside, from where those still in use come back.
+    """
+
+    def __init__(self, path: str, most: int = 200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._most = most
+        self._aside: dict[str, bytes] = {}
         self._letters = _ByteLetters()
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk != (low := chunk.lower()):
+        if chunk in self._aside:
+            packed = self._aside[chunk]
+        elif chunk.isascii() and chunk != (low := chunk.lower()):
             packed = self[low]
         elif cut := _TAIL.fullmatch(chunk):
             packed = self[cut[1]] + self[cut[2]]
@@ -55,6 +61,7 @@ class ChunkIds(dict):
         else:
             packed = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= self._most:
+            self._aside = dict(self)
             self.clear()
         self[chunk] = packed
         return packed
