@@ -31,6 +31,8 @@ from starmart.session import materialize
 _STEP = 0xD1342543DE82EF95
 #: Different runs under one minimiser that one task unpacks.
 BUCKET_RUNS = 20_000
+#: Shares into which the runs of every minimiser are dealt when they look up whether it is repeated.
+SHARES = 4
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -95,10 +97,12 @@ def repeated_ranges(documents: DataFrame, window: int, ngram: int) -> DataFrame:
         runs.groupBy(F.col("minimiser").alias("m"))
         .agg(F.count("*").alias("runs"), F.min("digest").alias("low"), F.max("digest").alias("high"))
         .where("runs > 1 or low != high")
-        .select("m", (F.col("low") != F.col("high")).alias("differ"))
+        .select("m", (F.col("low") != F.col("high")).alias("differ"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("s"))
     )
+    # a key of its own makes the join shuffle both sides, so that Spark can also split the shares of a very frequent minimiser
+    dealt = runs.withColumn("share", F.pmod(F.xxhash64("k1", "start"), F.lit(SHARES)).cast("int"))
     # few runs are left here: text that stands once in the collection has gone
-    places = materialize(runs.join(twice, F.col("minimiser") == F.col("m")).drop("m"), "repeated-runs")
+    places = materialize(dealt.join(twice, (F.col("minimiser") == F.col("m")) & (F.col("share") == F.col("s"))).drop("m", "s", "share"), "repeated-runs")
 
     strings = places.groupBy("minimiser", "digest", "differ").agg(
         F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("k1", "k2", "start", "windows")]
