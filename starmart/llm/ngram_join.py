@@ -149,6 +149,19 @@ def _triples(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*rows, strict=True)) or [[]] * 3)], ["node", "other", "links"])
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with their ``block`` in the family: texts by size, about ``BLOCK_NGRAMS`` n-grams in each.
+
+    Only the total of each size is summed up in order; texts of one size are
+    spread over its stretch by their hash, so no task sees a whole family.
+    """
+    sizes = members.groupBy(F.col("root").alias("r"), F.col("ngrams").alias("n")).agg(F.sum("ngrams").alias("total"))
+    sizes = sizes.withColumn("upto", F.sum("total").over(Window.partitionBy("r").orderBy("n")))
+    share = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
+    placed = members.join(sizes, (F.col("root") == F.col("r")) & (F.col("ngrams") == F.col("n")))
+    return placed.withColumn("block", ((F.col("upto") - F.col("total") * share) / BLOCK_NGRAMS).cast("int")).drop("r", "n", "total", "upto")
+
+
 def near_duplicates(documents: DataFrame, ngram: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Which documents are near copies: ``doc_id, class_id, n_links, k1, k2, first``, one row per input row.
 
@@ -170,9 +183,7 @@ def near_duplicates(documents: DataFrame, ngram: int = 5, threshold: float = 0.8
     families = components(met)
 
     nodes = texts.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"), *[F.first(c).alias(c) for c in ("k1", "k2", "ngrams")])
-    upto = Window.partitionBy("root").orderBy("ngrams", "node")
-    members = families.join(nodes, "node").withColumn("block", (F.sum("ngrams").over(upto) / BLOCK_NGRAMS).cast("int"))
-    members = materialize(members, "families")
+    members = materialize(_in_blocks(materialize(families.join(nodes, "node"), "families")), "blocks")
     sizes = members.groupBy("root", "block").agg(F.min("ngrams").alias("low"), F.max("ngrams").alias("high"))
     left, right = (sizes.select("root", *[F.col(c).alias(f"{c}_{s}") for c in ("block", "low", "high")]) for s in ("i", "j"))
     # blocks go by size, so distant ones have no text in common that could be similar enough
