@@ -23,21 +23,19 @@ DEFAULT_YEAR = 2018
 
 def play_details(events: DataFrame, records: DataFrame) -> DataFrame:
     """(username, songtitle, artistname) for every keyed play matched to the catalog."""
-    fact = music.keyed_plays(events, records).filter(F.col("song_id").isNotNull()).select("user_id", "song_id", "artist_id")
-    songs = music.songs_keyed(records).select("song_id", "title")
-    artists = music.artists_keyed(records).select("artist_id", "name")
+    matched = music.keyed_plays(events, records).filter(F.col("song_id").isNotNull())
     users = music.users_keyed(events).select("user_id", "first_name", "last_name")
-    joined = fact.join(songs, "song_id").join(users, "user_id").join(artists, "artist_id")
-    return joined.select(
+    # A match means that the play names the song's title and artist, so the catalog isn't joined again.
+    return matched.select("user_id", "song", "artist").join(users, "user_id").select(
         concat_skip_null("first_name", "last_name").alias("username"),
-        F.col("title").alias("songtitle"),
-        F.col("name").alias("artistname"),
+        F.col("song").alias("songtitle"),
+        F.col("artist").alias("artistname"),
     )
 
 
 def play_details_sample(events: DataFrame, records: DataFrame, k: int = 5) -> DataFrame:
     """Five distinct (username, songtitle, artistname) rows of the warehouse star."""
-    fact = music.warehouse_plays(events, records).select("user_id", "song_id", "artist_id")
+    fact = music.warehouse_plays(events, records).select("user_id", "song_id", "artist_id").distinct()
     songs = music.songs_whole_seconds(records).select("song_id", "title")
     users = music.users_distinct(events).select("user_id", "first_name", "last_name")
     artists = music.artists_staged(records).select("artist_id", "name")
