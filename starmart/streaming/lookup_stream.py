@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import last_per_key
 from starmart.plans import lookup
-from starmart.schemas import CSV_EVENT_COLUMNS
+from starmart.schemas import CSV_EVENT_COLUMNS, SESSION_LOG
 from starmart.sources.files import _relative
 from starmart.streaming.files import landing_or_none, landing_stream, run_available
 from starmart.streaming.keyed_tables import BUCKET, merge_batch, read_table
@@ -87,7 +87,9 @@ def lookup_csv_schema():
 
 
 def current_table(spark: SparkSession, state: str, name: str) -> DataFrame:
-    """One lookup table as stored now, without its ordering column."""
+    """One lookup table as stored now, without its ordering column; without rows before the first valid line."""
     key, payload = TABLES[name]
     t = read_table(spark, f"{state}/{name}")
+    if t is None:
+        t = table_rows(spark.createDataFrame([], SESSION_LOG))[name]
     return t.select(*key, *payload)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import music
-from starmart.schemas import EVENT_FIELDS, EVENT_ORDER
+from starmart.schemas import EVENT_FIELDS, EVENT_ORDER, PLAY_LOG
 from starmart.sources.files import _relative
 from starmart.streaming.files import landing_or_none, landing_stream, run_available
 from starmart.streaming.keyed_tables import BUCKET, merge_batch, read_table
@@ -48,8 +48,10 @@ def run_users_stream(spark: SparkSession, landing: str, state: str, max_files: i
 
 
 def current_users(spark: SparkSession, state: str) -> DataFrame:
-    """The users dimension as stored now."""
+    """The users dimension as stored now; without rows before the first play."""
     t = read_table(spark, f"{state}/users")
+    if t is None:
+        t = user_rows(spark.createDataFrame([], PLAY_LOG))
     return t.select(
         "user_id", F.col("_first.firstName").alias("first_name"), F.col("_first.lastName").alias("last_name"),
         F.col("_first.gender").alias("gender"), F.col("_last.level").alias("level"),

@@ -142,3 +142,14 @@ def test_hourly_load_waits_for_a_missing_landing_folder(spark, scratch):
     got = load.run()
     assert got.filter("song_id = 'S1'").count() == 1
     assert got.count() == 4
+
+
+def test_current_tables_are_empty_before_the_first_play(spark, scratch):
+    landing, state = os.path.join(scratch, "logs"), os.path.join(scratch, "state")
+    assert current_table(spark, state, "plays_by_session").count() == 0
+    assert current_counts(spark, state).count() == 0
+    _land_json(landing, "f1.json", [EVENTS[6][:18]], EVENT_NAMES)  # a line that is no play
+    run_users_stream(spark, landing, state)
+    got = current_users(spark, state)
+    assert got.count() == 0
+    assert got.columns == ["user_id", "first_name", "last_name", "gender", "level"]
