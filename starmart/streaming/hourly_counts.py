@@ -61,4 +61,4 @@ def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """The hourly counts as stored now; without rows before the first play."""
     schema = "hour_start timestamp, plays long, listeners long"
     t = read_if_exists(spark, f"{state}/hourly", schema)
-    return spark.createDataFrame([], schema) if t is None else t
+    return spark.createDataFrame([], schema) if t is None else t.drop(DAY)
