@@ -57,16 +57,18 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
-    """Periods at one subscription level per user, with valid_from and valid_to.
+_LEVEL_ORDER = ["ts", "sessionId", "itemInSession", "_rank", "level"]
+
+
+def _level_starts(events: DataFrame, bucket_ms: int) -> DataFrame:
+    """First line of each user's periods at one level, with the level before (``_prev``, NULL at the first).
 
     Gaps-and-islands without a per-user window over all lines: lines are
     ordered within (user, time bucket) windows, so a listener who writes a
     third of all lines is still split into many tasks. Level changes inside a
     bucket come from ``lag``; changes at a bucket's first line are found by
     comparing it with the previous bucket's last level, on a summary table
-    of one row per (user, bucket). Change points are few, and ``lead`` over
-    them gives each period's end.
+    of one row per (user, bucket).
     """
     lines = (
         events.filter(F.col("userId") != F.lit(""))
@@ -75,26 +77,28 @@ def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
         .withColumn("_rank", F.when(F.col("level") == "free", 0).when(F.col("level") == "paid", 1).otherwise(2))
         .withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_ms)))
     )
-    order = ["ts", "sessionId", "itemInSession", "_rank", "level"]
-    w = Window.partitionBy("userId", "_b").orderBy(*order)
+    w = Window.partitionBy("userId", "_b").orderBy(*_LEVEL_ORDER)
     marked = lines.withColumn("_prev", F.lag("level").over(w)).withColumn("_next", F.lag("level", -1).over(w))
     inner = marked.filter(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("level")))
-    firsts = marked.filter(F.col("_prev").isNull()).select("userId", "_b", "level", *[c for c in order if c != "level"])
+    firsts = marked.filter(F.col("_prev").isNull()).select("userId", "_b", *_LEVEL_ORDER)
     lasts = marked.filter(F.col("_next").isNull()).select("userId", "_b", F.col("level").alias("_last"))
     chain = firsts.join(lasts, ["userId", "_b"])
     prev_last = F.lag("_last").over(Window.partitionBy("userId").orderBy("_b"))
-    starts = chain.withColumn("_before", prev_last).filter(
-        F.col("_before").isNull() | (F.col("_before") != F.col("level"))
-    )
-    changes = inner.select("userId", "level", *[c for c in order if c != "level"]).unionByName(
-        starts.select("userId", "level", *[c for c in order if c != "level"])
-    )
-    w2 = Window.partitionBy("userId").orderBy(*order)
-    return changes.select(
+    starts = chain.withColumn("_prev", prev_last).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("level")))
+    return inner.select("userId", "_prev", *_LEVEL_ORDER).unionByName(starts.select("userId", "_prev", *_LEVEL_ORDER))
+
+
+def user_level_history(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Periods at one subscription level per user, with valid_from and valid_to.
+
+    Periods are few per user, and ``lead`` over their starts gives each one's end.
+    """
+    w = Window.partitionBy("userId").orderBy(*_LEVEL_ORDER)
+    return _level_starts(events, bucket_ms).select(
         F.col("userId").alias("user_id"),
         "level",
         epoch_ms_to_timestamp("ts").alias("valid_from"),
-        epoch_ms_to_timestamp(F.lead("ts").over(w2)).alias("valid_to"),
+        epoch_ms_to_timestamp(F.lead("ts").over(w)).alias("valid_to"),
     )
 
 
@@ -168,17 +172,15 @@ def weekly_listener_retention(events: DataFrame) -> DataFrame:
     return out.withColumn("retained", F.when(known, F.col("retained"))).withColumn("retention", F.col("retained") / F.col("listeners"))
 
 
-def level_changes_by_month(events: DataFrame) -> DataFrame:
+def level_changes_by_month(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """Upgrades (free to paid) and downgrades (paid to free) per UTC month of the change.
 
-    Built on ``user_level_history``: each period after a user's first starts
-    with a change from the previous period's level. The window runs over
-    periods, which are few per user even for the busiest listener.
+    Each period of ``user_level_history`` after a user's first starts with a
+    change from the level before, also where several fall on one millisecond.
     """
-    periods = user_level_history(events)
-    prev = F.lag("level").over(Window.partitionBy("user_id").orderBy("valid_from", "level"))
-    changes = periods.withColumn("_prev", prev).filter(F.col("_prev").isNotNull())
-    return changes.groupBy(F.year("valid_from").alias("year"), F.month("valid_from").alias("month")).agg(
+    changes = _level_starts(events, bucket_ms).filter(F.col("_prev").isNotNull())
+    changed = epoch_ms_to_timestamp("ts")
+    return changes.groupBy(F.year(changed).alias("year"), F.month(changed).alias("month")).agg(
         F.count_if((F.col("_prev") == "free") & (F.col("level") == "paid")).alias("upgrades"),
         F.count_if((F.col("_prev") == "paid") & (F.col("level") == "free")).alias("downgrades"),
     )
