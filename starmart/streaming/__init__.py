@@ -6,5 +6,6 @@ files that arrived since the previous call, in micro-batches, and stops. The
 stream's checkpoint records which files were taken, so a stopped run resumes
 without skipping or repeating a file. ``foreachBatch`` is at-least-once, so
 each batch writes to a folder named by its batch id with overwrite, and
-merged tables are rewritten only in the partitions a batch touched.
+merged tables get a new version of only the partitions a batch touched. Older
+versions stay on disk until the owner of the state folder removes them.
 """

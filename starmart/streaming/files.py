@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.session import checkpoint_dir, materialize
+from starmart.session import checkpoint_dir
 
 
 def landing_stream(
@@ -70,17 +70,39 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str |
         raise
 
 
-def rewrite_partitions(merged: DataFrame, path: str, part_col: str) -> None:
-    """Replace the partitions of ``path`` that ``merged`` holds rows for; others stay as they are.
+def partition_values(df: DataFrame, part_col: str) -> list[str]:
+    """The partitions that ``df`` holds rows for, as their folders name them."""
+    return sorted(str(r[0]) for r in df.select(part_col).distinct().collect())
 
-    ``merged`` is written to the checkpoint folder first so the write does
-    not read the folder it overwrites.
+
+def read_versions(
+    spark: SparkSession, path: str, part_col: str, parts: list[str] | None = None, before: int | None = None
+) -> DataFrame | None:
+    """The newest finished version of each partition (of ``parts``, older than ``before``), or None without any.
+
+    Only the folders of those versions are listed and read.
     """
-    fixed = materialize(merged, "merge")
-    (
-        fixed.hint("rebalance", part_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(path)
-    )
+    finished = read_if_exists(spark, f"{path}/_finished", "part string, version long")
+    if finished is None:
+        return None
+    if parts is not None:
+        finished = finished.where(F.col("part").isin(parts))
+    if before is not None:
+        finished = finished.where(F.col("version") < before)
+    newest = finished.groupBy("part").agg(F.max("version").alias("version")).collect()
+    if not newest:
+        return None
+    folders = [f"{path}/rows/version={r['version']}/{part_col}={r['part']}" for r in newest]
+    return spark.read.option("basePath", f"{path}/rows").parquet(*folders).drop("version")
+
+
+def write_version(rows: DataFrame, path: str, part_col: str, parts: list[str], version: int) -> None:
+    """Store ``rows`` as the new version of the partitions ``parts``; no stored row is touched.
+
+    Readers see the version once its last step, the list of its partitions, is
+    written. Until then they get the one before, and a repeated batch writes
+    the same version again.
+    """
+    rows.hint("rebalance", part_col).write.mode("overwrite").partitionBy(part_col).parquet(f"{path}/rows/version={version}")
+    listed = rows.sparkSession.createDataFrame([(p,) for p in parts], "part string")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{path}/_finished/version={version}")

@@ -3,7 +3,7 @@
 Distinct play events are kept as state in a table partitioned by UTC day.
 Each batch adds its new events to the days it touches (dropping events
 already stored, so re-delivered lines count once), then recomputes the hours
-of those days and rewrites only those days of the output. No watermark
+of those days and writes a new version of only those days. No watermark
 drops late lines: a line three days late updates its own hour.
 """
 
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.plans import music
 from starmart.schemas import EVENT_FIELDS
-from starmart.streaming.files import landing_or_none, landing_stream, read_if_exists, rewrite_partitions, run_available
+from starmart.session import materialize
+from starmart.streaming.files import landing_or_none, landing_stream, partition_values, read_versions, run_available, write_version
 
 DAY = "_day"
 
 
 def play_events(events: DataFrame) -> DataFrame:
-    """Distinct play events of a batch with their UTC hour and day."""
-    ev = music.plays(events).select("userId", "sessionId", "itemInSession", "ts").distinct()
+    """Distinct play events of a batch with their UTC hour and day; a line without a time has neither and is left out."""
+    ev = music.plays(events).where("ts is not null").select("userId", "sessionId", "itemInSession", "ts").distinct()
     hour = F.date_trunc("hour", epoch_ms_to_timestamp("ts"))
     return ev.withColumn("hour_start", hour).withColumn(DAY, F.to_date("hour_start"))
 
@@ -42,23 +43,20 @@ def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files:
         return
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = play_events(batch)
-        stored = read_if_exists(spark, f"{state}/events")
-        if stored is None:
-            merged = new
-        else:
-            touched = new.select(DAY).distinct()
-            merged = stored.select(*new.columns).join(F.broadcast(touched), DAY, "left_semi").unionByName(new).distinct()
-        rewrite_partitions(merged, f"{state}/events", DAY)
-        days = new.select(DAY).distinct()
-        current = spark.read.schema(merged.schema).parquet(f"{state}/events").join(F.broadcast(days), DAY, "left_semi")
-        rewrite_partitions(hourly_counts(current), f"{state}/hourly", DAY)
+        new = materialize(play_events(batch), "plays")
+        days = partition_values(new, DAY)
+        if not days:
+            return
+        stored = read_versions(spark, f"{state}/events", DAY, days, before=batch_id)
+        merged = new if stored is None else stored.select(*new.columns).unionByName(new).distinct()
+        write_version(merged, f"{state}/events", DAY, days, batch_id)
+        current = read_versions(spark, f"{state}/events", DAY, days, before=batch_id + 1)
+        write_version(hourly_counts(current), f"{state}/hourly", DAY, days, batch_id)
 
     run_available(stream, f"{state}/_checkpoint", process)
 
 
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """The hourly counts as stored now; without rows before the first play."""
-    schema = "hour_start timestamp, plays long, listeners long"
-    t = read_if_exists(spark, f"{state}/hourly", schema)
-    return spark.createDataFrame([], schema) if t is None else t.drop(DAY)
+    t = read_versions(spark, f"{state}/hourly", DAY)
+    return spark.createDataFrame([], "hour_start timestamp, plays long, listeners long") if t is None else t.drop(DAY)

@@ -1,10 +1,9 @@
-"""Keyed tables kept current from file streams, rewriting only the buckets a batch touched.
+"""Keyed tables kept current from file streams, writing only the buckets a batch touched.
 
 A table is stored partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
-For each batch, the stored rows of the touched buckets are read (the
-semi-join on ``_bucket`` lets Spark prune every other partition), merged
-with the batch by a partially aggregated group-by, and written back with
-dynamic partition overwrite.
+For each batch, the stored rows of the touched buckets are merged with the
+batch by a partially aggregated group-by and written as those buckets' new
+version.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.streaming.files import read_if_exists, rewrite_partitions
+from starmart.streaming.files import partition_values, read_versions, write_version
 
 BUCKET = "_bucket"
 
@@ -29,22 +28,24 @@ def merge_batch(
     path: str,
     key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
+    batch_id: int,
     buckets: int = 64,
 ) -> None:
-    """Merge ``batch_rows`` (already in table shape) into the bucketed table at ``path``."""
-    spark = batch_rows.sparkSession
+    """Merge ``batch_rows`` (already in table shape) into the bucketed table at ``path``.
+
+    A batch merges with versions of earlier batches only, so repeating it gives
+    the same table. ``batch_rows`` is read twice.
+    """
     new = with_bucket(batch_rows, key, buckets)
-    stored = read_if_exists(spark, path)
-    if stored is None:
-        combined = new
-    else:
-        touched = new.select(BUCKET).distinct()
-        combined = stored.select(*new.columns).join(F.broadcast(touched), BUCKET, "left_semi").unionByName(new)
-    merged = merge(combined)
-    rewrite_partitions(merged, path, BUCKET)
+    touched = partition_values(new, BUCKET)
+    if not touched:
+        return
+    stored = read_versions(batch_rows.sparkSession, path, BUCKET, touched, before=batch_id)
+    combined = new if stored is None else stored.select(*new.columns).unionByName(new)
+    write_version(merge(combined), path, BUCKET, touched, batch_id)
 
 
 def read_table(spark, path: str) -> DataFrame | None:
     """The stored table without its bucket column, or None if nothing is stored yet."""
-    t = read_if_exists(spark, path)
+    t = read_versions(spark, path, BUCKET)
     return None if t is None else t.drop(BUCKET)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.operators.dedup import last_per_key
 from starmart.plans import lookup
 from starmart.schemas import CSV_EVENT_COLUMNS, SESSION_LOG
+from starmart.session import materialize
 from starmart.sources.files import _relative
 from starmart.streaming.files import landing_or_none, landing_stream, run_available
 from starmart.streaming.keyed_tables import BUCKET, merge_batch, read_table
@@ -72,9 +73,9 @@ def run_lookup_stream(spark: SparkSession, landing: str, state: str, max_files:
     stream = stream.na.fill("").withColumn("csv_file", _relative(F.col("_file"), landing)).drop("_file")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        for name, rows in table_rows(batch).items():
+        for name, rows in table_rows(materialize(batch, "lines")).items():
             key, payload = TABLES[name]
-            merge_batch(rows, f"{state}/{name}", key, _merge(key, payload), buckets)
+            merge_batch(rows, f"{state}/{name}", key, _merge(key, payload), batch_id, buckets)
 
     run_available(stream, f"{state}/_checkpoint", process)
 

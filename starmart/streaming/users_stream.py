@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import music
 from starmart.schemas import EVENT_FIELDS, EVENT_ORDER, PLAY_LOG
+from starmart.session import materialize
 from starmart.sources.files import _relative
 from starmart.streaming.files import landing_or_none, landing_stream, run_available
 from starmart.streaming.keyed_tables import BUCKET, merge_batch, read_table
@@ -42,7 +43,7 @@ def run_users_stream(spark: SparkSession, landing: str, state: str, max_files: i
     stream = stream.withColumn("log_file", _relative(F.col("_file"), landing)).drop("_file")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(user_rows(batch), f"{state}/users", ["user_id"], _merge, buckets)
+        merge_batch(materialize(user_rows(batch), "users"), f"{state}/users", ["user_id"], _merge, batch_id, buckets)
 
     run_available(stream, f"{state}/_checkpoint", process)
 

@@ -153,3 +153,48 @@ def test_current_tables_are_empty_before_the_first_play(spark, scratch):
     got = current_users(spark, state)
     assert got.count() == 0
     assert got.columns == ["user_id", "first_name", "last_name", "gender", "level"]
+
+
+def test_hourly_counts_resume_after_a_stop_inside_a_batch(spark, scratch, monkeypatch):
+    from starmart.streaming import hourly_counts
+
+    landing, state = os.path.join(scratch, "logs"), os.path.join(scratch, "state")
+    _land_json(landing, "d1.json", [e[:18] for e in EVENTS[:2]], EVENT_NAMES)
+    run_hourly_counts(spark, landing, state)
+    before = rows_of_spark(current_counts(spark, state))
+
+    def stop(events):
+        raise RuntimeError("stopped between the events and their counts")
+
+    _land_json(landing, "d2.json", [e[:18] for e in EVENTS[2:]], EVENT_NAMES)
+    with monkeypatch.context() as m:
+        m.setattr(hourly_counts, "hourly_counts", stop)
+        with pytest.raises(Exception, match="stopped between"):
+            run_hourly_counts(spark, landing, state)
+    assert rows_of_spark(current_counts(spark, state)) == before
+    run_hourly_counts(spark, landing, state)
+    got = {r["hour_start"].isoformat(): (r["plays"], r["listeners"]) for r in current_counts(spark, state).collect()}
+    assert got == {"2018-11-04T10:00:00": (3, 2), "2018-12-31T23:00:00": (1, 1), "2019-01-01T01:00:00": (1, 1)}
+
+
+def test_users_stream_keeps_stored_rows_when_a_write_stops(spark, scratch, monkeypatch):
+    from starmart.streaming import keyed_tables
+
+    landing, state = os.path.join(scratch, "logs"), os.path.join(scratch, "state")
+    _land_json(landing, "f1.json", [e[:18] for e in EVENTS[:4]], EVENT_NAMES)
+    run_users_stream(spark, landing, state)
+    before = Counter(rows_of_spark(current_users(spark, state)))
+
+    def half_written(rows, path, part_col, parts, version):
+        rows.limit(1).write.partitionBy(part_col).parquet(f"{path}/rows/version={version}")
+        raise RuntimeError("stopped while writing")
+
+    _land_json(landing, "f2.json", [e[:18] for e in EVENTS[4:]], EVENT_NAMES)
+    with monkeypatch.context() as m:
+        m.setattr(keyed_tables, "write_version", half_written)
+        with pytest.raises(Exception, match="stopped while writing"):
+            run_users_stream(spark, landing, state)
+    assert Counter(rows_of_spark(current_users(spark, state))) == before
+    run_users_stream(spark, landing, state)
+    events = spark.createDataFrame(EVENTS, PLAY_LOG)
+    assert Counter(rows_of_spark(current_users(spark, state))) == Counter(rows_of_spark(music.users_keyed(events)))
