@@ -211,12 +211,19 @@ def late_arriving_events(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
-    """Events with several lines: copies, distinct files, and whether the copies differ."""
+    """Events with several lines: copies, distinct files, and whether the copies differ.
+
+    Copies are compared by two 64-bit hashes of their other columns, so only
+    those travel to the event's task. A hash skips NULLs; the flags beside the
+    columns tell where they stood.
+    """
     others = [c for c in events.columns if c not in EVENT_KEY and c != "log_file"]
-    grouped = events.groupBy(*EVENT_KEY).agg(
+    content = [*others, *[F.isnull(c) for c in others]]
+    hashed = events.select(*EVENT_KEY, "log_file", F.xxhash64(*content).alias("_h1"), F.xxhash64(F.lit(1), *content).alias("_h2"))
+    grouped = hashed.groupBy(*EVENT_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("log_file").alias("files"),
-        (F.count_distinct(F.struct(*others)) > 1).alias("differing"),
+        ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("differing"),
     )
     return grouped.filter(F.col("copies") > 1)
 
