@@ -98,6 +98,11 @@ def stay_length_by_residence(spark, folder):
     return travel.stay_length_by_residence(_t(spark, folder, "arrivals"), _t(spark, folder, "country_codes"))
 
 
+def top_stay_ports_by_country(spark, folder):
+    """The three ports per citizenship code with the longest average stays."""
+    return travel.top_stay_ports_by_country(_t(spark, folder, "arrivals"), _t(spark, folder, "country_codes"))
+
+
 def approx_stay_quantiles_by_port(spark, folder):
     """Stay counts and approximate median and 90th-percentile stay per port."""
     return travel.approx_stay_quantiles_by_port(_t(spark, folder, "arrivals"))

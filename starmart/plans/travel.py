@@ -242,6 +242,24 @@ def stay_length_by_residence(arrivals: DataFrame, country_codes: DataFrame) -> D
     return per.join(names, "res_code", "left").select("res_code", "res_country", "travellers", "avg_stay_days")
 
 
+def top_stay_ports_by_country(arrivals: DataFrame, country_codes: DataFrame, k: int = 3, least: int = 5) -> DataFrame:
+    """Per citizenship code, the k ports where its travellers stay longest on average, with the country's name.
+
+    A port counts from ``least`` travellers on, so that one long stay doesn't
+    lead the list. Equal averages go by port code. Travellers without a
+    citizenship code or port are left out.
+    """
+    code = F.col("i94cit").try_cast("int")
+    per = _stays(arrivals).filter(code.isNotNull() & F.col("i94port").isNotNull()).groupBy(
+        code.alias("res_code"), F.col("i94port").alias("port_code")
+    ).agg(F.count(F.lit(1)).alias("travellers"), F.avg("stay").alias("avg_stay_days"))
+    ranked = top_k_per_group(per.filter(F.col("travellers") >= least), ["res_code"], [F.desc("avg_stay_days"), F.asc("port_code")], k)
+    names = country_codes_int(country_codes).groupBy("res_code").agg(F.min("res_country").alias("res_country"))
+    return ranked.join(names, "res_code", "left").select(
+        "res_code", "res_country", F.col("rank").cast("int"), "port_code", "travellers", "avg_stay_days"
+    )
+
+
 def approx_stay_quantiles_by_port(arrivals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact stay counts and approximate median and 90th percentile of stay per port.
 
@@ -378,6 +396,19 @@ WITH c AS (SELECT i94addr AS addr_code,
 SELECT c.addr_code, s.i94addrl AS state_name, c.visa, c.arrivals FROM c LEFT JOIN state_codes s ON c.addr_code = s.value
 """
 
+TOP_STAY_PORTS_BY_COUNTRY_SQL = f"""
+WITH s AS (SELECT DISTINCT cicid, i94cit, i94port, arrdate, depdate FROM arrivals
+           WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND depdate <> 0 AND depdate >= arrdate
+             AND i94cit IS NOT NULL AND i94port IS NOT NULL),
+g AS (SELECT CAST(trunc(i94cit) AS INTEGER) AS res_code, i94port AS port_code, count(*) AS travellers,
+             avg(depdate - arrdate) AS avg_stay_days
+      FROM s GROUP BY 1, 2 HAVING count(*) >= 5),
+r AS (SELECT *, row_number() OVER (PARTITION BY res_code ORDER BY avg_stay_days DESC, port_code) AS rank FROM g),
+n AS (SELECT res_code, min(res_country) AS res_country FROM ({COUNTRY_CODES_INT_SQL}) WHERE res_code IS NOT NULL GROUP BY 1)
+SELECT r.res_code, n.res_country, CAST(r.rank AS INTEGER) AS rank, r.port_code, r.travellers, r.avg_stay_days
+FROM r LEFT JOIN n ON r.res_code = n.res_code WHERE r.rank <= 3
+"""
+
 STAY_LENGTH_BY_RESIDENCE_SQL = f"""
 WITH s AS (SELECT DISTINCT cicid, i94cit, arrdate, depdate FROM arrivals
            WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND depdate <> 0 AND depdate >= arrdate),

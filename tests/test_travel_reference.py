@@ -25,6 +25,7 @@ CASES = [
     (jobs.overstays_by_residence, travel.OVERSTAYS_BY_RESIDENCE_SQL, ()),
     (jobs.arrivals_by_state_visa, travel.ARRIVALS_BY_STATE_VISA_SQL, ()),
     (jobs.stay_length_by_residence, travel.STAY_LENGTH_BY_RESIDENCE_SQL, ()),
+    (jobs.top_stay_ports_by_country, travel.TOP_STAY_PORTS_BY_COUNTRY_SQL, ()),
 ]
 
 
