@@ -52,7 +52,11 @@ def text_ngrams(flat: np.ndarray, ends: np.ndarray, ngram: int) -> list[np.ndarr
 
 
 def _signatures(documents: DataFrame, ngram: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id, k1, k2, node, ngrams, bands`` of each document; ``node`` stands for its n-grams in order."""
+    """``doc_id, k1, k2, node, ngrams, length, bands`` of each document.
+
+    ``node`` stands for its n-grams in order, ``ngrams`` counts the different
+    ones, ``length`` all of them.
+    """
     factors = np.random.default_rng(11).integers(1, 1 << 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,11 +74,12 @@ def _signatures(documents: DataFrame, ngram: int, bands: int, rows: int) -> Data
                     key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + least[:, r])
                 for i, k in zip(has, key.T.view(np.int64) if key.T.flags.c_contiguous else np.ascontiguousarray(key.T).view(np.int64), strict=True):
                     keys[i] = k
-            new = [pa.array(node, pa.int64()), pa.array([len(g) for g in grams], pa.int32()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "k1", "k2")), *new], ["doc_id", "k1", "k2", "node", "ngrams", "bands"])
+            counts = [pa.array([len(g) for g in of], pa.int32()) for of in (map(np.unique, grams), grams)]
+            new = [pa.array(node, pa.int64()), *counts, pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "k1", "k2")), *new], ["doc_id", "k1", "k2", "node", "ngrams", "length", "bands"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(sign, f"doc_id {kind}, k1 long, k2 long, node long, ngrams int, bands array<long>")
+    return documents.mapInArrow(sign, f"doc_id {kind}, k1 long, k2 long, node long, ngrams int, length int, bands array<long>")
 
 
 def _incidence(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
@@ -152,10 +157,11 @@ def _triples(rows: list[tuple]) -> pa.RecordBatch:
 def _in_blocks(members: DataFrame) -> DataFrame:
     """``members`` with their ``block`` in the family: texts by size, about ``BLOCK_NGRAMS`` n-grams in each.
 
-    Only the total of each size is summed up in order; texts of one size are
+    The size is that of the n-gram set, which similarity depends on; a block is
+    filled by all n-grams, which a task has to read. Only the total of each size is summed up in order; texts of one size are
     spread over its stretch by their hash, so no task sees a whole family.
     """
-    sizes = members.groupBy(F.col("root").alias("r"), F.col("ngrams").alias("n")).agg(F.sum("ngrams").alias("total"))
+    sizes = members.groupBy(F.col("root").alias("r"), F.col("ngrams").alias("n")).agg(F.sum("length").alias("total"))
     sizes = sizes.withColumn("upto", F.sum("total").over(Window.partitionBy("r").orderBy("n")))
     share = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
     placed = members.join(sizes, (F.col("root") == F.col("r")) & (F.col("ngrams") == F.col("n")))
@@ -182,7 +188,7 @@ def near_duplicates(documents: DataFrame, ngram: int = 5, threshold: float = 0.8
     met = buckets.join(shared, F.col("bucket") == F.col("b")).where("node != low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
     families = components(met)
 
-    nodes = texts.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"), *[F.first(c).alias(c) for c in ("k1", "k2", "ngrams")])
+    nodes = texts.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"), *[F.first(c).alias(c) for c in ("k1", "k2", "ngrams", "length")])
     members = materialize(_in_blocks(materialize(families.join(nodes, "node"), "families")), "blocks")
     sizes = members.groupBy("root", "block").agg(F.min("ngrams").alias("low"), F.max("ngrams").alias("high"))
     left, right = (sizes.select("root", *[F.col(c).alias(f"{c}_{s}") for c in ("block", "low", "high")]) for s in ("i", "j"))

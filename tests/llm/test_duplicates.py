@@ -9,10 +9,11 @@ from collections import Counter
 
 import pytest
 
+from starmart.llm import ngram_join
 from starmart.llm.graph import components
 from starmart.llm.ngram_join import bands_for, drop_near_duplicates, near_duplicates
 from starmart.llm.substring_dedup import remove_repeated_spans
-from tests.llm.made import documents, odd_texts
+from tests.llm.made import documents, odd_texts, prose
 
 
 def kept_by_hand(texts, window):
@@ -61,6 +62,13 @@ def test_near_duplicates(spark):
     assert Counter((r.doc_id, r.class_id, r.n_links) for r in found.collect()) == Counter(classes_by_hand(texts, 0.8))
 
 
+def test_texts_that_repeat_themselves_in_a_family_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 500)
+    texts = [(10 * i + j, " ".join([prose(120, i)] * times)) for i in range(4) for j, times in enumerate((1, 2, 50))]
+    found = near_duplicates(documents(spark, texts))
+    assert Counter((r.doc_id, r.class_id, r.n_links) for r in found.collect()) == Counter(classes_by_hand(texts, 0.8))
+
+
 def test_one_of_each_class_stays(spark):
     kept = drop_near_duplicates(documents(spark, odd_texts()))
     assert kept.columns == documents(spark, odd_texts()).columns
