@@ -9,6 +9,7 @@ by their number among the pieces of their length.
 
 from __future__ import annotations
 
+import random
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
@@ -21,15 +22,17 @@ from starmart.llm.tokens import chunk_ids
 from starmart.session import materialize
 
 Plan = list[tuple[int, list[int]]]
+_OPEN = 3  # fillings that may be left with room while pieces are exchanged
 _PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
 
 
-def _fits(counts: dict[int, int], sizes: list[int], room: int, most: int, depth: int = 4) -> list[list[int]]:
+def _fits(counts: dict[int, int], sizes: list[int], room: int, most: int, depth: int = 4, every: bool = False) -> list[list[int]]:
     """Fillings for ``room`` that no other one dominates, least waste first.
 
     A filling is dominated if one of its pieces could be swapped for a larger
     one that is left, so the last piece is always the largest that fits.
-    ``sizes`` has the lengths left, largest first.
+    ``sizes`` has the lengths left, largest first. Unless ``every`` one is asked
+    for, the first without waste ends the search.
     """
     found: list[tuple[int, list[int]]] = []
     tries = 0
@@ -46,7 +49,7 @@ def _fits(counts: dict[int, int], sizes: list[int], room: int, most: int, depth:
             at += 1
         if at == len(sizes):
             found.append((room, chosen))
-            return room == 0 or tries > most
+            return (room == 0 and not every) or tries > most
         if len(chosen) >= depth:  # the rest greedily
             rest = list(chosen)
             while at < len(sizes):
@@ -56,7 +59,7 @@ def _fits(counts: dict[int, int], sizes: list[int], room: int, most: int, depth:
                 else:
                     at += 1
             found.append((room, rest))
-            return room == 0 or tries > most
+            return (room == 0 and not every) or tries > most
         for i in range(at, len(sizes)):
             if counts[sizes[i]] > chosen.count(sizes[i]) and go(room - sizes[i], i, [*chosen, sizes[i]]):
                 return True
@@ -65,7 +68,7 @@ def _fits(counts: dict[int, int], sizes: list[int], room: int, most: int, depth:
         return False
 
     go(room, 0, [])
-    return [c for _, c in sorted(found, key=lambda f: (f[0], len(f[1])))[:8]]
+    return [c for _, c in sorted(found, key=lambda f: (f[0], len(f[1])))]
 
 
 def _best_fit(counts: dict[int, int], capacity: int, effort: int) -> Plan:
@@ -85,50 +88,139 @@ def _best_fit(counts: dict[int, int], capacity: int, effort: int) -> Plan:
     return plan
 
 
+def least_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can go below.
+
+    Pieces over half a sequence need one each. Of the others, those of a length
+    or more have to fit beside them or in further ones; the bound is the largest
+    over all such lengths. Large pieces beside which none of these fits give no room.
+    """
+    number, total = [0], [0]  # of the pieces up to each length
+    for size in range(1, capacity + 1):
+        number.append(number[-1] + counts.get(size, 0))
+        total.append(total[-1] + size * counts.get(size, 0))
+    half, best = capacity // 2, 0
+    for size in range(1, half + 2):
+        room = (number[capacity - size] - number[half]) * capacity - (total[capacity - size] - total[half]) if capacity - size > half else 0
+        best = max(best, number[-1] - number[half] + max(0, -(-(total[half] - total[size - 1] - room) // capacity)))
+    return best
+
+
+def _fullest(pieces: list[int], capacity: int) -> list[int]:
+    """Pieces that fill a sequence as far as any of ``pieces`` can; their order decides between equal ones."""
+    mask, sums = (1 << capacity + 1) - 1, [1]  # bit n: some of the pieces so far have n tokens
+    for size in pieces:
+        sums.append((sums[-1] | sums[-1] << size) & mask)
+    left, chosen = sums[-1].bit_length() - 1, []
+    for at in range(len(pieces) - 1, -1, -1):
+        if not sums[at] >> left & 1:
+            chosen.append(pieces.pop(at))
+            left -= chosen[-1]
+    return chosen
+
+
+def _exchanged(plan: Plan, capacity: int, least: int, rounds: int) -> Plan:
+    """``plan`` with fewer sequences where exchanges of pieces between fillings save some.
+
+    Each round takes the emptiest fillings and a few others as often as all of
+    them are used, and fills their pieces in anew. What is left over changes
+    from round to round until it fits into fewer sequences.
+    """
+    chance = random.Random(5)
+    entries = [(capacity - sum(f), n, f) for n, f in plan]
+    used = sum(n for n, _ in plan)
+    work = 700 * rounds  # many pieces or fillings take more of it
+    while used > least and work > 0:
+        entries.sort(key=lambda e: -e[0] * e[1])
+        picked = {*range(min(len(entries), chance.randint(2, 5)))}
+        often = min(entries[i][1] for i in picked)
+        others = [chance.randrange(len(entries)) for _ in range(12)]
+        picked |= {*[i for i in others if entries[i][1] >= often][: chance.randint(1, 4)]}
+        times = min(entries[i][1] for i in picked)
+        pieces = [s for i in picked for s in entries[i][2]]
+        work -= 50 + len(pieces) * len(picked) + len(entries) // 8
+        chance.shuffle(pieces)
+        new = []
+        while pieces and len(new) <= len(picked):
+            new.append(_fullest(pieces, capacity))
+        before, after = (sum(sorted(capacity - sum(f) for f in fillings)[:-_OPEN]) for fillings in ([entries[i][2] for i in picked], new + [[]] * (len(picked) - len(new))))
+        if pieces or len(new) > len(picked) or after > before:
+            continue
+        used -= times * (len(picked) - len(new))
+        for i in picked:
+            waste, n, filling = entries[i]
+            entries[i] = (waste, n - times, filling)
+        entries = [e for e in entries if e[1]] + [(capacity - sum(f), times, f) for f in new]
+    merged: dict[tuple[int, ...], int] = {}
+    for _, n, filling in entries:
+        key = tuple(sorted(filling, reverse=True))
+        merged[key] = merged.get(key, 0) + n
+    return [(n, list(f)) for f, n in merged.items()]
+
+
+def _halved(counts: dict[int, int], capacity: int, effort: int, rounds: int) -> Plan:
+    """A plan for half of ``counts`` used twice, with the odd pieces; exchanges save sequences at each step.
+
+    So the waste doesn't grow with the number of pieces.
+    """
+    plan = _best_fit(counts, capacity, effort)
+    least = least_sequences(counts, capacity)
+    if sum(n for n, _ in plan) > least and max(counts.values()) > 7:
+        half = _halved({s: n // 2 for s, n in counts.items() if n > 1}, capacity, effort, rounds)
+        twice = [(2 * n, f) for n, f in half] + _best_fit({s: n % 2 for s, n in counts.items()}, capacity, effort)
+        plan = min(twice, plan, key=lambda p: sum(n for n, _ in p))
+    return _exchanged(plan, capacity, least, rounds)
+
+
 def plan_fillings(counts: dict[int, int], capacity: int, effort: int = 400, branches: int = 3_000) -> Plan:
     """How often to use which filling, so that all pieces of ``counts`` (length: number) are placed.
 
-    Bin completion: the first plan by best fit is the incumbent. If it needs
-    more sequences than the total length does, other fillings around each
-    largest piece are tried, as long as their waste leaves room for a better
-    plan. ``effort`` bounds the fillings looked at for a piece, ``branches``
-    those tried in all; the plan is complete whatever they are.
+    Best fit, then exchanges between fillings, give the first plan. If it needs
+    more sequences than the lower bound, fillings around each largest piece are
+    tried, each with how often it is used, as long as their waste leaves room
+    for a better plan. ``effort`` bounds the fillings looked at for a piece,
+    ``branches`` the exchanges and the fillings tried in all; the plan is
+    complete whatever they are.
     """
-    best = _best_fit(counts, capacity, effort)
+    best = _halved(counts, capacity, effort, branches)
     total = sum(s * n for s, n in counts.items())
-    least = -(-total // capacity)
+    least = least_sequences(counts, capacity)
     used = sum(n for n, _ in best)
-    if used == least or sum(counts.values()) > 2_000:
-        return best  # with so many pieces the waste is in the last sequence at most, or can't be searched
+    if used == least:
+        return best
     tries, left = 0, dict(counts)
 
+    def use(filling: list[int], times: int) -> None:
+        for s in filling:
+            left[s] -= times
+
     def go(plan: Plan, bins: int, waste: int) -> bool:
-        """Whether the lower bound was reached."""
+        """Whether the lower bound was reached, or the tries are used up."""
         nonlocal best, used, tries
         sizes = sorted((s for s, n in left.items() if n), reverse=True)
         if not sizes:
             if bins < used:
                 best, used = list(plan), bins
             return used == least
-        tries += 1
-        if tries > branches:
-            return True
         left[sizes[0]] -= 1
-        for fit in _fits(left, sizes, capacity - sizes[0], effort):
-            lost = capacity - sizes[0] - sum(fit)
-            if waste + lost > (used - 1) * capacity - total:
-                break  # the fillings come by waste: none of the others can save a sequence
-            for s in fit:
-                left[s] -= 1
-            plan.append((1, [sizes[0], *fit]))
-            done = go(plan, bins + 1, waste + lost)
-            plan.pop()
-            for s in fit:
-                left[s] += 1
-            if done:
-                left[sizes[0]] += 1
-                return True
+        fits = _fits(left, sizes, capacity - sizes[0], effort, every=True)
         left[sizes[0]] += 1
+        for fit in fits:
+            filling = [sizes[0], *fit]
+            lost = capacity - sum(filling)
+            spare = (used - 1) * capacity - total - waste
+            if lost > spare:
+                break  # the fillings come by waste: none of the others can save a sequence
+            most = min(left[s] // filling.count(s) for s in set(filling))
+            for times in range(min(most, spare // lost) if lost else most, 0, -1):
+                tries += 1
+                if tries > branches:
+                    return True
+                use(filling, times)
+                done = go([*plan, (times, filling)], bins + times, waste + lost * times)
+                use(filling, -times)
+                if done:
+                    return True
         return False
 
     depth = sys.getrecursionlimit()

@@ -58,6 +58,19 @@ def test_a_plan_better_than_best_fit_is_found():
     assert sum(n for n, _ in plan_fillings({7: 1, 5: 2, 4: 1, 3: 2, 2: 1, 1: 1}, 10)) == 3
 
 
+def test_thousands_of_pieces_reach_the_lower_bound():
+    chance, counts = random.Random(1), Counter()
+    while counts.total() < 3_000:
+        a, b = chance.randint(513, 1000), chance.randint(513, 1000)
+        if 513 <= 2048 - a - b <= 1000:
+            counts.update((a, b, 2048 - a - b))
+    plan, used = plan_fillings(dict(counts), 2048), Counter()
+    for times, filling in plan:
+        assert sum(filling) <= 2048
+        used.update({s: times * filling.count(s) for s in set(filling)})
+    assert used == counts and sum(n for n, _ in plan) == 1_000
+
+
 def test_packed_sequences_have_no_gap_or_overlap(spark):
     texts = odd_texts()
     rows = pack_documents(documents(spark, texts), word_vocabulary(), capacity=512).collect()
