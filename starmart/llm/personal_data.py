@@ -21,6 +21,7 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN_LEAST = 15
 _DIGIT = re.compile("[0-9]")
 
 #: Words that make a kind likelier when they stand shortly before or after a span.
@@ -48,6 +49,20 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers may be followed by capitals or digits: the longest part that ends with a word and has the right check digits."""
+    found = _IBAN.search(text)
+    while found:
+        start, stop = found.span()
+        while stop > start and not mod97(text[start:stop].replace(" ", "")):
+            stop = text.rfind(" ", start, stop)
+            if len(text[start : max(start, stop)].replace(" ", "")) < _IBAN_LEAST:
+                stop = start
+        if stop > start:
+            yield start, stop
+        found = _IBAN.search(text, max(stop, start + 1))
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """From each ``@``: the name runs back to the first character it can't hold, or to the address before."""
     free, at = 0, text.find("@")
@@ -74,7 +89,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if 12 <= len(digits) <= 19 and luhn(digits):
                 spans.append(("card", *m.span()))
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
-        spans += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        spans += [("iban", *span) for span in _accounts(text)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -72,6 +72,14 @@ def test_personal_data_in_rows(spark):
     assert redact("to x@y.example, +44 20 7946 0018") == "to [email], [phone]" and redact(None) is None
 
 
+def test_account_numbers_beside_capitals():
+    # made-up texts around the usual specimen numbers
+    first, second = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{first} BIC COBADEFFXXX", f"{first} {second}", f"AB12 {first} 7 EUR", f"{second} DE00 1"):
+        assert [text[a:b] for kind, a, b in find_spans(text) if kind == "iban"] == [n for n in (first, second) if n in text]
+    assert redact(f"{first} BIC COBADEFFXXX") == "[iban] BIC COBADEFFXXX"
+
+
 def test_long_rows_of_digits_take_no_time():
     assert find_spans("1" * 300_000) == []
 
