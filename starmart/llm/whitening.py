@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
+#: Vector components in one stored file, read by one task.
+FILE_VALUES = 1 << 24
 _INNER_STEPS = 4
 _MOST_ROUNDS = 200
 _EPS = float(np.finfo(np.float64).eps)
@@ -157,7 +159,10 @@ def whiten(vectors: DataFrame, count: int = 32) -> DataFrame:
     are left out, so equal rows give no result, and neither does an empty table.
     """
     usable = vectors.select("vec_id", F.col("x").cast("array<long>").alias("x")).where(F.forall("x", lambda c: c.isNotNull()) & (F.size("x") > 0))
-    rows = materialize(usable, "vectors")
+    values = usable.agg(F.coalesce(F.sum(F.size("x")), F.lit(0))).first()[0]
+    # every product reads all rows again: few files of equal size keep that cheap
+    files = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-values // FILE_VALUES))
+    rows = materialize(usable.repartition(files), "vectors")
     sizes = rows.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     name_type = rows.schema["vec_id"].dataType.simpleString()
     returned = f"vec_id {name_type}, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
