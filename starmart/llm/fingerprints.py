@@ -81,28 +81,31 @@ def _read(written: Iterable[str]) -> np.ndarray:
     return np.frombuffer(b"".join(map(base64.b64decode, written)), _LANE).reshape(-1, SAME + LIKE)
 
 
-def fingerprint_texts(documents: DataFrame, texts: Mapping[str, str] | None = None) -> DataFrame:
+def fingerprint_texts(documents: DataFrame, texts: Mapping[str, str] | None = None, compared: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """``documents`` with a fingerprint (text, base64) for each column of ``texts``: new name -> text column.
 
-    By default ``fingerprint`` is that of ``text``. Columns of the new names
-    are replaced, all others stay. Paragraphs are lines. Texts with the same
+    By default ``fingerprint`` is that of ``text``. ``compared`` adds the
+    likeness of two text columns' fingerprints under each new name (see
+    ``likeness``). Columns of the new names are replaced, all others stay. Paragraphs are lines. Texts with the same
     lines in any order, each as often, have equal fingerprints; NULL counts as
     empty, which is one empty line. A line that occurs in one text more often
     than another counts as that many.
     """
-    texts = dict(texts or {"fingerprint": "text"})
-    kept = documents.select(*[c for c in documents.columns if c not in texts or c in texts.values()])
+    texts, compared = dict(texts or {"fingerprint": "text"}), dict(compared or {})
+    read = list(dict.fromkeys([*texts.values(), *(c for pair in compared.values() for c in pair)]))
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for whole in batches:
-            for batch in slices([whole], next(iter(texts.values()))):
-                new = {name: _written(_summed([t or b"" for t in batch.column(c).cast(pa.binary()).to_pylist()], codes)) for name, c in texts.items()}
+            for batch in slices([whole], read[0]):
+                sums = {c: _summed([t or b"" for t in batch.column(c).cast(pa.binary()).to_pylist()], codes) for c in read}
+                new = {name: _written(sums[c]) for name, c in texts.items()} | {name: pa.array(alike(sums[a], sums[b])) for name, (a, b) in compared.items()}
                 columns = {**dict(zip(batch.schema.names, batch.columns, strict=True)), **new}
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    fields = {f.name: f for f in kept.schema.fields} | {n: T.StructField(n, T.StringType()) for n in texts}
-    return kept.mapInArrow(add, T.StructType(list(fields.values())))
+    added = {n: T.StructField(n, T.StringType()) for n in texts} | {n: T.StructField(n, T.DoubleType()) for n in compared}
+    fields = {f.name: f for f in documents.schema.fields} | added
+    return documents.mapInArrow(add, T.StructType(list(fields.values())))
 
 
 def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -45,5 +45,7 @@ def test_likeness_follows_the_shared_part(spark):
     got = {r.doc_id: r.near for r in marked.select("doc_id", likeness("fingerprint", "other").alias("near")).collect()}
     assert got[100] == 1
     assert all(abs(got[int(100 * s)] - s) < 0.15 for s in shares)
+    at_once = fingerprint_texts(documents(spark, texts).withColumn("base", F.lit(" ".join(base))), compared={"near": ("text", "base")})
+    assert {r.doc_id: r.near for r in at_once.collect()} == got
     none = marked.select(likeness("fingerprint", F.lit(None).cast("string")).alias("near")).distinct().collect()
     assert [r.near for r in none] == [None]
