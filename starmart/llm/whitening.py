@@ -135,7 +135,7 @@ class CentredVectors:
 
         sums = self.rows.select("x").mapInArrow(part, "at long, value double").groupBy("at").agg(F.sum("value").alias("value"))
         out = np.zeros(shape).ravel()
-        for r in sums.toLocalIterator():
+        for r in sums.collect():  # as many rows as the block of directions has numbers
             out[r["at"]] = r["value"]
         return out.reshape(shape)
 
