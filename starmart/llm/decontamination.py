@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import slices, word_lists
+from starmart.llm.words import rows_where, slices, word_lists
 
 #: ASCII capitals become small letters; other ASCII than letters and digits parts words.
 _FOLD = bytes(ord(chr(i).lower()) if i >= 128 or chr(i) in string.ascii_letters + string.digits else 32 for i in range(128)) + bytes(range(128, 256))
@@ -202,7 +202,7 @@ def with_contamination(found: DataFrame, one_in: int = 20) -> DataFrame:
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """``documents`` without those where benchmark passages make up one word in ``one_in`` or more.
 
-    A passage in a long text that stays under the limit is left alone.
+    A passage in a long text that stays under the limit is left alone. All
+    columns keep their values, whatever their names.
     """
-    judged = with_contamination(find_passages(documents, benchmark, window), one_in)
-    return judged.where(~F.col("contaminated")).select(*documents.columns)
+    return rows_where(documents, lambda d: with_contamination(find_passages(d, benchmark, window), one_in), "not contaminated")

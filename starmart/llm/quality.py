@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.llm.words import rows_where
+
 #: Bytes compressed at a time: a long text would otherwise become its own dictionary.
 BLOCK = 1024
 
@@ -104,3 +106,8 @@ def score_quality(documents: DataFrame, model: CompressionScore) -> DataFrame:
 
     kept = documents.drop("score")
     return kept.mapInArrow(rate, T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())]))
+
+
+def keep_good(documents: DataFrame, model: CompressionScore, least: float) -> DataFrame:
+    """``documents`` that score ``least`` or more; all columns keep their values, whatever their names."""
+    return rows_where(documents, lambda d: score_quality(d, model), f"score >= {least}")

@@ -42,7 +42,8 @@ class ChunkIds(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = sorted(t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self._most = most
         self._aside: dict[str, bytes] = {}
         self._letters = _ByteLetters()
@@ -50,22 +51,27 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if chunk in self._aside:
             packed = self._aside[chunk]
+        elif self._special.search(chunk.lower()):  # such a token has an id of its own, but only as it is written
+            packed = self._whole(chunk)
         elif chunk.isascii() and chunk != (low := chunk.lower()):
             packed = self[low]
-        elif cut := _TAIL.fullmatch(chunk):
+        elif (cut := _TAIL.fullmatch(chunk)) and len(cut[1][-1].lower()) == 1:  # else lower case adds a mark, which belongs to the punctuation
             packed = self[cut[1]] + self[cut[2]]
         elif chunk.isalpha() and chunk == chunk.lower() and unicodedata.is_normalized("NFC", chunk):
             # one word that normalisation leaves as it is: the merges alone are a third of the work
             word = chunk if chunk.isascii() else chunk.translate(self._letters)
             packed = pack(f"<{len(ids := [x.id for x in self._tokenizer.model.tokenize(word)])}I", *ids)
         else:
-            packed = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            packed = self._whole(chunk)
         if len(self) >= self._most:
             self._aside = dict(self)
             self.clear()
         self[chunk] = packed
         return packed
 
+    def _whole(self, chunk: str) -> bytes:
+        return np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; none for NULL."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that are split into words at a time (one longer text is taken alone).
@@ -38,6 +38,16 @@ def row_key(*columns: str) -> list[Column]:
     return [F.xxhash64(*columns).alias("k1"), F.xxhash64(F.lit(1), *reversed(columns)).alias("k2")]
 
 
+def rows_where(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """``documents`` for which ``condition`` holds on the columns that ``operator`` adds to a text.
+
+    The documents' own columns travel in one struct, so none is lost to a name that the operator uses.
+    """
+    others = [c for c in documents.columns if c != "text"]
+    judged = operator(documents.select("text", F.struct(*others).alias("row"))).where(condition)
+    return judged.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns])
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds about ``SLICE_BYTES`` of text, or one long text."""
     for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.llm.decontamination import find_passages, remove_contaminated, with_contamination
 from starmart.llm.nearest import nearest_neighbours
 from starmart.llm.personal_data import KINDS, find_personal_data, find_spans, luhn, mod97, redact
-from starmart.llm.quality import fit_quality, score_quality
+from starmart.llm.quality import fit_quality, keep_good, score_quality
 from starmart.llm.secret_scan import find_secrets, trigram_query
 from tests.llm.made import documents, odd_texts, prose
 
@@ -108,6 +108,17 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in score_quality(docs, fit_quality(docs, labels.limit(0), F.lit(True))).collect()} == {0.5}
 
 
+def test_filters_leave_own_columns_alone(spark):
+    names = ["score", "items", "n_words", "n_hit", "passages", "contaminated", "row"]
+    docs = documents(spark, odd_texts()).select("doc_id", "text", *[F.lit(f"own {n}").alias(n) for n in names])
+    bench = spark.createDataFrame([(1, prose(60, 2))], "item_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (11, 0)], "doc_id long, quality int")
+    for kept in (remove_contaminated(docs, bench), keep_good(docs, fit_quality(docs, labels, F.lit(True)), 0.0)):
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert len(rows) > 10 and {tuple(r[2:]) for r in rows} == {tuple(f"own {n}" for n in names)}
+
+
 @pytest.mark.parametrize("size", [3, 40, 64, 100])
 def test_neighbours(spark, size):
     chance = np.random.default_rng(size)

@@ -19,9 +19,7 @@ from tests.llm.made import documents, odd_texts
 def ids_of(text):
     from tokenizers import Tokenizer
 
-    known = Tokenizer.from_file(word_vocabulary())
-    known.encode_special_tokens = True
-    return known.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(word_vocabulary()).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("text", ["a\x1c.b  c", "Ünï, \"don't.\" x́ H̱ ΑΣ. İx ½. ’s", "it's.'s a≮ b!?x 12,5", "<|endoftext|> hi", "\t\xa0x\x85 y\r\nz", *(t for _, t in odd_texts() if t)])
@@ -29,6 +27,16 @@ def test_chunks_give_the_ids_of_the_whole_text(text):
     assert np.frombuffer(chunk_ids(word_vocabulary()).encode(text), "<u4").tolist() == ids_of(text)
 
 
+def test_random_texts_give_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    known, chunks, chance = Tokenizer.from_file(word_vocabulary()), chunk_ids(word_vocabulary()), random.Random(8)
+    parts = ["VALİSİ", "İ", ".", "!?", "'s", "'S", "ﬁ", "ß", "Σ", "\u0307", "e\u0301", "\u0338", "=", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "|>", " ", "  ", "\n", "\t", "\xa0", "a", "Word", "12", "_", "漢字", "\u200b", "🙂"]
+    for _ in range(20_000):
+        text = "".join(chance.choice(parts) for _ in range(chance.randint(1, 7)))
+        assert np.frombuffer(chunks.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_every_limit_of_the_histogram(spark):
     sizes = [len(ids_of(t)) for _, t in odd_texts()]
     rows = length_histogram(documents(spark, odd_texts()), word_vocabulary()).collect()
