@@ -1,18 +1,21 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, folder)``: the documents that the stage before
-kept, and the folder with the other tables. All but the last return documents.
+kept, and the folder with the other tables. All but the last return documents,
+with every column as it was but for masked text. NULL and empty texts go through
+all stages, repeated rows until near duplicates are dropped; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.llm import quality
 from starmart.llm.decontamination import remove_contaminated
 from starmart.llm.ngram_join import drop_near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.personal_data import redact_personal_data
-from starmart.llm.quality import score_quality
 from starmart.llm.queries import GOOD_FROM, quality_model
 from starmart.llm.tokens import word_vocabulary
 from starmart.session import materialize
@@ -20,7 +23,7 @@ from starmart.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality score doesn't reject."""
-    return score_quality(docs, quality_model(docs, spark, folder)).where(f"score >= {GOOD_FROM}").select(*docs.columns)
+    return quality.keep_good(docs, quality_model(docs, spark, folder), GOOD_FROM)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
