@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from starmart.plans import activity
-from starmart.session import use_utc
+from starmart.plans import activity, audience
+from starmart.session import materialize, use_utc, work_dir
+from starmart.sinks.files import write_partitioned
 from starmart.sources.tables import read_raw
 
 
@@ -95,6 +96,13 @@ def daily_active_users(spark, folder):
     return activity.daily_active_users(_events(spark, folder))
 
 
+def rolling_active_listeners(spark, folder):
+    """Distinct listeners per location over the last 1, 7 and 30 days, for every day; writes the daily summary too."""
+    daily = materialize(audience.daily_listeners(_events(spark, folder)), "daily-listeners")
+    write_partitioned(audience.daily_bitmaps(daily), work_dir(spark, "listener-summary"), ["day"])
+    return audience.rolling_listeners(daily)
+
+
 def listening_time_by_user_month(spark, folder):
     """Plays, paid plays and summed song length per listener and month."""
     return activity.listening_time_by_user_month(_events(spark, folder))

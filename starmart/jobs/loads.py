@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starmart.plans import loads, lookup, merges, music, travel
+from starmart.plans import daily_loads, loads, lookup, merges, music, travel
+from starmart.schemas import EVENT_FIELDS
 from starmart.session import use_utc, work_dir
 from starmart.sinks.files import read_stored, write_bucketed, write_clustered, write_csv_quoted, write_parquet, write_partitioned
-from starmart.sources.files import read_csv
+from starmart.sinks.versions import TableVersions
+from starmart.sources.files import read_csv, read_json_paths
 from starmart.sources.tables import read_raw
 
 
@@ -25,6 +27,31 @@ def keyed_star_load(spark, folder):
     return loads.keyed_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "keyed-star"))
 
 
+def keyed_star_daily_load(spark, folder):
+    """Load the event logs into a new keyed star in the order of their files, and return its numbered fact."""
+    star = TableVersions(spark, work_dir(spark, "keyed-star-daily"))
+    daily_loads.load_keyed_files(star, _t(spark, folder, "play_log"), _t(spark, folder, "song_records"))
+    return _stored(star, "songplays", f"songplay_id long, {music.SONGPLAY_COLUMNS_SCHEMA.split(', ', 1)[1]}")
+
+
+def load_ledger(spark, folder):
+    """Load the event logs into a new hourly star, and return what each file brought."""
+    star = TableVersions(spark, work_dir(spark, "hourly-star"))
+    return daily_loads.load_hourly_files(star, _t(spark, folder, "play_log"), _t(spark, folder, "song_records"))
+
+
+def listener_erasure(spark, folder, user_ids=(77,)):
+    """Load a new hourly star, remove listeners from all its tables, and return how many rows each lost."""
+    star = TableVersions(spark, work_dir(spark, "hourly-star"))
+    daily_loads.load_hourly_files(star, _t(spark, folder, "play_log"), _t(spark, folder, "song_records"))
+    return daily_loads.erase_listeners(star, user_ids)
+
+
+def _stored(star, table, schema):
+    rows = star.read(table)
+    return star.spark.createDataFrame([], schema) if rows is None else rows
+
+
 def warehouse_star_load(spark, folder):
     """Stage, build and write the warehouse star and return its fact as stored."""
     return loads.warehouse_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "warehouse-star"))
@@ -71,6 +98,18 @@ def staging_events_typed(spark, folder):
     return spark.read.parquet(out)
 
 
+def stage_events_by_paths(spark, root, table_folder, paths=None):
+    """Append the JSON event lines under ``root`` to the typed staging table in ``table_folder``, and return the table.
+
+    ``paths`` names where each column's value lies in a line, in column order;
+    by default under the column's own name.
+    """
+    use_utc(spark)
+    events = read_json_paths(spark, root, list(paths or [f"$.{c}" for c in EVENT_FIELDS.fieldNames()]), EVENT_FIELDS)
+    write_parquet(music.staging_events_typed(events), table_folder, mode="append")
+    return spark.read.parquet(table_folder)
+
+
 def staging_songs_typed(spark, folder):
     """Stage typed song records; records without num_songs go to a reject folder."""
     records = _t(spark, folder, "song_records")

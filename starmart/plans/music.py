@@ -23,6 +23,8 @@ threshold and otherwise sort-merge joins with AQE splitting hot songs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -198,14 +200,17 @@ def time_from_fact(songplays: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def keyed_catalog(records: DataFrame) -> DataFrame:
+def match_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """(title, artist name, duration) -> the lowest song_id and its artist_id, one row per match key."""
-    songs = songs_keyed(records)
-    artists = artists_keyed(records).select("artist_id", "name")
-    joined = songs.join(artists, "artist_id").select("title", "name", "duration", "song_id", "artist_id")
+    joined = songs.join(artists.select("artist_id", "name"), "artist_id").select("title", "name", "duration", "song_id", "artist_id")
     return first_per_key(joined, ["title", "name", "duration"], ["song_id"], ["song_id", "artist_id"])
 
 
+def keyed_catalog(records: DataFrame) -> DataFrame:
+    """The match catalog of the keyed songs and artists."""
+    return match_catalog(songs_keyed(records), artists_keyed(records))
+
+
 def keyed_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     """Every play matched to at most one catalog song; all play columns kept, no id yet."""
     p = plays(events)
@@ -221,10 +226,25 @@ def keyed_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def numbered_plays(events: DataFrame, catalog: DataFrame, order: Sequence[str] = EVENT_ORDER, start: int = 1) -> DataFrame:
+    """Every play, numbered from ``start`` in ``order`` and matched to at most one song of ``catalog``.
+
+    Plays are numbered before the join, so the sort sees only event lines and
+    the catalog is matched once.
+    """
+    keep = ["song", "artist", "length", "ts", "userId", "level", "sessionId", "location", "userAgent"]
+    p = sequence_id(plays(events), "songplay_id", order=order, start=start, keep=keep)
+    cond = (p["song"] == catalog["title"]) & (p["artist"] == catalog["name"]) & (p["length"] == catalog["duration"])
+    return p.join(catalog, cond, "left").select(
+        "songplay_id", epoch_ms_to_timestamp(p["ts"]).alias("start_time"), user_id_long(p["userId"]).alias("user_id"),
+        p["level"], catalog["song_id"], catalog["artist_id"], p["sessionId"].alias("session_id"), p["location"],
+        p["userAgent"].alias("user_agent"),
+    )
+
+
 def songplays_keyed(events: DataFrame, records: DataFrame) -> DataFrame:
     """The keyed fact: one row per play, numbered 1..N in event order."""
-    matched = keyed_plays(events, records)
-    return sequence_id(matched, "songplay_id", order=EVENT_ORDER, keep=SONGPLAY_COLUMNS[1:])
+    return numbered_plays(events, keyed_catalog(records))
 
 
 def staging_events_typed(events: DataFrame) -> DataFrame:
@@ -278,7 +298,7 @@ def songplays_lake(events: DataFrame, records: DataFrame) -> DataFrame:
 def incremental_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     """Every play left-joined to every raw record with equal title, artist name and duration."""
     p = plays(events)
-    r = records.select("song_id", "artist_id", "title", "artist_name", "duration")
+    r = records.select("song_id", "artist_id", "title", "artist_name", "duration", F.lit(True).alias("matched"))
     cond = (p["song"] == r["title"]) & (p["artist"] == r["artist_name"]) & (p["length"] == r["duration"])
     joined = p.join(r, cond, "left")
     start = epoch_ms_to_second(p["ts"])
@@ -286,10 +306,16 @@ def incremental_plays(events: DataFrame, records: DataFrame) -> DataFrame:
         hash_key(p["sessionId"], start).alias("songplay_id"), start.alias("start_time"),
         user_id_long(p["userId"]).alias("user_id"), p["level"], r["song_id"], r["artist_id"],
         p["sessionId"].alias("session_id"), p["location"], p["userAgent"].alias("user_agent"),
-        p["userId"], p["sessionId"], p["itemInSession"], p["ts"],
+        p["userId"], p["sessionId"], p["itemInSession"], p["ts"], p["log_file"], r["matched"].isNotNull().alias("matched"),
     )
 
 
+def incremental_facts(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The incremental fact with the file that brought each play, whether a record matched it, and whether it has no user."""
+    rows = incremental_plays(events, records)
+    return rows.select(*SONGPLAY_COLUMNS, "log_file", "matched", (F.col("userId") == F.lit("")).alias("no_user"))
+
+
 def songplays_incremental(events: DataFrame, records: DataFrame) -> DataFrame:
     """The incremental fact: every play, hashed key, unmatched plays kept with NULL ids."""
     return incremental_plays(events, records).select(*SONGPLAY_COLUMNS)
