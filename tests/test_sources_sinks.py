@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.schemas import CONSOLIDATED_COLUMNS
+from starmart.jobs.loads import stage_events_by_paths
+from starmart.operators.quality import json_field_report
+from starmart.schemas import CONSOLIDATED_COLUMNS, EVENT_FIELDS
 from starmart.sinks.files import write_clustered, write_csv_quoted, write_partitioned
 from starmart.sources.extracts import list_files, read_extracts
 from starmart.sources.files import (
@@ -151,3 +153,27 @@ def test_json_paths_staging_and_positions(spark, scratch):
     df = spark.createDataFrame([("a", "b", "c", "d")], "w string, x string, y string, z string")
     assert tuple(project_positions(df, [0, 2, 3], ["first", "third", "fourth"]).first()) == ("a", "c", "d")
 
+
+def test_renamed_and_nested_keys_stage_the_same_rows(spark, scratch):
+    lines = [
+        {"who": {"id": "7", "name": {"first": "Ana"}}, "song.title": "É 'x' ", "secs": 218.5, "when": 1541105830796, "page": "NextSong"},
+        {"who": {"id": "", "Id": "9"}, "secs": None, "when": "1541105830796"},
+        {"who": {"id": "seven"}, "when": "soon", "secs": "long"},
+    ]
+    os.makedirs(f"{scratch}/logs/a")
+    with open(f"{scratch}/logs/a/x.json", "w", encoding="utf-8") as out:
+        out.write("\n".join([*map(json.dumps, lines), "", "no json"]) + "\n")
+    paths = {"userId": "$.who.id", "firstName": "$.who.name.first", "song": "$['song.title']", "length": "$.secs", "ts": "$.when"}
+    staged = stage_events_by_paths(spark, f"{scratch}/logs", f"{scratch}/staged", [paths.get(c, f"$.{c}") for c in EVENT_FIELDS.fieldNames()])
+    again = stage_events_by_paths(spark, f"{scratch}/logs", f"{scratch}/staged")
+    got = sorted((r.userId, r.firstName, r.song, r.length, r.ts and r.ts.microsecond, r.page) for r in staged.where("userId is not null").collect())
+    assert got == [(7, "Ana", "É 'x' ", 219, 796000, "NextSong")]
+    assert staged.count() == 4 and again.count() == 8
+
+
+def test_fields_of_unknown_json(spark):
+    lines = [("b", '{"a": 1, "x": null, "n": {"k": 1.5}}'), ("a", '{"a": 2.0, "t": true}'), ("a", '{"a": 3}'), ("a", '{"a": 4}'), ("c", "[1]"), ("c", "none"), ("c", "{}"), ("c", None)]
+    report = json_field_report({"s": spark.createDataFrame(lines, "file string, value string"), "none": spark.createDataFrame([], "file string, value string")})
+    assert sorted(map(tuple, report.collect())) == [
+        ("s", "a", "double", 1, 1, "a", "a"), ("s", "a", "long", 3, 2, "a", "b"), ("s", "n", "object<k: decimal(2,1)>", 1, 1, "b", "b"), ("s", "t", "boolean", 1, 1, "a", "a"),
+    ]
