@@ -53,6 +53,11 @@ def unmatched_plays(spark, folder):
     return activity.unmatched_plays(_events(spark, folder), _records(spark, folder))
 
 
+def catalog_match_repairs(spark, folder):
+    """Catalog songs meant by played songs that differ in letter case, spacing or a little in length."""
+    return activity.catalog_match_repairs(_events(spark, folder), _records(spark, folder))
+
+
 def late_arriving_events(spark, folder):
     """Per daily log file: lines, lines from earlier days and the largest lateness."""
     return activity.late_arriving_events(_events(spark, folder))

@@ -70,6 +70,13 @@ def travel_star_load(spark, folder):
     )
 
 
+def travel_monthly_load(spark, folder):
+    """Load all monthly extracts into a new travel star as they arrive, and return its fact."""
+    star = TableVersions(spark, work_dir(spark, "travel-monthly"))
+    travel.load_extracts(star, _t(spark, folder, "arrivals"))
+    return star.read("immigration").select(*travel.FACT_COLUMNS)
+
+
 def lookup_tables_load(spark, folder):
     """Consolidate exports, load and query the three lookup tables; return the consolidated rows."""
     return loads.lookup_tables_load(_t(spark, folder, "session_log"), work_dir(spark, "lookup-tables"))

@@ -27,6 +27,11 @@ def arrivals_fact(spark, folder):
     return travel.arrivals_fact(travel.arrivals_staging(_t(spark, folder, "arrivals")))
 
 
+def visitors_present_daily(spark, folder):
+    """Visitors present in each destination state on each day, with that day's arrivals and departures."""
+    return travel.visitors_present_daily(_t(spark, folder, "arrivals"), _t(spark, folder, "state_codes"))
+
+
 def port_codes_split(spark, folder):
     """Port list with the label split into city and state."""
     return travel.port_codes_split(_t(spark, folder, "port_codes"))

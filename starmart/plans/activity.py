@@ -10,7 +10,7 @@ aggregates the events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.time import epoch_ms_to_timestamp
@@ -198,6 +198,28 @@ def unmatched_plays(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def catalog_match_repairs(events: DataFrame, records: DataFrame, seconds: float = 1.0) -> DataFrame:
+    """The catalog song that a played song without an exact match must have meant: same words, nearly the same length.
+
+    Title and artist are compared in lower case with single spaces. Plays are
+    counted before any join, so a hit song is one row there.
+    """
+    p = music.plays(events).where("song is not null and artist is not null and length is not null")
+    played = p.select("song", "artist", "length", "userId", "sessionId", "itemInSession", "ts").distinct()
+    played = played.groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    catalog = records.select("song_id", F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    open_ = played.join(catalog.drop("song_id").distinct(), ["song", "artist", "length"], "left_anti")
+
+    def words(c: str) -> Column:
+        return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
+
+    known = catalog.where("song_id is not null").select("song_id", F.col("length").alias("duration"), words("song").alias("_song"), words("artist").alias("_artist")).distinct()
+    off = F.round(F.abs(F.col("length") - F.col("duration")), 5)
+    near = open_.withColumns({"_song": words("song"), "_artist": words("artist")}).join(known, ["_song", "_artist"]).withColumn("off", off).where(F.col("off") <= seconds)
+    best = near.groupBy("song", "artist", "length").agg(F.min(F.struct("off", "song_id")).alias("best"), F.first("plays").alias("plays"))
+    return best.select("song", "artist", "length", "best.song_id", F.col("best.off").alias("seconds_off"), "plays")
+
+
 def late_arriving_events(events: DataFrame) -> DataFrame:
     """Per daily log file: lines, lines from an earlier day, and the largest lateness in days."""
     file_day = F.to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})", 1))
@@ -499,3 +521,19 @@ j AS (SELECT p.userId, p.sessionId, p.itemInSession, p.ts,
 SELECT songplay_id, count(*) AS rows, count(DISTINCT (userId, sessionId, itemInSession, ts)) AS events
 FROM j GROUP BY songplay_id HAVING count(DISTINCT (userId, sessionId, itemInSession, ts)) > 1
 """
+
+CATALOG_MATCH_REPAIRS_SQL = r"""
+WITH p AS (
+  SELECT song, artist, length, count(DISTINCT (userId, sessionId, itemInSession, ts)) AS plays
+  FROM play_log WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL GROUP BY 1, 2, 3
+), open AS (
+  SELECT * FROM p WHERE NOT EXISTS (SELECT 1 FROM song_records s WHERE s.title = song AND s.artist_name = artist AND s.duration = length)
+), near AS (
+  SELECT song, artist, length, plays, song_id, round(abs(length - duration), 5) AS off
+  FROM open JOIN song_records ON trim(regexp_replace(lower(title), '\s+', ' ', 'g')) = trim(regexp_replace(lower(song), '\s+', ' ', 'g'))
+    AND trim(regexp_replace(lower(artist_name), '\s+', ' ', 'g')) = trim(regexp_replace(lower(artist), '\s+', ' ', 'g'))
+  WHERE song_id IS NOT NULL
+)
+SELECT song, artist, length, song_id, off AS seconds_off, plays FROM near WHERE off <= 1
+QUALIFY row_number() OVER (PARTITION BY song, artist, length ORDER BY off, song_id) = 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.time import epoch_ms_to_timestamp
+from starmart.operators.days import daily_levels
 from starmart.operators.ids import sequence_id
 from starmart.plans import music
 
@@ -50,17 +51,13 @@ def rolling_listeners(daily: DataFrame, days: Sequence[int] = (1, 7, 30)) -> Dat
     """
     upcoming = F.lead("day").over(Window.partitionBy("location", "userId").orderBy("day"))
     ends = [F.least(F.date_add("day", n), F.coalesce(upcoming, F.date_add("day", n))) for n in days]
+    counts = [f"listeners_{n}" for n in days]
     steps = daily.select("location", F.array(
-        F.struct(F.col("day").alias("at"), *[F.lit(1).alias(f"n{n}") for n in days]),
-        *[F.struct(e.alias("at"), *[F.lit(-1 if m == n else 0).alias(f"n{m}") for m in days]) for n, e in zip(days, ends, strict=True)],
+        F.struct(F.col("day").alias("at"), *[F.lit(1).alias(c) for c in counts]),
+        *[F.struct(e.alias("at"), *[F.lit(-1 if c == own else 0).alias(c) for c in counts]) for own, e in zip(counts, ends, strict=True)],
     ).alias("steps")).select("location", F.inline("steps"))
-    changes = steps.groupBy("location", "at").agg(*[F.sum(f"n{n}").alias(f"n{n}") for n in days])
-    by_day = Window.partitionBy("location").orderBy("at")
-    totals = changes.select("location", "at", F.lead("at").over(by_day).alias("until"), *[F.sum(f"n{n}").over(by_day).cast("long").alias(f"listeners_{n}") for n in days])
-    last = daily.agg(F.max("day").alias("last"))
-    held = totals.where(F.col(f"listeners_{max(days)}") > 0).crossJoin(F.broadcast(last)).where("at <= last")
-    each = F.explode(F.sequence("at", F.least(F.date_sub("until", 1), "last")))
-    return held.select(each.alias("day"), "location", *[f"listeners_{n}" for n in days])
+    rows = daily_levels(steps, "location", counts, f"listeners_{max(days)}", last=daily.agg(F.max("day")))
+    return rows.select("day", "location", *counts)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)

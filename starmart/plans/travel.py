@@ -9,14 +9,17 @@ a code list is broadcast to a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.codes import MODE_LABELS, VISA_LABELS, decode
 from starmart.functions.text import SIGNED_INT, split_item
 from starmart.functions.time import sas_date, sas_date_or_null, weekday_number
+from starmart.operators.days import daily_levels
+from starmart.operators.ids import sequence_id
 from starmart.operators.ranking import top_k_per_group
 from starmart.schemas import ARRIVAL_FIELDS
+from starmart.sinks.versions import TableVersions
 
 STAGING_COLUMNS = [
     "passid", "cicid", "i94yr", "i94mon", "i94cit", "i94port", "arrdate", "i94mode", "i94addr",
@@ -35,10 +38,13 @@ def arrivals_staging(arrivals: DataFrame) -> DataFrame:
     The filter runs before the id is assigned: a nondeterministic column
     would otherwise stop the filter from reaching the scan.
     """
-    kept = arrivals.filter(F.col("arrdate").isNotNull()).select(*ARRIVAL_FIELDS)
+    return _staged(arrivals.filter(F.col("arrdate").isNotNull()).select(*ARRIVAL_FIELDS), F.monotonically_increasing_id())
+
+
+def _staged(kept: DataFrame, passid: Column) -> DataFrame:
     dep = F.coalesce(F.col("depdate"), F.lit(0.0))
     return kept.select(
-        F.monotonically_increasing_id().alias("passid"),
+        passid.alias("passid"),
         *[c for c in ARRIVAL_FIELDS if c != "depdate"],
         dep.alias("depdate"),
         sas_date("arrdate").alias("arrivaldate"),
@@ -79,6 +85,43 @@ def arrivals_fact(staging: DataFrame) -> DataFrame:
     )
 
 
+def load_extracts(star: TableVersions, arrivals: DataFrame) -> None:
+    """Add monthly extracts to the arrivals fact and its date table; one delivered again replaces its earlier rows.
+
+    Each ``source_file`` is one part of both tables, partitioned by year and
+    month, and all parts are published together. Other extracts' parts, with
+    their passenger ids, are not touched; new ids go on from the highest one given.
+    """
+    version, tables = star.newest()
+    first = 1 + max((p["last_id"] for p in tables.get("immigration", [])), default=0)
+    kept = arrivals.where("arrdate is not null")
+    staged = sequence_id(kept, "passid", start=first, keep=[*ARRIVAL_FIELDS, "source_file"])
+    extracts = sorted(r[0] for r in arrivals.select("source_file").distinct().collect())
+    changed = {t: [p for p in tables.get(t, []) if p["extract"] not in extracts] for t in ("immigration", "arrival_dates")}
+    last = first + staged.count() - 1
+    for extract in extracts:
+        rows = _staged(staged.where(F.col("source_file") == extract), F.col("passid"))
+        for table, of_rows in (("immigration", arrivals_fact), ("arrival_dates", arrival_dates)):
+            changed[table].append(star.write(table, of_rows(rows), ["passid"], ["year", "month"], extract=extract, last_id=last))
+    star.publish(changed, version)
+    star.remove_replaced()
+
+
+def visitors_present_daily(arrivals: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Visitors in each destination state on each day, from the arrival day through the departure day."""
+    first, last = sas_date("arrdate"), sas_date("depdate")
+    stays = arrivals.where("arrdate is not null and depdate <> 0").select("cicid", F.col("i94addr").alias("addr_code"), first.alias("first"), last.alias("last"))
+    stays = stays.where("first <= last").dropDuplicates(["cicid"])
+
+    def step(at: str, present: int, arrived: int, departed: int) -> Column:
+        return F.struct(F.expr(at).alias("at"), *[F.lit(n).alias(c) for n, c in ((present, "present"), (arrived, "arrived"), (departed, "departed"))])
+
+    steps = stays.select("addr_code", F.inline(F.array(step("first", 1, 1, 0), step("last", 0, 0, 1), step("date_add(last, 1)", -1, 0, 0))))
+    days = daily_levels(steps, "addr_code", ["present"], "present", ["arrived", "departed"])
+    names = state_codes.select(F.col("value").alias("addr_code"), F.col("i94addrl").alias("state_name"))
+    return days.join(names, "addr_code", "left").select("addr_code", "day", "state_name", "present", "arrived", "departed")
+
+
 def port_codes_split(port_codes: DataFrame) -> DataFrame:
     """Port list with the label split on commas into city and state, untrimmed."""
     return port_codes.select(
@@ -307,6 +350,18 @@ SELECT CAST(trunc(cicid) AS BIGINT) AS cic_id, CAST(trunc(i94yr) AS INTEGER) AS
 FROM arrivals WHERE arrdate IS NOT NULL
 """
 
+VISITORS_PRESENT_DAILY_SQL = f"""
+WITH stays AS (
+  SELECT DISTINCT cicid, i94addr AS addr_code, {_SAS_DATE.format(c='arrdate')} AS first, {_SAS_DATE.format(c='depdate')} AS last
+  FROM arrivals WHERE arrdate IS NOT NULL AND depdate <> 0
+), days AS (
+  SELECT addr_code, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day, first, last FROM stays WHERE first <= last
+)
+SELECT addr_code, day, any_value(i94addrl) AS state_name, count(*) AS present, count(*) FILTER (day = first) AS arrived,
+       count(*) FILTER (day = last) AS departed
+FROM days LEFT JOIN state_codes ON value = addr_code GROUP BY 1, 2
+"""
+
 PORT_CODES_SPLIT_SQL = """
 SELECT value AS port_code, i94prtl AS port_city, string_split(i94prtl, ',')[1] AS city,
        CASE WHEN len(string_split(i94prtl, ',')) >= 2 THEN string_split(i94prtl, ',')[2] END AS state

@@ -26,14 +26,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_observed(df: DataFrame, path: str, required: Sequence[str] = (), mode: str = "errorifexists") -> dict:
-    """Write plain Parquet and return what passed by: ``rows``, and ``nulls`` of each ``required`` column.
+def write_observed(df: DataFrame, path: str, required: Sequence[str] = (), mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> dict:
+    """Write Parquet and return what passed by: ``rows``, and ``nulls`` of each ``required`` column.
 
     The counts are taken while the rows are written, so no table is read again for its checks.
     """
     seen = Observation()
     counts = [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(required)]
-    df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).write.mode(mode).parquet(path)
+    laid_out = df.hint("rebalance", *partition_by) if partition_by else df
+    laid_out.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).write.mode(mode).partitionBy(*partition_by).parquet(path)
     found = seen.get
     return {"rows": found.get("rows", 0), "nulls": {c: found.get(f"null_{i}", 0) for i, c in enumerate(required)}}
 
