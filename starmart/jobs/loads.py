@@ -22,9 +22,10 @@ def _t(spark, folder, name):
     return read_raw(spark, folder, name)
 
 
-def keyed_star_load(spark, folder):
-    """Write the keyed star (five tables, checked keys) and return its fact as stored."""
-    return loads.keyed_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "keyed-star"))
+def keyed_star_load(spark, folder, strict=False):
+    """Write the keyed star (five tables, checked keys) and return its fact as stored; ``strict`` stops on any NULL in a required column."""
+    events, records = _t(spark, folder, "play_log"), _t(spark, folder, "song_records")
+    return loads.keyed_star_load(events, records, work_dir(spark, "keyed-star"), enforce_required=strict)
 
 
 def keyed_star_daily_load(spark, folder):
@@ -52,14 +53,21 @@ def _stored(star, table, schema):
     return star.spark.createDataFrame([], schema) if rows is None else rows
 
 
-def warehouse_star_load(spark, folder):
-    """Stage, build and write the warehouse star and return its fact as stored."""
-    return loads.warehouse_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "warehouse-star"))
+def warehouse_star_load(spark, folder, buckets=8, strict=False):
+    """Stage, build and write the warehouse star and return its fact as stored.
 
+    ``buckets`` is the number of tasks that join songs and artists: raise it
+    with the catalog. ``strict`` stops the load on an empty table, a NULL or
+    repeated key, or a NULL in a required column.
+    """
+    events, records = _t(spark, folder, "play_log"), _t(spark, folder, "song_records")
+    return loads.warehouse_star_load(events, records, work_dir(spark, "warehouse-star"), buckets, strict)
 
-def lake_star_load(spark, folder):
-    """Write the lake star as partitioned Parquet and return its fact as stored."""
-    return loads.lake_star_load(_t(spark, folder, "play_log"), _t(spark, folder, "song_records"), work_dir(spark, "lake-star"))
+
+def lake_star_load(spark, folder, song_tasks=64):
+    """Write the lake star as partitioned Parquet and return its fact as stored; ``song_tasks`` create the many song folders."""
+    events, records = _t(spark, folder, "play_log"), _t(spark, folder, "song_records")
+    return loads.lake_star_load(events, records, work_dir(spark, "lake-star"), song_tasks=song_tasks)
 
 
 def travel_star_load(spark, folder):
@@ -126,14 +134,14 @@ def staging_songs_typed(spark, folder):
     return spark.read.parquet(f"{out}/staged")
 
 
-def song_artist_catalog(spark, folder):
-    """Songs and artists stored bucketed and sorted by artist_id, joined without a shuffle."""
+def song_artist_catalog(spark, folder, buckets=8):
+    """Songs and artists stored in ``buckets`` by artist_id and sorted, joined without a shuffle by as many tasks."""
     records = _t(spark, folder, "song_records")
     out = work_dir(spark, "catalog")
     suffix = out.rsplit("-", 1)[-1]
     songs_t, artists_t = f"catalog_songs_{suffix}", f"catalog_artists_{suffix}"
-    write_bucketed(music.songs_keyed(records), songs_t, ["artist_id"], 8, path=f"{out}/songs")
-    write_bucketed(music.artists_keyed(records), artists_t, ["artist_id"], 8, path=f"{out}/artists")
+    write_bucketed(music.songs_keyed(records), songs_t, ["artist_id"], buckets, path=f"{out}/songs")
+    write_bucketed(music.artists_keyed(records), artists_t, ["artist_id"], buckets, path=f"{out}/artists")
     return music.song_artist_catalog(spark.table(songs_t), spark.table(artists_t))
 
 

@@ -61,13 +61,3 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, payload: S
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
     return first_last_per_key(df, keys, order, last=payload)
-
-
-def first_value(order: Sequence, value) -> Column:
-    """Aggregate: ``value`` of the first row in ``order`` (use inside ``agg``)."""
-    return F.min(F.struct(*[_c(c).alias(f"_o{i}") for i, c in enumerate(order)], _c(value).alias("_v")))["_v"]
-
-
-def last_value(order: Sequence, value) -> Column:
-    """Aggregate: ``value`` of the last row in ``order`` (use inside ``agg``)."""
-    return F.max(F.struct(*[_c(c).alias(f"_o{i}") for i, c in enumerate(order)], _c(value).alias("_v")))["_v"]

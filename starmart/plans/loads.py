@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.ids import sequence_id
 from starmart.operators.merge import insert_ignore, upsert_columns
 from starmart.operators.quality import enforce, key_report, null_count_report
 from starmart.plans import lookup, music, travel
@@ -25,9 +26,9 @@ from starmart.sinks.files import (
     write_bucketed,
     write_clustered,
     write_csv_quoted,
+    write_observed,
     write_parquet,
     write_partitioned,
-    write_sorted,
 )
 from starmart.sources.files import read_csv
 
@@ -64,6 +65,10 @@ WAREHOUSE_KEYS = {
 }
 
 
+#: Distinct keys that the Bloom filter of one row group of a lookup table is made for.
+LOOKUP_VALUES = 100_000
+
+
 def _path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
@@ -97,11 +102,10 @@ def keyed_star_load(
     latest level. The fact is rebuilt from all input lines, so rerunning on
     the same files leaves every table unchanged.
 
-    The checks run on the stored tables (cheap, column-pruned scans instead
-    of recomputing each table): a NULL or repeated primary key raises
+    A NULL or repeated primary key in a stored table raises
     ``QualityGateError`` and the load is not accepted. NULLs in the other
-    required columns are counted into ``_required_nulls``; with
-    ``enforce_required`` they stop the load too. An accepted load is marked
+    required columns are counted while the tables are written, into
+    ``_required_nulls``; with ``enforce_required`` they stop the load too. An accepted load is marked
     by a ``_loaded`` folder; only marked folders should be read or passed as
     ``previous``.
     """
@@ -113,10 +117,9 @@ def keyed_star_load(
         tables["artists"] = insert_ignore(stored["artists"], tables["artists"].withColumn("_o", F.lit(0)), ["artist_id"], ["_o"])
         tables["time"] = insert_ignore(stored["time"], tables["time"].withColumn("_o", F.lit(0)), ["start_time"], ["_o"])
         tables["users"] = upsert_columns(stored["users"], tables["users"].withColumn("_o", F.lit(0)), ["user_id"], ["level"], ["_o"])
-    for name, df in tables.items():
-        write_parquet(df, _path(out, name))
+    seen = {name: write_observed(df, _path(out, name), KEYED_REQUIRED[name]) for name, df in tables.items()}
     written = {name: spark.read.parquet(_path(out, name)) for name in tables}
-    write_parquet(required_columns_report(written), _path(out, "_required_nulls"))
+    write_parquet(_null_rows(spark, seen), _path(out, "_required_nulls"))
     if enforce_required:
         enforce(spark.read.parquet(_path(out, "_required_nulls")), "required columns")
     enforce(key_report(written, KEYED_KEYS, require_rows=False), "primary keys")
@@ -124,6 +127,12 @@ def keyed_star_load(
     return written["songplays"].select(*music.SONGPLAY_COLUMNS)
 
 
+def _null_rows(spark: SparkSession, seen: Mapping[str, Mapping]) -> DataFrame:
+    """What ``write_observed`` counted, as one row per table and required column."""
+    rows = [(table, column, n) for table, counts in seen.items() for column, n in counts["nulls"].items()]
+    return spark.createDataFrame(rows, "table_name string, column_name string, null_rows long").coalesce(1)
+
+
 def mark_loaded(spark, out: str) -> None:
     """Mark an output folder as an accepted load."""
     spark.createDataFrame([(out,)], "folder string").write.mode("overwrite").json(_path(out, "_loaded"))
@@ -151,9 +160,7 @@ def warehouse_star_tables(staged_events: DataFrame, staged_songs: DataFrame) ->
         F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
     ).distinct()
-    from starmart.operators.ids import sequence_id
-
-    songplays = sequence_id(distinct_plays, "songplay_id").select(*music.SONGPLAY_COLUMNS)
+    songplays = sequence_id(distinct_plays, "songplay_id", order=["start_time"]).select(*music.SONGPLAY_COLUMNS)
     return {"users": users, "songs": songs, "artists": artists, "songplays": songplays}
 
 
@@ -172,22 +179,26 @@ def warehouse_star_load(events: DataFrame, records: DataFrame, out: str, buckets
     spark = events.sparkSession
     write_parquet(music.rejected_song_records(records), _path(out, "staging_songs_rejected"))
     write_parquet(music.staging_events_typed(events), _path(out, "staging_events"), mode="append")
-    write_parquet(music.staging_songs_typed(records), _path(out, "staging_songs"), mode="append")
+    seen = {"staging_songs": write_observed(music.staging_songs_typed(records), _path(out, "staging_songs"), WAREHOUSE_REQUIRED["staging_songs"], mode="append")}
     staged_events = spark.read.parquet(_path(out, "staging_events"))
     staged_songs = spark.read.parquet(_path(out, "staging_songs"))
     tables = warehouse_star_tables(staged_events, staged_songs)
-    fact_path = write_sorted(tables["songplays"], _path(out, "songplays"), ["start_time"])
-    fact = spark.read.parquet(fact_path)
-    tables["songplays"] = fact
+
+    def write(name: str, rows: DataFrame) -> None:
+        seen[name] = write_observed(rows, _path(out, name), WAREHOUSE_REQUIRED[name])
+
+    # plays are numbered in start_time order, so sorting each task's rows is enough
+    write("songplays", tables["songplays"].sortWithinPartitions("start_time"))
+    fact = spark.read.parquet(_path(out, "songplays"))
     tables["time"] = music.time_from_fact(fact)
-    write_sorted(tables["time"], _path(out, "time"), ["start_time"])
-    write_sorted(tables["users"], _path(out, "users"), ["user_id"])
+    write("time", tables["time"].sortWithinPartitions("start_time"))
+    write("users", tables["users"].repartitionByRange("user_id").sortWithinPartitions("user_id"))
     suffix = out.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
     write_bucketed(tables["songs"], f"songs_{suffix}", ["artist_id"], buckets, path=_path(out, "songs"), sort=["song_id"])
     write_bucketed(tables["artists"], f"artists_{suffix}", ["artist_id"], buckets, path=_path(out, "artists"))
     stored = {name: spark.read.parquet(_path(out, name)) for name in tables}
-    report = null_count_report({**stored, "staging_songs": staged_songs}, WAREHOUSE_REQUIRED)
-    write_parquet(report, _path(out, "_required_nulls"))
+    catalog = null_count_report(stored, {t: WAREHOUSE_REQUIRED[t] for t in ("songs", "artists")})
+    write_parquet(_null_rows(spark, seen).unionByName(catalog), _path(out, "_required_nulls"))
     if strict:
         enforce(star_quality_gate(stored), "warehouse star")
         enforce(spark.read.parquet(_path(out, "_required_nulls")), "required columns")
@@ -277,8 +288,8 @@ def lookup_tables_load(
     by_user = lookup.plays_by_user_session(stored)
     by_song = lookup.listeners_by_song(stored)
     write_clustered(by_session, _path(out, "plays_by_session"), ["sessionId"], ["itemInSession"])
-    write_clustered(by_user, _path(out, "plays_by_user_session"), ["userid", "sessionId"], [F.desc("itemInSession")])
-    write_clustered(by_song, _path(out, "listeners_by_song"), ["song"], ["userid"])
+    write_clustered(by_user, _path(out, "plays_by_user_session"), ["userid", "sessionId"], [F.desc("itemInSession")], lookup={"sessionId": LOOKUP_VALUES})
+    write_clustered(by_song, _path(out, "listeners_by_song"), ["song"], ["userid"], lookup={"song": LOOKUP_VALUES, "userid": LOOKUP_VALUES})
     t1 = spark.read.parquet(_path(out, "plays_by_session"))
     t2 = spark.read.parquet(_path(out, "plays_by_user_session"))
     t3 = spark.read.parquet(_path(out, "listeners_by_song"))

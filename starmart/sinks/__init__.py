@@ -4,21 +4,25 @@ from starmart.sinks.files import (
     write_bucketed,
     write_clustered,
     write_csv_quoted,
+    write_observed,
     write_parquet,
     write_partitioned,
-    write_sorted,
 )
-from starmart.sinks.tables import load_dimension, load_fact, load_from_sql, reset_schema
+from starmart.sinks.tables import load_dimension, load_fact, load_from_sql, reload_behind_view, reset_schema
+from starmart.sinks.versions import TableVersions, VersionConflict
 
 __all__ = [
     "write_bucketed",
     "write_clustered",
     "write_csv_quoted",
+    "write_observed",
     "write_parquet",
     "write_partitioned",
-    "write_sorted",
     "load_dimension",
     "load_fact",
     "load_from_sql",
+    "reload_behind_view",
     "reset_schema",
+    "TableVersions",
+    "VersionConflict",
 ]

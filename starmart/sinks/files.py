@@ -13,7 +13,7 @@ Default mode is ``errorifexists``: an existing output folder is refused.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,15 +58,21 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, key: Sequence[str], order: Sequence[Column | str] = (), mode: str = "errorifexists") -> str:
-    """Rows range-partitioned and sorted by ``key``, then ``order``: a hot key's rows go on in the next file."""
-    df.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order).write.mode(mode).parquet(path)
-    return path
-
+def write_clustered(
+    df: DataFrame, path: str, key: Sequence[str], order: Sequence[Column | str] = (), mode: str = "errorifexists", lookup: Mapping[str, int] | None = None
+) -> str:
+    """Rows range-partitioned and sorted by ``key``, then ``order``: a hot key's rows go on in the next file.
 
-def write_sorted(df: DataFrame, path: str, key: Sequence[str], mode: str = "errorifexists") -> str:
-    """Rows stored in ``key`` order across and within files."""
-    return write_clustered(df, path, key, (), mode)
+    ``lookup`` names columns that are looked up by value, with the distinct
+    values expected in a row group: each row group gets a Bloom filter for them,
+    and a lookup skips those that can't hold the value. Sorting alone does that
+    for the first key only.
+    """
+    writer = df.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order).write.mode(mode)
+    for column, values in (lookup or {}).items():
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(f"parquet.bloom.filter.expected.ndv#{column}", str(values))
+    writer.parquet(path)
+    return path
 
 
 def write_bucketed(df: DataFrame, table: str, key: Sequence[str], buckets: int, path: str | None = None, mode: str = "errorifexists", sort: Sequence[str] | None = None) -> str:

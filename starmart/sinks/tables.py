@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sinks.versions import TableVersions
+
 
 def reset_schema(spark: SparkSession, database: str, ddl: Mapping[str, str] | None = None, location: str | None = None) -> None:
     """Drop and recreate ``database`` and create its tables from ``ddl`` (name -> column list)."""
@@ -48,6 +50,21 @@ def load_dimension(df: DataFrame, table: str, mode: str = "insert-delete", path:
         writer.saveAsTable(table)
 
 
+def reload_behind_view(df: DataFrame, view: str, root: str, required: Sequence[str] = ()) -> dict:
+    """Reload a table that is read through ``view``: its rows are written aside, then the view switches to them.
+
+    Until the switch, and after a stop at any earlier point, the view shows the
+    rows of the load before. ``df`` may read the view. ``root`` keeps the
+    versions; replaced ones go with ``TableVersions.remove_replaced``. Returns the
+    new rows' folder and what was counted while they were written.
+    """
+    versions = TableVersions(df.sparkSession, root)
+    part = versions.write("rows", df, required)
+    versions.publish({"rows": [part]}, versions.newest()[0])
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{part['folder']}`")
+    return part
+
+
 def load_from_sql(
     spark: SparkSession,
     query: str,
