@@ -202,31 +202,32 @@ sp AS (SELECT DISTINCT make_timestamp(p.ts * 1000) AS start_time,
               p.level, s.song_id, s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
        FROM play_log p JOIN songs s ON p.song = s.title AND CAST(p.length AS DECIMAL(18,0)) = s.duration
        WHERE p.page = 'NextSong' AND s.artist_id IN (SELECT artist_id FROM artist_ids)),
-t AS (SELECT start_time, hour(start_time) AS hour, year(start_time) AS year FROM sp),
 u AS (SELECT DISTINCT CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
       FROM play_log WHERE page = 'NextSong' AND regexp_full_match(userId, '-?[0-9]+'))
 """
 
 
-def _warehouse_top_users_sql(level: str, year: int = DEFAULT_YEAR) -> str:
-    return _WAREHOUSE_STAR_SQL + f"""
-SELECT user_id, username, year, hour_sum FROM (
-  SELECT DISTINCT u.user_id, u.first_name || ' ' || u.last_name AS username, CAST(t.year AS INTEGER) AS year,
-         CAST(sum(t.hour) AS BIGINT) AS hour_sum
-  FROM sp JOIN t ON sp.start_time = t.start_time JOIN u ON sp.user_id = u.user_id
-  WHERE sp.level = '{level}' AND t.year = {year}
-  GROUP BY t.year, u.user_id, username)
-ORDER BY hour_sum DESC, user_id, username NULLS LAST LIMIT 10
+# A play's hour counts once for every fact row of the same start_time, as the time table repeats it so often.
+_WAREHOUSE_HOURS_SQL = _WAREHOUSE_STAR_SQL.rstrip() + f""",
+hours AS (SELECT user_id, location, level, hour(start_time) * count(*) OVER (PARTITION BY start_time) AS hours
+          FROM sp QUALIFY year(start_time) = {DEFAULT_YEAR})
 """
 
 
-def _warehouse_top_locations_sql(level: str, year: int = DEFAULT_YEAR, with_year: bool = True) -> str:
-    year_col = "CAST(t.year AS INTEGER) AS year, " if with_year else ""
-    return _WAREHOUSE_STAR_SQL + f"""
-SELECT sp.location, {year_col}CAST(sum(t.hour) AS BIGINT) AS hour_sum
-FROM sp JOIN t ON sp.start_time = t.start_time
-WHERE sp.level = '{level}' AND t.year = {year}
-GROUP BY t.year, sp.location ORDER BY hour_sum DESC, sp.location ASC NULLS LAST LIMIT 10
+def _warehouse_top_users_sql(level: str) -> str:
+    """Every variant of a listener in the users table counts the listener's hours again."""
+    return _WAREHOUSE_HOURS_SQL + f""",
+names AS (SELECT user_id, first_name || ' ' || last_name AS username, count(*) AS variants FROM u GROUP BY ALL),
+listened AS (SELECT user_id, sum(hours) AS hours FROM hours WHERE level = '{level}' GROUP BY user_id)
+SELECT user_id, username, {DEFAULT_YEAR} AS year, CAST(hours * variants AS BIGINT) AS hour_sum
+FROM listened JOIN names USING (user_id) ORDER BY hour_sum DESC, user_id, username NULLS LAST LIMIT 10
+"""
+
+
+def _warehouse_top_locations_sql(level: str, year_column: str = f"{DEFAULT_YEAR} AS year, ") -> str:
+    return _WAREHOUSE_HOURS_SQL + f"""
+SELECT location, {year_column}CAST(sum(hours) AS BIGINT) AS hour_sum FROM hours WHERE level = '{level}'
+GROUP BY location ORDER BY hour_sum DESC, location NULLS LAST LIMIT 10
 """
 
 
@@ -240,6 +241,6 @@ GROUP BY location ORDER BY usercount DESC, location ASC NULLS LAST LIMIT 5
 TOP_FREE_USERS_WAREHOUSE_SQL = _warehouse_top_users_sql("free")
 TOP_PAID_USERS_WAREHOUSE_SQL = _warehouse_top_users_sql("paid")
 TOP_PAID_LOCATIONS_WAREHOUSE_SQL = _warehouse_top_locations_sql("paid")
-TOP_FREE_LOCATIONS_WAREHOUSE_SQL = _warehouse_top_locations_sql("free", with_year=False)
+TOP_FREE_LOCATIONS_WAREHOUSE_SQL = _warehouse_top_locations_sql("free", "")
 FREE_USERS_BY_LOCATION_WAREHOUSE_SQL = _warehouse_users_by_location_sql("free")
 PAID_USERS_BY_LOCATION_WAREHOUSE_SQL = _warehouse_users_by_location_sql("paid")
