@@ -24,14 +24,15 @@ _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
 _IBAN_LEAST = 15
 _DIGIT = re.compile("[0-9]")
 
-#: Words that make a kind likelier when they stand shortly before or after a span.
+#: Whole words that make a kind likelier when they stand shortly before or after a span.
 CONTEXT = {
-    "email": ("mail", "contact", "write"),
+    "email": ("mail", "email", "contact", "write"),
     "ip": ("ip", "address", "host", "server"),
     "card": ("card", "visa", "credit", "payment"),
     "phone": ("phone", "tel", "call", "mobile"),
     "iban": ("iban", "account", "bank"),
 }
+_CONTEXT = {kind: re.compile(rf"(?i)\b(?:{'|'.join(words)})\b") for kind, words in CONTEXT.items()}
 #: Score of a confirmed span without such a word: kinds with a strong check start higher.
 SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9}
 _NEAR = 40
@@ -94,8 +95,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def _score(text: str, kind: str, start: int, stop: int) -> float:
-    near = (text[max(0, start - _NEAR) : start] + " " + text[stop : stop + _NEAR]).lower()
-    return round(SCORE[kind] + (0.1 if any(w in near for w in CONTEXT[kind]) else 0), 2)
+    """The kind's own score, and a tenth more beside a word that names it."""
+    before, after = max(0, start - _NEAR), min(len(text), stop + _NEAR)
+    named = _CONTEXT[kind].search(text, before, start) or _CONTEXT[kind].search(text, stop, after)
+    return round(SCORE[kind] + (0.1 if named else 0), 2)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -115,22 +118,28 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return kept.mapInArrow(scan, T.StructType([*kept.schema.fields, T.StructField("personal", SPANS)]))
 
 
-def redact(text: str | None) -> str | None:
-    """The text with each span replaced by its kind in brackets; overlapping spans are replaced as one."""
+def redact(text: str | None, least: float = 0.0) -> str | None:
+    """The text with each span that scores ``least`` or more replaced by its kind in brackets; overlapping spans are replaced as one."""
     out, free = [], 0
     for kind, start, stop in find_spans(text):
+        if least and _score(text, kind, start, stop) < least:
+            continue
         if start >= free:
             out += [text[free:start], f"[{kind}]"]
         free = max(free, stop)
     return "".join([*out, text[free:]]) if out else text
 
 
-def redact_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with personal data in ``text`` replaced by its kind; rows, columns and all other text stay."""
+def redact_personal_data(documents: DataFrame, least: float = 0.0) -> DataFrame:
+    """``documents`` with personal data in ``text`` replaced by its kind; rows, columns and all other text stay.
+
+    With ``least``, spans that score lower stay too: 0.7 spares bare addresses
+    and telephone numbers without a word nearby that names them.
+    """
 
     def mask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([redact(t.as_py()) for t in batch.column("text")], pa.string())
+            texts = pa.array([redact(t.as_py(), least) for t in batch.column("text")], pa.string())
             yield pa.RecordBatch.from_arrays([texts if n == "text" else c for n, c in zip(batch.schema.names, batch.columns, strict=True)], batch.schema.names)
 
     return documents.mapInArrow(mask, documents.schema)

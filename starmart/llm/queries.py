@@ -54,14 +54,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def _span_report(found: DataFrame, column: str, base: tuple[str, ...]) -> DataFrame:
-    """Counts of the ``base`` kinds, a digest of their spans, and all spans."""
+def _span_report(found: DataFrame, column: str, base: tuple[str, ...], *more: Column) -> DataFrame:
+    """Counts of the ``base`` kinds, a digest of their spans, all spans, and ``more`` columns."""
 
     def of(*kinds: str) -> Column:
         return F.filter(column, lambda s: s["kind"].isin(*kinds))
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
-    return found.select("doc_id", *counts, F.sha2(_listed(of(*base)), 256).alias("base_sha256"), _listed(F.col(column)).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_listed(of(*base)), 256).alias("base_sha256"), _listed(F.col(column)).alias("spans"), *more)
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +70,9 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in each document."""
-    return _span_report(find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")), "personal", ("email", "ip", "card", "phone"))
+    """Personal data in each document, and how sure each span is."""
+    scores = F.array_join(F.transform("personal", lambda s: s["score"].cast("string")), ",").alias("scores")
+    return _span_report(find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")), "personal", ("email", "ip", "card", "phone"), scores)
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

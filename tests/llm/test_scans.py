@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_passages, remove_contaminated, with_contamination
 from starmart.llm.nearest import nearest_neighbours
-from starmart.llm.personal_data import KINDS, find_personal_data, find_spans, luhn, mod97, redact
+from starmart.llm.personal_data import KINDS, _score, find_personal_data, find_spans, luhn, mod97, redact
 from starmart.llm.quality import fit_quality, keep_good, score_quality
-from starmart.llm.secret_scan import find_secrets, trigram_query
+from starmart.llm.secret_scan import Rule, find_secrets, trigram_query
 from tests.llm.made import documents, odd_texts, prose
 
 
@@ -45,6 +46,24 @@ def test_secrets(spark):
     assert Counter((r.doc_id, r.text, tuple(tuple(s) for s in r.secrets if s.kind in SECRETS)) for r in got) == Counter((i, t, by_hand(t)) for i, t in texts)
 
 
+def test_a_hundred_rules(spark):
+    rules = tuple(Rule(f"k{i}", f"key{i:03d}x=[a-z]+") for i in range(100))
+    texts = [(i, f"{'a ' * i}key{i:03d}x=abc; key{(i * 7) % 100:03d}x=d") for i in range(100)] + [(None, None)]
+    got = find_secrets(documents(spark, texts), rules).collect()
+    want = {i: sorted({(f"k{int(m[1])}", m.start(), m.end()) for m in re.finditer(r"key(\d+)x=[a-z]+", t)}) for i, t in texts if t}
+    assert {r.doc_id: sorted(map(tuple, r.secrets)) for r in got if r.doc_id is not None} == want and len(got) == 101
+
+
+def test_many_matches_in_one_text(spark):
+    seconds = {}
+    for count in (1_000, 10_000, 100_000):
+        began = time.monotonic()
+        spans = find_secrets(documents(spark, [(1, "é token=abcdef " * count)])).first().secrets
+        seconds[count] = time.monotonic() - began
+        assert [s.start for s in spans] == list(range(2, 15 * count, 15)) and {s.stop - s.start for s in spans} == {12}
+    assert seconds[100_000] < 30 * max(seconds[10_000], 0.3)
+
+
 def test_trigrams_that_a_rule_needs():
     assert trigram_query("(?:key|tok)en=[a-z]+") == [[frozenset({"key", "eye", "yen", "en="}), frozenset({"tok", "oke", "ken", "en="})]]
     assert trigram_query("[0-9a-f]{24,}") == []
@@ -72,6 +91,14 @@ def test_personal_data_in_rows(spark):
     assert redact("to x@y.example, +44 20 7946 0018") == "to [email], [phone]" and redact(None) is None
 
 
+def test_context_is_whole_words():
+    # made-up numbers
+    for text, sure in (("tel +44 20 7946 0018", 0.7), ("hotel +44 20 7946 0018", 0.6), ("+44 20 7946 0018 mobile", 0.7), ("+44 20 7946 0018 mobiles", 0.6)):
+        span = next(s for s in find_spans(text) if s[0] == "phone")
+        assert _score(text, *span) == sure
+        assert redact(text, 0.7) == (text if sure < 0.7 else redact(text))
+
+
 def test_account_numbers_beside_capitals():
     # made-up texts around the usual specimen numbers
     first, second = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
