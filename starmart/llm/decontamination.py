@@ -1,27 +1,37 @@
-"""Benchmark passages in training text, found with a suffix automaton of all items.
+"""Benchmark passages in training text, found with suffix automata of the items.
 
-The automaton holds every word sequence of the items. Streaming a text through
+An automaton holds every word sequence of its items. Streaming a text through
 it gives, at each word, the longest sequence ending there that some item also
 has; where that reaches the window length, the words belong to a known passage.
+
+A benchmark of any size is dealt over automata that tasks build. One pass over
+the texts finds the stretches worth streaming: those whose every few words also
+stand in an item, by a bitmap of fixed size. Only these travel to the automata.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.words import rows_where, slices, word_lists
+from starmart.llm.words import WordCodes, coded, mixed, ngram_codes, row_key, rows_where, slices, word_lists
+from starmart.session import materialize
 
 #: ASCII capitals become small letters; other ASCII than letters and digits parts words.
 _FOLD = bytes(ord(chr(i).lower()) if i >= 128 or chr(i) in string.ascii_letters + string.digits else 32 for i in range(128)) + bytes(range(128, 256))
-#: Words of benchmark items in one automaton; a larger benchmark takes several passes over the texts.
+_PARTING = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Words of benchmark items in one automaton.
 BLOCK_WORDS = 100_000
+#: Words of text that one task streams through an automaton.
+SHARE_WORDS = 500_000
+_GRAM = 4  # words looked up together in the bitmap
+_BITS = 27  # the bitmap has 2**_BITS bits: 16 MB
+_BUCKET = 1 << 15  # bits in a row of Spark's bitmap aggregate
 
 
 def folded(text: bytes) -> bytes:
@@ -41,15 +51,6 @@ class ItemAutomaton:
             for w in words:
                 last = self._extend(last, w)
         self._owners(items)
-        self.least = min((min(len(w), window) for w in items if w), default=window)
-        self.ids = {w: i + 1 for i, w in enumerate({w for words in items for w in words})}
-        pairs = np.array([(self.ids[a], self.ids[b]) for words in items for a, b in zip(words, words[1:], strict=False)] or [(0, 0)], np.uint64)
-        self.pairs = np.zeros(1 << 22, bool)
-        self.pairs[self._slot(pairs[:, 0], pairs[:, 1])] = True
-
-    @staticmethod
-    def _slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return ((a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(42)
 
     def _state(self, length: int, link: int, onward: dict) -> int:
         self.next.append(onward)
@@ -104,8 +105,6 @@ class ItemAutomaton:
                 have = self.length[at]
             if w in self.next[at]:
                 at, have = self.next[at][w], have + 1
-            if have < self.least:
-                continue
             for size in self.sizes:
                 if size <= have:
                     state = at
@@ -116,40 +115,129 @@ class ItemAutomaton:
                         mark[i] -= 1
                         found |= self.owner[state, size]
 
-    def stretches(self, texts: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
-        """Text number, first and last word of the stretches where a window may be: all pairs there are known."""
-        ends = np.cumsum([len(t) for t in texts])
-        ids = np.fromiter((i for t in texts for i in map(self.ids.get, t, repeat(0))), np.uint64, int(ends[-1]) if len(ends) else 0)
-        if not len(ids):
-            return
-        joined = np.zeros(len(ids) + 1, bool)
-        joined[1:-1] = self.pairs[self._slot(ids[:-1], ids[1:])] & (ids[:-1] > 0) & (ids[1:] > 0)
-        joined[ends] = joined[0] = False
-        # a stretch is a maximal run of words, each joined to the one before
-        starts = np.flatnonzero(~joined[:-1])
-        lengths = np.diff(np.append(starts, len(ids)))
-        for start, size in zip(starts[keep := lengths >= self.least], lengths[keep], strict=True):
-            if ids[start]:
-                text = int(np.searchsorted(ends, start, side="right"))
-                base = int(ends[text]) - len(texts[text])
-                yield text, int(start) - base, int(start) - base + int(size)
-
-
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, list[bytes]]]]:
-    """Items with words, in blocks of about ``BLOCK_WORDS`` words."""
-    block, size = [], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        if words := folded((row["text"] or "").encode()).split():
-            block.append((row["item_id"], words))
-            size += len(words)
-            if size >= BLOCK_WORDS:
-                yield block
-                block, size = [], 0
-    if block or not size:
-        yield block
-
-
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+
+def _slots(flat: np.ndarray, size: int) -> np.ndarray:
+    """For the few words from each position on: their bit among those of windows of ``size`` words."""
+    return (mixed(ngram_codes(flat, min(size, _GRAM)) + np.uint64(size)) >> np.uint64(64 - _BITS)).astype(np.int64)
+
+
+def _items(benchmark: DataFrame, window: int, block_words: int) -> DataFrame:
+    """Items with words, long ones in pieces that share all but one word of a window, and the bits of their words."""
+    item = benchmark.schema["item_id"].dataType.simpleString()
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in slices(batches):
+            rows, pieces = [], []
+            for i, words in enumerate(word_lists(batch.column("text"), folded)):
+                for at in range(0, max(1, len(words) - window + 1) if words else 0, block_words):
+                    rows.append(i)
+                    pieces.append(words[at : at + block_words + window - 1])
+            sizes = [min(len(p), window) for p in pieces]
+            bits = [_slots(coded([p], codes)[0], size) for p, size in zip(pieces, sizes, strict=True)]
+            columns = [batch.column("item_id").take(pa.array(rows, pa.int64())), pa.array([b" ".join(p) for p in pieces], pa.binary()), pa.array([len(p) for p in pieces], pa.int64()), pa.array(sizes, pa.int32()), pa.array(bits, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "words", "n_words", "size", "bits"])
+
+    return benchmark.select("item_id", "text").mapInArrow(cut, f"item_id {item}, words binary, n_words long, size int, bits array<long>")
+
+
+def _bitmap(items: DataFrame) -> np.ndarray:
+    """All bits of the items, in bytes; never more than 2**_BITS bits reach the driver."""
+    bit = F.col("bit") + 1
+    rows = items.select(F.explode("bits").alias("bit")).groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(((1 << _BITS) // _BUCKET, _BUCKET // 8), np.uint8)
+    for row in rows.toLocalIterator():
+        out[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def _covered(flat: np.ndarray, ends: np.ndarray, sizes: list[int], bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of the stretches, each in one text, that windows may cover."""
+    change = np.zeros(len(flat) + 1, np.int32)
+    for size in sizes:
+        slots = _slots(flat, size)
+        known = np.concatenate([[0], np.cumsum(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1, dtype=np.int64)])
+        need = size - min(size, _GRAM) + 1
+        at = np.flatnonzero(known[need:] - known[:-need] == need)
+        at = at[np.searchsorted(ends, at, side="right") == np.searchsorted(ends, at + size - 1, side="right")]
+        change[at] += 1
+        change[at + size] -= 1
+    hit = np.cumsum(change[:-1]) > 0
+    joined = np.zeros(len(flat) + 1, bool)
+    joined[1:-1] = hit[1:] & hit[:-1]
+    joined[ends] = joined[0] = False
+    return np.flatnonzero(hit & ~joined[:-1]), np.flatnonzero(hit & ~joined[1:]) + 1
+
+
+def _stretches_with(shared):
+    def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap, sizes = shared.value
+        codes = WordCodes()
+        for batch in slices(batches):
+            texts = word_lists(batch.column("text"), folded)
+            flat, ends = coded(texts, codes)
+            if not len(flat):
+                continue
+            starts, stops = _covered(flat, ends, sizes, bitmap)
+            rows = np.searchsorted(ends, starts, side="right")
+            begin = starts - (ends[rows] - [len(texts[r]) for r in rows])
+            words = [b" ".join(texts[r][a : a + n]) for r, a, n in zip(rows, begin, stops - starts, strict=True)]
+            keys = [batch.column(k).take(pa.array(rows, pa.int64())) for k in ("k1", "k2")]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(begin, pa.int32()), pa.array(stops - starts, pa.int64()), pa.array(words, pa.binary())], ["k1", "k2", "begin", "n_words", "words"])
+
+    return stretches
+
+
+def _edges(mark: np.ndarray) -> np.ndarray:
+    """Start and end of each run of words that ``mark`` counts above zero."""
+    hit = np.concatenate([[False], np.cumsum(mark[:-1]) > 0, [False]])
+    return np.flatnonzero(hit[1:] != hit[:-1]).reshape(-1, 2)
+
+
+def _scan_with(window: int, item_type: pa.DataType):
+    def scan(items: pa.Table, stretches: pa.Table) -> pa.Table:
+        """Passages and items in each stretch that has any."""
+        rows, spans, owners = [], [], []
+        if items.num_rows and stretches.num_rows:
+            automaton = ItemAutomaton([w.split() for w in items["words"].to_pylist()], window)
+            for i, (begin, text) in enumerate(zip(stretches["begin"].to_pylist(), stretches["words"].to_pylist(), strict=True)):
+                words, found = text.split(), set()
+                mark = np.zeros(len(words) + 1, np.int32)
+                automaton.scan(words, 0, mark, found)
+                if found:
+                    rows.append(i)
+                    spans.append([{"start": int(a) + begin, "stop": int(b) + begin} for a, b in _edges(mark)])
+                    owners.append(sorted(found))
+        ends = pa.array(np.cumsum([0, *map(len, owners)]), pa.int32())
+        ids = items["item_id"].combine_chunks().cast(item_type) if items.num_rows else pa.array([], item_type)
+        own = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([ids.take(pa.array([o for f in owners for o in f], pa.int64()))], ["id"]))
+        keys = [stretches[k].combine_chunks().take(pa.array(rows, pa.int64())) if rows else pa.array([], pa.int64()) for k in ("k1", "k2")]
+        return pa.table([*keys, pa.array(spans, _SPANS), own], ["k1", "k2", "passages", "items"])
+
+    return scan
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+
+
+def _join_touching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages of each row in order, as one where they overlap or touch."""
+    for batch in batches:
+        out = []
+        for spans in batch.column("passages").to_pylist():
+            start, stop = np.array(sorted((s["start"], s["stop"]) for s in spans)).T
+            reach = np.maximum.accumulate(stop)
+            first = np.concatenate([[True], start[1:] > reach[:-1]])
+            out.append([{"start": int(a), "stop": int(b)} for a, b in zip(start[first], reach[np.append(np.flatnonzero(first)[1:], len(first)) - 1], strict=True)])
+        yield batch.set_column(batch.schema.get_field_index("passages"), "passages", pa.array(out, _SPANS))
+
+
+def _word_count(text: Column) -> Column:
+    single = F.trim(F.regexp_replace(text, _PARTING, " "))
+    return F.when(F.length(single) > 0, F.length(single) - F.length(F.replace(single, F.lit(" "), F.lit(""))) + 1).otherwise(0).cast("long")
+
+
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_words: int = BLOCK_WORDS, share_words: int = SHARE_WORDS) -> DataFrame:
     """``documents`` with the benchmark passages in each text.
 
     A window is ``window`` consecutive words of an item of ``benchmark``
@@ -157,40 +245,34 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13)
     (ranges of words that windows cover, end exclusive, joined where they
     touch) and ``items`` (ids of the items whose windows occur); columns of
     these names are replaced. NULL and empty texts have no words, items without
-    words never occur, and items with one id count as one.
+    words never occur, and items with one id count as one. Equal texts are
+    looked at once.
+
+    Items are dealt over automata of about ``block_words`` words, and the
+    stretches that meet an automaton over tasks of about ``share_words``.
     """
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    out = documents.drop("n_words", "passages", "items")
-    out = out.withColumns({"n_words": F.lit(0).cast("long"), "passages": F.expr("cast(array() as array<struct<start:int,stop:int>>)"), "items": F.expr(f"cast(array() as array<{item_type}>)")})
-    for block in _item_blocks(benchmark):
-        shared = documents.sparkSession.sparkContext.broadcast((ItemAutomaton([w for _, w in block], window), [i for i, _ in block]))
-        out = out.mapInArrow(_scan_with(shared), out.schema)
-    return out
-
-
-def _scan_with(shared):
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, ids = shared.value
-        for batch in slices(batches):
-            texts = word_lists(batch.column("text"), folded)
-            marks: dict[int, tuple[np.ndarray, set[int]]] = {}
-            for text, start, stop in automaton.stretches(texts):
-                mark, found = marks.setdefault(text, (np.zeros(len(texts[text]) + 1, np.int32), set()))
-                automaton.scan(texts[text][start:stop], start, mark, found)
-            passages, items = batch.column("passages").to_pylist(), batch.column("items").to_pylist()
-            for text, (mark, found) in marks.items():
-                if found:
-                    for p in passages[text]:
-                        mark[p["start"]] += 1
-                        mark[p["stop"]] -= 1
-                    hit = np.concatenate([[False], np.cumsum(mark[:-1]) > 0, [False]])
-                    edges = np.flatnonzero(hit[1:] != hit[:-1])
-                    passages[text] = [{"start": int(a), "stop": int(b)} for a, b in edges.reshape(-1, 2)]
-                    items[text] = list({*items[text], *(ids[i] for i in found)})
-            new = {"n_words": pa.array([len(t) for t in texts], pa.int64()), "passages": pa.array(passages, batch.schema.field("passages").type), "items": pa.array(items, batch.schema.field("items").type)}
-            yield pa.RecordBatch.from_arrays([new.get(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True)], batch.schema.names)
+    item = benchmark.schema["item_id"].dataType.simpleString()
+    items = materialize(_items(benchmark, window, block_words), "benchmark-items")
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most ``window`` numbers
+    shared = documents.sparkSession.sparkContext.broadcast((_bitmap(items), sizes))
+    possible = documents.select(*row_key("text"), "text").mapInArrow(_stretches_with(shared), "k1 long, k2 long, begin int, n_words long, words binary")
+    stretches = materialize(possible.distinct(), "benchmark-stretches")
 
-    return scan
+    blocks, shares = (max(1, -(-(t.agg(F.sum("n_words")).first()[0] or 0) // most)) for t, most in ((items, block_words), (stretches, share_words)))
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, shares)]
+    left = items.select(F.pmod(F.xxhash64("words"), F.lit(blocks)).cast("int").alias("block"), every[1].alias("share"), "item_id", "words")
+    right = stretches.select(every[0].alias("block"), F.pmod(F.xxhash64("k1", "begin"), F.lit(shares)).cast("int").alias("share"), "k1", "k2", "begin", "words")
+    scan = _scan_with(window, items.select("item_id").limit(0).toArrow().schema.field(0).type)
+    met = left.groupBy("block", "share").cogroup(right.groupBy("block", "share")).applyInArrow(scan, f"k1 long, k2 long, passages array<struct<start:int,stop:int>>, items array<struct<id:{item}>>")
+    of_text = met.groupBy("k1", "k2").agg(F.flatten(F.collect_list("passages")).alias("passages"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    found = materialize(of_text.mapInArrow(_join_touching, of_text.schema), "benchmark-passages")
+
+    kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("n_words", "passages", "items")]
+    none = [F.expr("cast(array() as array<struct<start:int,stop:int>>)"), F.expr(f"cast(array() as array<{item}>)")]
+    keyed = documents.select(F.struct(*documents.columns).alias("row"), F.coalesce(_word_count(F.col("text")), F.lit(0)).alias("n_words"), *row_key("text"))
+    return keyed.join(found, ["k1", "k2"], "left").select(
+        *kept, "n_words", F.coalesce("passages", none[0]).alias("passages"), F.coalesce(F.transform("items", lambda i: i["id"]), none[1]).alias("items")
+    )
 
 
 def with_contamination(found: DataFrame, one_in: int = 20) -> DataFrame:
@@ -199,10 +281,40 @@ def with_contamination(found: DataFrame, one_in: int = 20) -> DataFrame:
     return found.withColumn("n_hit", hit).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
-    """``documents`` without those where benchmark passages make up one word in ``one_in`` or more.
+def cut_words(text: str, ranges: Iterable[tuple[int, int]]) -> str:
+    """``text`` without the given ranges of words (end exclusive) and what parts the words within a range."""
+    data = text.encode()
+    inside = np.concatenate([[False], np.frombuffer(folded(data), np.uint8) != 32, [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+    out, at = [], 0
+    for start, stop in ranges:
+        out.append(data[at : edges[start][0]])
+        at = edges[stop - 1][1]
+    return b"".join([*out, data[at:]]).decode()
+
+
+def _without(passages: Column, text: Column) -> Column:
+    """``text`` without ``passages``; only texts that have any go to Python."""
 
-    A passage in a long text that stays under the limit is left alone. All
-    columns keep their values, whatever their names.
+    @F.udf("string", useArrow=True)
+    def cut(text, passages):
+        return None if text is None else cut_words(text, [(p["start"], p["stop"]) for p in passages])
+
+    return F.coalesce(cut(F.when(F.size(passages) > 0, text), passages), text)
+
+
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, longest: int = 50) -> DataFrame:
+    """``documents`` without the benchmark passages that exceed a limit.
+
+    A document goes where passages make up one word in ``one_in`` or more. In
+    the others, passages of more than ``longest`` words are cut from the text,
+    and shorter ones are left alone. All other columns keep their values,
+    whatever their names.
     """
-    return rows_where(documents, lambda d: with_contamination(find_passages(d, benchmark, window), one_in), "not contaminated")
+
+    def judged(texts: DataFrame) -> DataFrame:
+        found = with_contamination(find_passages(texts, benchmark, window), one_in)
+        long = F.filter("passages", lambda p: p["stop"] - p["start"] > longest)
+        return found.withColumn("text", F.when(~F.col("contaminated"), _without(long, F.col("text"))))
+
+    return rows_where(documents, judged, "not contaminated")

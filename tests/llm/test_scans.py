@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.decontamination import find_passages, remove_contaminated, with_contamination
+from starmart.llm.decontamination import cut_words, find_passages, remove_contaminated, with_contamination
 from starmart.llm.nearest import nearest_neighbours
 from starmart.llm.personal_data import KINDS, _score, find_personal_data, find_spans, luhn, mod97, redact
 from starmart.llm.quality import fit_quality, keep_good, score_quality
@@ -124,6 +124,41 @@ def test_benchmark_passages(spark):
     assert remove_contaminated(documents(spark, texts), bench.limit(0)).count() == len(texts)
 
 
+def hits_by_hand(text, items, window):
+    """Words of a text, which of them stand in windows of the items, and those items, by comparing all windows."""
+    words, *listed = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in (text, *(t for _, t in items))]
+    hit, found = set(), set()
+    for (name, _), item in zip(items, listed, strict=True):
+        size = min(window, len(item))
+        windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if size else set()
+        for i in range(len(words) - size + 1):
+            if tuple(words[i : i + size]) in windows:
+                hit |= set(range(i, i + size))
+                found.add(name)
+    return len(words), sorted(hit), found
+
+
+@pytest.mark.parametrize("limits", [{}, {"block_words": 40, "share_words": 300}])
+def test_benchmark_passages_against_all_windows(spark, limits):
+    parts = ["a ", "B ", "c-", "É, ", "d", " ", "漢 ", "\n", "7 "]
+    items = [*enumerate(scrambled(parts, 30, 8, 30)), (None, "É 7 É"), (3, "a a a a a a a"), (40, ""), (41, None), (42, " ".join(prose(200, 9).split()))]
+    texts = [*odd_texts(), *enumerate(scrambled(parts, 300, 9, 60), 100), (500, f"x {prose(200, 9)} y"), (501, f"x {prose(200, 9)} y"), (502, None)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = find_passages(documents(spark, texts), bench, 6, **limits).collect()
+    want = Counter((i, n, tuple(hit), frozenset(found)) for i, t in texts for n, hit, found in [hits_by_hand(t, items, 6)])
+    assert Counter((r.doc_id, r.n_words, tuple(w for p in r.passages for w in range(p.start, p.stop)), frozenset(r["items"])) for r in got) == want
+    assert all(len(set(r["items"])) == len(r["items"]) and all(a.stop < b.start for a, b in zip(r.passages, r.passages[1:], strict=False)) for r in got)
+
+
+def test_long_passages_are_cut_from_texts_that_stay(spark):
+    leak, short, text = prose(60, 60), prose(20, 61), prose(3000, 62)
+    bench = spark.createDataFrame([("a", leak), ("b", short)], "item_id string, text string")
+    texts = [(1, f"É, {text}: {leak.upper()}! {text} ({short})"), (2, f"{text} {short}"), (3, leak), (4, None)]
+    kept = {r.doc_id: r.text for r in remove_contaminated(documents(spark, texts), bench).collect()}
+    assert kept == {1: f"É, {text}: ! {text} ({short})", 2: texts[1][1], 4: None}
+    assert cut_words(" one, two;three  four.", [(0, 1), (2, 4)]) == " , two;."
+
+
 def test_quality_on_held_out_texts(spark):
     texts = [(i, prose(60, i) if i % 3 else "BUY!! NOW!! " + prose(50, i).upper().replace(" ", "!! ")) for i in range(600)]
     docs = documents(spark, [*texts, (None, None), (1000, "")])
