@@ -16,15 +16,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starmart.llm.words import WordCodes, coded, mixed, ngram_codes, row_key, rows_where, slices, word_lists
 from starmart.session import materialize
 
 #: ASCII capitals become small letters; other ASCII than letters and digits parts words.
 _FOLD = bytes(ord(chr(i).lower()) if i >= 128 or chr(i) in string.ascii_letters + string.digits else 32 for i in range(128)) + bytes(range(128, 256))
-_PARTING = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words of benchmark items in one automaton.
 BLOCK_WORDS = 100_000
 #: Words of text that one task streams through an automaton.
@@ -232,9 +233,18 @@ def _join_touching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.set_column(batch.schema.get_field_index("passages"), "passages", pa.array(out, _SPANS))
 
 
-def _word_count(text: Column) -> Column:
-    single = F.trim(F.regexp_replace(text, _PARTING, " "))
-    return F.when(F.length(single) > 0, F.length(single) - F.length(F.replace(single, F.lit(" "), F.lit(""))) + 1).otherwise(0).cast("long")
+@F.arrow_udf(LongType())
+def _word_count(text: pa.Array) -> pa.Array:
+    """Words of each text, counted over the bytes of all texts at once."""
+    data = pc.fill_null(text.cast(pa.large_binary()), b"")
+    _, offsets, content = data.buffers()
+    ends = np.frombuffer(offsets, np.int64)[data.offset : data.offset + len(data) + 1]
+    inside = np.frombuffer(folded(content.slice(int(ends[0]), int(ends[-1] - ends[0])).to_pybytes() if content else b"") + b" ", np.uint8) != 32
+    ends = ends - ends[0]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    first[ends[:-1]] = inside[ends[:-1]]
+    return pa.array(np.where(np.diff(ends) > 0, np.add.reduceat(first, ends[:-1], dtype=np.int64), 0) if len(data) else [], pa.int64())
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_words: int = BLOCK_WORDS, share_words: int = SHARE_WORDS) -> DataFrame:
@@ -269,7 +279,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("n_words", "passages", "items")]
     none = [F.expr("cast(array() as array<struct<start:int,stop:int>>)"), F.expr(f"cast(array() as array<{item}>)")]
-    keyed = documents.select(F.struct(*documents.columns).alias("row"), F.coalesce(_word_count(F.col("text")), F.lit(0)).alias("n_words"), *row_key("text"))
+    keyed = documents.select(F.struct(*documents.columns).alias("row"), _word_count("text").alias("n_words"), *row_key("text"))
     return keyed.join(found, ["k1", "k2"], "left").select(
         *kept, "n_words", F.coalesce("passages", none[0]).alias("passages"), F.coalesce(F.transform("items", lambda i: i["id"]), none[1]).alias("items")
     )
