@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -291,28 +291,21 @@ def with_contamination(found: DataFrame, one_in: int = 20) -> DataFrame:
     return found.withColumn("n_hit", hit).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
 
 
-def cut_words(text: str, ranges: Iterable[tuple[int, int]]) -> str:
-    """``text`` without the given ranges of words (end exclusive) and what parts the words within a range."""
+def kept_text(text: str, passages: list[tuple[int, int]], one_in: int, longest: int) -> str | None:
+    """``text`` without passages of more than ``longest`` words; None if all passages make up one word in ``one_in`` or more."""
     data = text.encode()
     inside = np.concatenate([[False], np.frombuffer(folded(data), np.uint8) != 32, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+    if sum(stop - start for start, stop in passages) * one_in >= len(edges):
+        return None
     out, at = [], 0
-    for start, stop in ranges:
-        out.append(data[at : edges[start][0]])
-        at = edges[stop - 1][1]
+    for start, stop in passages:
+        if stop - start > longest:
+            out.append(data[at : edges[start][0]])
+            at = edges[stop - 1][1]
     return b"".join([*out, data[at:]]).decode()
 
 
-def _without(passages: Column, text: Column) -> Column:
-    """``text`` without ``passages``; only texts that have any go to Python."""
-
-    @F.udf("string", useArrow=True)
-    def cut(text, passages):
-        return None if text is None else cut_words(text, [(p["start"], p["stop"]) for p in passages])
-
-    return F.coalesce(cut(F.when(F.size(passages) > 0, text), passages), text)
-
-
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, longest: int = 50) -> DataFrame:
     """``documents`` without the benchmark passages that exceed a limit.
 
@@ -322,9 +315,15 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
     whatever their names.
     """
 
+    def kept(text, passages):
+        return None if text is None else kept_text(text, [(p["start"], p["stop"]) for p in passages], one_in, longest)
+
+    # taken as nondeterministic, so that the filter doesn't run it a second time
+    cut = F.udf(kept, "string", useArrow=True).asNondeterministic()
+
     def judged(texts: DataFrame) -> DataFrame:
-        found = with_contamination(find_passages(texts, benchmark, window), one_in)
-        long = F.filter("passages", lambda p: p["stop"] - p["start"] > longest)
-        return found.withColumn("text", F.when(~F.col("contaminated"), _without(long, F.col("text"))))
+        found = find_passages(texts, benchmark, window).withColumn("hit", F.size("passages") > 0)
+        found = found.withColumn("kept", cut(F.when(F.col("hit"), F.col("text")), "passages"))  # only texts with passages go to Python
+        return found.withColumn("text", F.when(F.col("hit"), F.col("kept")).otherwise(F.col("text")))
 
-    return rows_where(documents, judged, "not contaminated")
+    return rows_where(documents, judged, "not hit or kept is not null")

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.decontamination import cut_words, find_passages, remove_contaminated, with_contamination
+from starmart.llm.decontamination import find_passages, kept_text, remove_contaminated, with_contamination
 from starmart.llm.nearest import nearest_neighbours
 from starmart.llm.personal_data import KINDS, _score, find_personal_data, find_spans, luhn, mod97, redact
 from starmart.llm.quality import fit_quality, keep_good, score_quality
@@ -156,7 +156,9 @@ def test_long_passages_are_cut_from_texts_that_stay(spark):
     texts = [(1, f"É, {text}: {leak.upper()}! {text} ({short})"), (2, f"{text} {short}"), (3, leak), (4, None)]
     kept = {r.doc_id: r.text for r in remove_contaminated(documents(spark, texts), bench).collect()}
     assert kept == {1: f"É, {text}: ! {text} ({short})", 2: texts[1][1], 4: None}
-    assert cut_words(" one, two;three  four.", [(0, 1), (2, 4)]) == " , two;."
+    assert kept_text(" one, two;three  four.", [(0, 1), (2, 4)], 1, 0) == " , two;."
+    assert kept_text(" one, two;three  four.", [(0, 1), (2, 4)], 1, 1) == " one, two;."
+    assert kept_text("one two three four", [(0, 1)], 4, 0) is None
 
 
 def test_quality_on_held_out_texts(spark):
