@@ -27,6 +27,7 @@ from starmart.session import materialize
 #: n-grams of the texts in one block of a family; a task compares two blocks.
 BLOCK_NGRAMS = 1_000_000
 _SIDE = 256  # texts of which the n-grams stand in one matrix
+_WIDE = 16_384  # n-grams in one matrix
 
 
 def bands_for(threshold: float, recall: float, hashes: int = 256) -> tuple[int, int]:
@@ -83,14 +84,25 @@ def _signatures(documents: DataFrame, ngram: int, bands: int, rows: int) -> Data
 
 
 def _incidence(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """Which of the ``known`` n-grams (sorted) each sorted set has."""
     out = np.zeros((len(sets), len(known)), np.float32)
     for row, s in zip(out, sets, strict=True):
+        s = s[np.searchsorted(s, known[0]) : np.searchsorted(s, known[-1], side="right")]
         at = np.searchsorted(known, s)
-        at[at == len(known)] = 0
         row[at[known[at] == s]] = 1
     return out
 
 
+def _common(a: list[np.ndarray], b: list[np.ndarray], shared: np.ndarray) -> np.ndarray:
+    """How many of the ``shared`` n-grams each text of ``a`` has in common with each of ``b``, ``_WIDE`` n-grams at a time."""
+    both = np.zeros((len(a), len(b)), np.float32)
+    for i in range(0, len(shared), _WIDE):
+        known = shared[i : i + _WIDE]
+        left = _incidence(a, known)
+        both += left @ (left if a is b else _incidence(b, known)).T
+    return both
+
+
 def linked(sets: list[np.ndarray], copies: np.ndarray, half: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each text (copies of the other count each) and the first text it hangs together with.
 
@@ -101,21 +113,24 @@ def linked(sets: list[np.ndarray], copies: np.ndarray, half: np.ndarray, thresho
     size = np.array([len(s) for s in sets])
     sides = [np.flatnonzero(half == h) for h in (0, 1)]
     alone = not len(sides[1])
-    cut = [[side[i : i + _SIDE] for i in range(0, len(side), _SIDE)] for side in (sides[0], sides[0] if alone else sides[1])]
-    grams = {id(part): np.unique(np.concatenate([sets[i] for i in part])) for side in cut for part in side}
+    cut = [[side[i : i + _SIDE] for i in range(0, len(side), _SIDE)] for side in sides]
+    cut = [cut[0], cut[0] if alone else cut[1]]
+    grams = {id(part): np.unique(np.concatenate([sets[i] for i in part]), return_counts=True) for side in cut for part in side}
     for x, a in enumerate(cut[0]):
         for y, b in enumerate(cut[1]):
             if alone and y < x or size[a].max() < threshold * size[b].min() or size[b].max() < threshold * size[a].min():
                 continue
-            shared = np.intersect1d(grams[id(a)], grams[id(b)], assume_unique=True)
+            (known, texts), (others, _) = grams[id(a)], grams[id(b)]
+            shared = known[texts > 1] if a is b else np.intersect1d(known, others, assume_unique=True)
             if not len(shared):
                 continue
-            both = _incidence([sets[i] for i in a], shared) @ _incidence([sets[i] for i in b], shared).T
+            of_a = [sets[i] for i in a]
+            both = _common(of_a, of_a if a is b else [sets[i] for i in b], shared)
             near = both >= threshold * (size[a][:, None] + size[b] - both) - 1e-6
-            if alone and x == y:
+            if a is b:
                 near &= ~np.eye(len(a), dtype=bool)
             links[a] += near @ copies[b]
-            if not (alone and x == y):
+            if a is not b:
                 links[b] += near.T @ copies[a]
             for i, row in zip(a, near, strict=True):
                 if row.any():
