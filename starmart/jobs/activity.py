@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.plans import activity, audience
+from starmart.plans import activity, audience, related
 from starmart.session import materialize, use_utc, work_dir
 from starmart.sinks.files import write_partitioned
 from starmart.sources.tables import read_raw
@@ -58,6 +58,11 @@ def catalog_match_repairs(spark, folder):
     return activity.catalog_match_repairs(_events(spark, folder), _records(spark, folder))
 
 
+def related_artists(spark, folder):
+    """For each artist, the ten others whose listeners overlap most."""
+    return related.related_artists(_events(spark, folder))
+
+
 def late_arriving_events(spark, folder):
     """Per daily log file: lines, lines from earlier days and the largest lateness."""
     return activity.late_arriving_events(_events(spark, folder))
