@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import unicodedata
 from functools import lru_cache
 from struct import pack
@@ -17,8 +18,8 @@ import numpy as np
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-#: A letter or number, then ASCII punctuation other than the apostrophe: the vocabulary always cuts there.
-_TAIL = re.compile(r"(.*[^\W_])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+#: After a letter or number, the vocabulary always cuts before these.
+_PUNCTUATION = string.punctuation.replace("'", "")
 
 
 class _ByteLetters(dict):
@@ -44,6 +45,7 @@ class ChunkIds(dict):
         self._tokenizer = Tokenizer.from_file(path)
         special = sorted(t.content.lower() for t in self._tokenizer.get_added_tokens_decoder().values())
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self._mark = re.match(r"\W*", os.path.commonprefix(special))[0]  # quick to look for, and the same in any case
         self._most = most
         self._aside: dict[str, bytes] = {}
         self._letters = _ByteLetters()
@@ -51,16 +53,16 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if chunk in self._aside:
             packed = self._aside[chunk]
-        elif self._special.search(chunk.lower()):  # such a token has an id of its own, but only as it is written
+        elif self._mark in chunk and self._special.search(chunk.lower()):  # such a token has an id of its own, but only as it is written
             packed = self._whole(chunk)
-        elif chunk.isascii() and chunk != (low := chunk.lower()):
-            packed = self[low]
-        elif (cut := _TAIL.fullmatch(chunk)) and len(cut[1][-1].lower()) == 1:  # else lower case adds a mark, which belongs to the punctuation
-            packed = self[cut[1]] + self[cut[2]]
         elif chunk.isalpha() and chunk == chunk.lower() and unicodedata.is_normalized("NFC", chunk):
             # one word that normalisation leaves as it is: the merges alone are a third of the work
             word = chunk if chunk.isascii() else chunk.translate(self._letters)
             packed = pack(f"<{len(ids := [x.id for x in self._tokenizer.model.tokenize(word)])}I", *ids)
+        elif chunk.isascii() and chunk != (low := chunk.lower()):
+            packed = self[low]
+        elif (word := chunk.rstrip(_PUNCTUATION)) != chunk and word[-1:].isalnum() and len(word[-1].lower()) == 1:  # else lower case adds a mark, which belongs to the punctuation
+            packed = self[word] + self[chunk[len(word) :]]
         else:
             packed = self._whole(chunk)
         if len(self) >= self._most:
