@@ -177,3 +177,22 @@ def test_fields_of_unknown_json(spark):
     assert sorted(map(tuple, report.collect())) == [
         ("s", "a", "double", 1, 1, "a", "a"), ("s", "a", "long", 3, 2, "a", "b"), ("s", "n", "object<k: decimal(2,1)>", 1, 1, "b", "b"), ("s", "t", "boolean", 1, 1, "a", "a"),
     ]
+
+
+def test_many_folders_are_created_without_a_command_for_each(spark, scratch):
+    """Made-up rows: the folders equal those of Spark's own writer, for odd values too."""
+    values = ["a", "A b", "x/y=z", "50%", "", None, "é ☂", "[q]", "tab\there", "c:d"]
+    rows = [(i, values[i % 10], i % 3 if i % 7 else None, f"text {i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "n int, artist_id string, year long, title string")
+    ours, sparks = f"{scratch}/a/ours", f"{scratch}/sparks"
+    write_partitioned(df, ours, ["year", "artist_id"], tasks=4)
+    df.write.partitionBy("year", "artist_id").parquet(sparks)
+    folders = lambda top: {os.path.relpath(d, top) for d, _, files in os.walk(top) if any(f.endswith(".parquet") for f in files)}
+    assert folders(ours) == folders(sparks)
+    assert not [f for _, _, files in os.walk(ours) for f in files if f.endswith(".crc")]  # Spark's writer leaves one beside each file
+    read = lambda top: sorted(map(repr, spark.read.parquet(top).select(*df.columns).collect()))
+    assert read(ours) == read(sparks)
+    with pytest.raises(Exception, match="already exists"):
+        write_partitioned(df, ours, ["year", "artist_id"], tasks=4)
+    write_partitioned(df.limit(0), f"{scratch}/none", ["year", "artist_id"], tasks=4)
+    assert spark.read.parquet(f"{scratch}/none").count() == 0
