@@ -198,3 +198,21 @@ def test_users_stream_keeps_stored_rows_when_a_write_stops(spark, scratch, monke
     run_users_stream(spark, landing, state)
     events = spark.createDataFrame(EVENTS, PLAY_LOG)
     assert Counter(rows_of_spark(current_users(spark, state))) == Counter(rows_of_spark(music.users_keyed(events)))
+
+
+def test_late_catalog_reads_earlier_plays_once_a_run(spark, scratch, monkeypatch):
+    """Three catalog files arrive as three batches; one pass matches them to the staged plays."""
+    from starmart.streaming import incremental
+
+    load = HourlyLoad(spark, f"{scratch}/songs", f"{scratch}/logs", f"{scratch}/state", max_song_files=1)
+    _land_json(f"{scratch}/logs", "a.json", [e[:18] for e in EVENTS], EVENT_NAMES)
+    _land_json(f"{scratch}/songs", "a.json", [SONGS[0][2:]], SONG_NAMES)
+    load.run()
+    for i, song in enumerate(SONGS[1:4]):
+        _land_json(f"{scratch}/songs", f"b{i}.json", [song[2:]], SONG_NAMES)
+    passes, rows = [], incremental._fact_rows
+    monkeypatch.setattr(incremental, "_fact_rows", lambda *a, **k: passes.append(a[2]) or rows(*a, **k))
+    got = load.run()
+    assert passes == ["inner"]
+    expected = music.songplays_incremental(spark.createDataFrame(EVENTS, PLAY_LOG), spark.createDataFrame(SONGS[:4], SONG_RECORD))
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected))
