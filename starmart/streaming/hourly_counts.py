@@ -16,7 +16,7 @@ from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.plans import music
 from starmart.schemas import EVENT_FIELDS
 from starmart.session import materialize
-from starmart.streaming.files import landing_or_none, landing_stream, partition_values, read_versions, run_available, write_version
+from starmart.streaming.files import JSON_FILES, landing_or_none, landing_stream, partition_values, read_versions, run_available, write_version
 
 DAY = "_day"
 
@@ -38,7 +38,7 @@ def hourly_counts(events_state: DataFrame) -> DataFrame:
 
 def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files: int | None = None) -> None:
     """Take every log file that arrived since the last run and update the hours it touches."""
-    stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files))
+    stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": JSON_FILES}, max_files))
     if stream is None:
         return
 
@@ -49,9 +49,9 @@ def run_hourly_counts(spark: SparkSession, landing: str, state: str, max_files:
             return
         stored = read_versions(spark, f"{state}/events", DAY, days, before=batch_id)
         merged = new if stored is None else stored.select(*new.columns).unionByName(new).distinct()
-        write_version(merged, f"{state}/events", DAY, days, batch_id)
+        write_version(merged.hint("rebalance", DAY), f"{state}/events", DAY, days, batch_id)
         current = read_versions(spark, f"{state}/events", DAY, days, before=batch_id + 1)
-        write_version(hourly_counts(current), f"{state}/hourly", DAY, days, batch_id)
+        write_version(hourly_counts(current).hint("rebalance", DAY), f"{state}/hourly", DAY, days, batch_id)
 
     run_available(stream, f"{state}/_checkpoint", process)
 

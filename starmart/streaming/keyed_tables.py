@@ -2,8 +2,8 @@
 
 A table is stored partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
 For each batch, the stored rows of the touched buckets are merged with the
-batch by a partially aggregated group-by and written as those buckets' new
-version.
+batch by a group-by and written as those buckets' new version. Rows are dealt
+out by bucket once, which serves both the group-by and the files.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def merge_batch(
         return
     stored = read_versions(batch_rows.sparkSession, path, BUCKET, touched, before=batch_id)
     combined = new if stored is None else stored.select(*new.columns).unionByName(new)
-    write_version(merge(combined), path, BUCKET, touched, batch_id)
+    write_version(merge(combined.repartition(BUCKET)), path, BUCKET, touched, batch_id)
 
 
 def read_table(spark, path: str) -> DataFrame | None:

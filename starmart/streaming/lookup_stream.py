@@ -62,7 +62,7 @@ def run_lookup_stream(spark: SparkSession, landing: str, state: str, max_files:
     """Take every export file that arrived since the last run and merge it into the three tables."""
     stream = landing_or_none(lambda: landing_stream(
         spark, landing, "csv", lookup_csv_schema(),
-        options={"header": "true", "escape": '"', "multiLine": "true", "pathGlobFilter": "*.csv",
+        options={"header": "true", "escape": '"', "multiLine": "true", "pathGlobFilter": "*.{csv,csv.gz}",
                  "nullValue": "\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false"},
         max_files=max_files,

@@ -216,3 +216,13 @@ def test_late_catalog_reads_earlier_plays_once_a_run(spark, scratch, monkeypatch
     assert passes == ["inner"]
     expected = music.songplays_incremental(spark.createDataFrame(EVENTS, PLAY_LOG), spark.createDataFrame(SONGS[:4], SONG_RECORD))
     assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(expected))
+
+
+def test_a_merge_deals_rows_out_once(spark, scratch, monkeypatch):
+    from starmart.streaming import keyed_tables
+
+    plans, write = [], keyed_tables.write_version
+    monkeypatch.setattr(keyed_tables, "write_version", lambda rows, *a: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or write(rows, *a))
+    _land_csv(f"{scratch}/exports", "a.csv", CSV_EVENTS)
+    run_lookup_stream(spark, f"{scratch}/exports", f"{scratch}/state")
+    assert len(plans) == 3 and all(p.count("hashpartitioning(") == p.count("hashpartitioning(_bucket#") == 1 for p in plans)
