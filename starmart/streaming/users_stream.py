@@ -17,7 +17,7 @@ from starmart.plans import music
 from starmart.schemas import EVENT_FIELDS, EVENT_ORDER, PLAY_LOG
 from starmart.session import materialize
 from starmart.sources.files import _relative
-from starmart.streaming.files import landing_or_none, landing_stream, run_available
+from starmart.streaming.files import JSON_FILES, landing_or_none, landing_stream, run_available
 from starmart.streaming.keyed_tables import BUCKET, merge_batch, read_table
 
 
@@ -37,7 +37,7 @@ def _merge(df: DataFrame) -> DataFrame:
 
 def run_users_stream(spark: SparkSession, landing: str, state: str, max_files: int | None = None, buckets: int = 64) -> None:
     """Take every log file that arrived since the last run and merge its plays into the users table."""
-    stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": "*.json"}, max_files))
+    stream = landing_or_none(lambda: landing_stream(spark, landing, "json", EVENT_FIELDS, {"pathGlobFilter": JSON_FILES}, max_files))
     if stream is None:
         return
     stream = stream.withColumn("log_file", _relative(F.col("_file"), landing)).drop("_file")

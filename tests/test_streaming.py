@@ -226,3 +226,16 @@ def test_a_merge_deals_rows_out_once(spark, scratch, monkeypatch):
     _land_csv(f"{scratch}/exports", "a.csv", CSV_EVENTS)
     run_lookup_stream(spark, f"{scratch}/exports", f"{scratch}/state")
     assert len(plans) == 3 and all(p.count("hashpartitioning(") == p.count("hashpartitioning(_bucket#") == 1 for p in plans)
+
+
+def test_compressed_log_files_are_taken(spark, scratch):
+    import gzip
+
+    _land_json(f"{scratch}/plain", "a.json", [e[:18] for e in EVENTS], EVENT_NAMES)
+    os.makedirs(f"{scratch}/logs")
+    with open(f"{scratch}/plain/a.json", "rb") as lines, gzip.open(f"{scratch}/logs/a.json.gz", "wb") as out:
+        out.write(lines.read())
+    run_hourly_counts(spark, f"{scratch}/logs", f"{scratch}/hours")
+    run_users_stream(spark, f"{scratch}/logs", f"{scratch}/users")
+    assert current_counts(spark, f"{scratch}/hours").count() == 3
+    assert current_users(spark, f"{scratch}/users").count() == music.users_keyed(spark.createDataFrame(EVENTS, PLAY_LOG)).count()
