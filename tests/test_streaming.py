@@ -239,3 +239,20 @@ def test_compressed_log_files_are_taken(spark, scratch):
     run_users_stream(spark, f"{scratch}/logs", f"{scratch}/users")
     assert current_counts(spark, f"{scratch}/hours").count() == 3
     assert current_users(spark, f"{scratch}/users").count() == music.users_keyed(spark.createDataFrame(EVENTS, PLAY_LOG)).count()
+
+
+def test_hourly_counts_deal_events_out_once(spark, scratch, monkeypatch):
+    from starmart.streaming import hourly_counts
+
+    plans, write = {}, hourly_counts.write_version
+
+    def noted(rows, path, part_col, parts, version):
+        plans[os.path.basename(path), version] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path, part_col, parts, version)
+
+    monkeypatch.setattr(hourly_counts, "write_version", noted)
+    for name, lines in (("d1.json", EVENTS[:4]), ("d2.json", EVENTS[1:])):
+        _land_json(f"{scratch}/logs", name, [e[:18] for e in lines], EVENT_NAMES)
+        run_hourly_counts(spark, f"{scratch}/logs", f"{scratch}/state")
+    assert [plans["events", version].count("Exchange ") for version in (0, 1)] == [1, 1]
+    assert spark.read.parquet(f"{scratch}/state/events/rows/version=1").count() == 5
