Nearest neighbours (nearest_neighbours): compare a block's candidates in one matrix product

Symptom: over 51,282 vectors the search took 1354 CPU seconds per GB of input, 1173 of task time in Python.
Evidence: the stage that compares blocks took 25 of 28 task seconds. In it, four fifths of the time went into copying, multiplying and sorting every candidate of each query on its own, and the codes leave most 64-dimension vectors as candidates.
Fix: candidates are still chosen by their one-bit codes and error bounds. Those of 64 queries are then multiplied at once, and only pairs within rounding error of a query's last place are scored and sorted one by one, as before. The rotation is made once for a block.
Effect: at 0.6 GB of input CPU 234 -> 163 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11558 -> 2754 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 524 -> 113 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 0.6 GB of input CPU 175 -> 173 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -38,21 +38,21 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.view(np.uint64), norm, np.abs(turned).sum(axis=1) / np.sqrt(size)
 
 
-def estimate(queries: np.ndarray, codes: np.ndarray, norms: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of queries and coded vectors, and the error to allow for."""
+def estimate(queries: np.ndarray, turn: np.ndarray, codes: np.ndarray, norms: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of queries and vectors coded under the rotation ``turn``, and the error to allow for."""
     size = queries.shape[1]
     length = np.linalg.norm(queries, axis=1)
-    turned = (queries / length[:, None]) @ rotation(size)
+    turned = (queries / length[:, None]) @ turn
     low = turned.min(axis=1)
     step = np.maximum((turned.max(axis=1) - low) / (2**_LEVELS - 1), 1e-12)
     levels = np.rint((turned - low[:, None]) / step[:, None]).astype(np.uint8)
-    hits = np.zeros((len(queries), len(codes)))
+    hits = np.zeros((len(queries), len(codes)), np.uint32)
     for level in range(_LEVELS):  # the sum of a query's levels where a vector's bit is set
         plane = np.zeros((len(queries), codes.shape[1] * 8), np.uint8)
         packed = np.packbits(levels >> level & 1, axis=1, bitorder="little")
         plane[:, : packed.shape[1]] = packed
         for w, word in enumerate(plane.view(np.uint64).T):
-            hits += np.bitwise_count(word[:, None] & codes[None, :, w]) * float(1 << level)
+            hits += np.bitwise_count(word[:, None] & codes[None, :, w]) * np.uint32(1 << level)
     ones = np.bitwise_count(codes).sum(axis=1)
     total = levels.sum(axis=1) * step + low * size
     along = (2 * (hits * step[:, None] + low[:, None] * ones) - total[:, None]) / np.sqrt(size)
@@ -61,9 +61,31 @@ def estimate(queries: np.ndarray, codes: np.ndarray, norms: np.ndarray, fit: np.
     return along * scale, error * scale
 
 
+def _largest(scores: np.ndarray, count: int) -> np.ndarray | float:
+    """The ``count``-th largest score of each row; minus infinity where rows aren't longer than that."""
+    return np.partition(scores, -count, axis=1)[:, -count, None] if scores.shape[1] > count else -np.inf
+
+
+def _candidates(guess: np.ndarray, error: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """Which pairs with an ``other`` vector may be among a query's ``count`` nearest by their estimates."""
+    sure = _largest(np.where(other, guess - error, -np.inf), count)
+    return other & (guess + error >= sure)
+
+
+def finalists(queries: np.ndarray, vectors: np.ndarray, norms: np.ndarray, near: np.ndarray, count: int) -> np.ndarray:
+    """Which of the ``near`` pairs may have one of a query's ``count`` largest inner products.
+
+    The order of additions in a matrix product isn't fixed, so pairs within its
+    rounding error of the last place stay in.
+    """
+    score = np.where(near, queries @ vectors.T, -np.inf)
+    rounding = 2 * queries.shape[1] * np.finfo(float).eps * norms.max(initial=0) * np.linalg.norm(queries, axis=1)
+    return near & ~(score < _largest(score, count) - rounding[:, None])
+
+
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1).astype(np.float64)
+    return flat.reshape(len(column), -1).astype(np.float64, copy=False)
 
 
 def _nearest_in(count: int):
@@ -75,16 +97,16 @@ def _nearest_in(count: int):
             codes = np.frombuffer(b"".join(vectors["code"].to_pylist()), np.uint64).reshape(len(ids), -1)
             norms, fit = vectors["norm"].to_numpy(), vectors["fit"].to_numpy()
             asked, names, own = _numbers(queries["embedding"]), queries["vec_id"].to_numpy(), queries["row"].to_numpy()
+            turn = rotation(known.shape[1])
             for at in range(0, len(asked), _ROWS):
-                guess, error = estimate(asked[at : at + _ROWS], codes, norms, fit)
-                for i, (middle, off) in enumerate(zip(guess, error, strict=True), at):
-                    other = rows != own[i]
-                    least = np.where(other, middle - off, -np.inf)
-                    sure = np.partition(least, -count)[-count] if len(least) > count else -np.inf
-                    near = np.flatnonzero(other & (middle + off >= sure))
-                    score = (known[near] * asked[i]).sum(axis=1)
-                    best = np.lexsort((ids[near], -score))[:count]
-                    found += [(own[i], names[i], ids[near[b]], score[b]) for b in best]
+                some = asked[at : at + _ROWS]
+                near = _candidates(*estimate(some, turn, codes, norms, fit), rows != own[at : at + _ROWS, None], count)
+                used = np.flatnonzero(near.any(axis=0))
+                for i, last in enumerate(finalists(some, known[used], norms[used], near[:, used], count), at):
+                    left = used[last]
+                    score = (known[left] * asked[i]).sum(axis=1)
+                    best = np.lexsort((ids[left], -score))[:count]
+                    found += [(own[i], names[i], ids[left[b]], score[b]) for b in best]
         cols = list(zip(*found, strict=True)) or [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)], ["row", "query_id", "vec_id", "score"])
 

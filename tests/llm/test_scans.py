@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_passages, kept_text, remove_contaminated, with_contamination
-from starmart.llm.nearest import nearest_neighbours
+from starmart.llm.nearest import finalists, nearest_neighbours
 from starmart.llm.personal_data import KINDS, _score, find_personal_data, find_spans, luhn, mod97, redact
 from starmart.llm.quality import fit_quality, keep_good, score_quality
 from starmart.llm.secret_scan import Rule, find_secrets, trigram_query
@@ -198,3 +198,22 @@ def test_neighbours(spark, size):
         score[q] = -np.inf
         same += sum(found[q, i + 1] == v for i, v in enumerate(np.lexsort((np.arange(400), -score))[:5]))
     assert len(got) == 100 and same >= 98
+
+
+def test_few_neighbours_are_scored_one_by_one():
+    chance = np.random.default_rng(1)
+    queries, known = chance.standard_normal((5, 48)), chance.standard_normal((600, 48))
+    near = chance.random((5, 600)) < 0.8
+    near[4] = np.arange(600) < 3
+    score = np.where(near, [(known * q).sum(axis=1) for q in queries], -np.inf)
+    left = finalists(queries, known, np.linalg.norm(known, axis=1), near, 20)
+    assert left.sum(axis=1).tolist() == [20, 20, 20, 20, 3]
+    assert all(set(np.flatnonzero(x)) == set(np.argsort(-s)[: x.sum()]) for x, s in zip(left, score, strict=True))
+
+
+def test_equally_near_neighbours_go_by_id(spark):
+    known = np.random.default_rng(2).standard_normal((60, 24)).tolist()
+    rows = [(100 * copy + i, v) for copy in (3, 0, 2, 1) for i, v in enumerate(known)] + [(0, known[0]), (None, known[0]), (20, None)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, count=4).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(k, v) for k, v in enumerate((0, 100, 200, 300), 1) for _ in range(2)]
+    assert {r.score for r in got} == {float((np.array(known[0]) ** 2).sum())}
