@@ -17,6 +17,7 @@ from starmart.operators.merge import insert_ignore, upsert_columns
 from starmart.operators.quality import QualityGateError
 from starmart.plans import music
 from starmart.schemas import EVENT_ORDER
+from starmart.session import materialize
 from starmart.sinks.versions import TableVersions
 
 LEDGER = ["log_file", "lines", "plays", "facts", "unmatched", "no_user", "no_location"]
@@ -60,18 +61,27 @@ def load_keyed_files(star: TableVersions, events: DataFrame, records: DataFrame
             merged = rows if stored is None else insert_ignore(stored, rows.withColumn("_o", F.lit(0)), [key], ["_o"])
             changed[name] = [star.write(name, merged, [key])]
         star.publish(changed, version)
-    for files in _groups(new_files(events, star.read("loaded_files")), files_at_once):
+    new = new_files(events, star.read("loaded_files"))
+    several = len(new) > files_at_once  # what all groups use is stored for them
+    plays, catalog, catalog_of = None, None, None
+    if new:
+        plays = _between(events, new).groupBy("log_file").agg(F.count_if(F.col("page") == "NextSong").alias("plays"))
+        plays = materialize(plays, "file-plays") if several else plays
+    for files in _groups(new, files_at_once):
         version, tables = star.newest()
         stored = {name: star.rows_of(parts) for name, parts in tables.items()}
+        if catalog_of != (tables["songs"], tables["artists"]):
+            catalog_of = tables["songs"], tables["artists"]
+            catalog = music.match_catalog(stored["songs"], stored["artists"])
+            catalog = materialize(catalog, "match-catalog") if several else catalog
         lines = _between(events, files)
         first_id = 1 + max((p["last_id"] for p in tables.get("songplays", [])), default=0)
-        catalog = music.match_catalog(stored["songs"], stored["artists"])
         fact = star.write("songplays", music.numbered_plays(lines, catalog, ["log_file", *EVENT_ORDER], first_id), ["songplay_id", "start_time", "user_id", "level"])
         fact["last_id"] = first_id + fact["rows"] - 1
         times = music.time_keyed(lines)
         if "time" in stored:
             times = times.join(stored["time"].select("start_time"), "start_time", "left_anti")
-        loaded = lines.groupBy("log_file").agg(F.count_if(F.col("page") == "NextSong").alias("plays"))
+        loaded = plays.where(F.col("log_file").isin(list(files)))
         star.publish({
             "songplays": [*tables.get("songplays", []), fact],
             "time": [*tables.get("time", []), star.write("time", times)],
